@@ -11,14 +11,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clinicstats.operators import derive, profile, reports
-from clinicstats.sources.tables import read_table
+from clinicstats.operators import cleaning, derive, history, profile, reports
+from clinicstats.plans import cleaning_jobs
+from clinicstats.sources.tables import new_run_dir, read_table
 
 
 def _registrations(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "registrations")
 
 
+def _clean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean current registrations, built from the whole feed."""
+    return cleaning.clean_registrations(history.current_registrations(_registrations(spark, data_dir)))
+
+
 # --- reports over the feed as given -------------------------------------------------
 
 
@@ -113,3 +119,48 @@ def with_month(spark: SparkSession, data_dir: str) -> DataFrame:
 def with_age_group(spark: SparkSession, data_dir: str) -> DataFrame:
     """Age band of every registration row."""
     return derive.age_group_of_registrations(_registrations(spark, data_dir))
+
+
+# --- history, cleaning and validation -----------------------------------------------
+
+
+def drop_exact_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feed without exact copies, written to shared storage."""
+    out = new_run_dir(spark, "drop_exact_repeats")
+    return cleaning_jobs.write_deduplicated(_registrations(spark, data_dir), out)
+
+
+def current_registrations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest version of every record_id, written to shared storage."""
+    out = new_run_dir(spark, "current_registrations")
+    return cleaning_jobs.write_current(_registrations(spark, data_dir), out)
+
+
+def clean_registrations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean, typed current registrations, written to shared storage."""
+    out = new_run_dir(spark, "clean_registrations")
+    return cleaning_jobs.write_clean(_registrations(spark, data_dir), out)
+
+
+def registration_quality_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Violations of each of the ten data-quality rules."""
+    return cleaning.registration_quality_check(
+        _registrations(spark, data_dir), read_table(spark, data_dir, "departments"), read_table(spark, data_dir, "doctors")
+    )
+
+
+def quarantine_invalid_registrations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split current rows into a valid and a quarantine table; returns the quarantine rows."""
+    out = new_run_dir(spark, "quarantine_invalid_registrations")
+    return cleaning_jobs.split_quarantine(
+        _registrations(spark, data_dir),
+        read_table(spark, data_dir, "departments"),
+        read_table(spark, data_dir, "doctors"),
+        f"{out}/valid",
+        f"{out}/quarantine",
+    )
+
+
+def time_text_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per registration-time text class."""
+    return cleaning.time_text_audit(_registrations(spark, data_dir))
