@@ -62,20 +62,20 @@ def cents(c: str) -> str:
 def mean_money(total: str, n: str, out: str = "DECIMAL(12,2)") -> str:
     """Mean of money rounded half up: total is a DECIMAL(.,2) sum, n a count."""
     num = cents(total)
-    return f"CAST({_rounded_hundredths(num, n)} AS {out})"
+    return f"CAST({hundredths(num, n)} AS {out})"
 
 
 def pct(part: str, whole: str, out: str = "DECIMAL(5,2)") -> str:
     """100 * part / whole rounded half up, for integer part and whole."""
-    return f"CAST({_rounded_hundredths(f'CAST({part} AS HUGEINT) * 10000', f'CAST({whole} AS HUGEINT)')} AS {out})"
+    return f"CAST({hundredths(f'CAST({part} AS HUGEINT) * 10000', f'CAST({whole} AS HUGEINT)')} AS {out})"
 
 
 def money_pct(part: str, whole: str, out: str = "DECIMAL(5,2)") -> str:
     """100 * part / whole for money amounts, rounded half up."""
-    return f"CAST({_rounded_hundredths(f'{cents(part)} * 10000', cents(whole))} AS {out})"
+    return f"CAST({hundredths(f'{cents(part)} * 10000', cents(whole))} AS {out})"
 
 
-def _rounded_hundredths(num: str, den: str) -> str:
+def hundredths(num: str, den: str) -> str:
     q = f"sign({num}) * ((2 * abs({num}) + ({den})) // (2 * ({den})))"
     return f"(CASE WHEN ({den}) = 0 OR ({den}) IS NULL OR ({num}) IS NULL THEN NULL ELSE CAST({q} AS DECIMAL(38,0)) * 0.01 END)"
 

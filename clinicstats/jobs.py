@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clinicstats.operators import cleaning, derive, history, profile, reports
+from clinicstats.operators import cleaning, departments, derive, history, profile, reports
 from clinicstats.plans import cleaning_jobs
 from clinicstats.sources.tables import new_run_dir, read_table
 
@@ -164,3 +164,86 @@ def quarantine_invalid_registrations(spark: SparkSession, data_dir: str) -> Data
 def time_text_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per registration-time text class."""
     return cleaning.time_text_audit(_registrations(spark, data_dir))
+
+
+# --- departments and doctors --------------------------------------------------------
+
+
+def doctor_rank_in_department(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each doctor's registrations, rank and share within the department."""
+    return departments.doctor_rank_in_department(_clean(spark, data_dir))
+
+
+def top_doctors_per_department(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three busiest doctors of every department."""
+    return departments.top_doctors_per_department(_clean(spark, data_dir), 3)
+
+
+def doctor_monthly_workload(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Registrations, revenue and distinct patients per doctor and month."""
+    return departments.doctor_monthly_workload(_clean(spark, data_dir))
+
+
+def department_doctor_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Registrations and revenue per doctor, per department and in total."""
+    return departments.department_doctor_rollup(_clean(spark, data_dir))
+
+
+def department_gender_visit_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Registrations over every combination of department, gender and first-visit flag."""
+    return departments.department_gender_visit_cube(_clean(spark, data_dir))
+
+
+def age_gender_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Registrations by age band across gender columns."""
+    return departments.age_gender_crosstab(_clean(spark, data_dir))
+
+
+def department_age_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean and median age and shares of children and seniors per department."""
+    return departments.department_age_profile(_clean(spark, data_dir))
+
+
+def fee_percentiles_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact nearest-rank fee percentiles per department."""
+    return departments.fee_percentiles_by_department(_clean(spark, data_dir))
+
+
+def approx_fee_quantiles_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate fee quartiles and 90th percentile per department."""
+    return departments.approx_fee_quantiles_by_department(_clean(spark, data_dir))
+
+
+def fee_histogram_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fees per department in ten-yuan buckets."""
+    return departments.fee_histogram_by_department(_clean(spark, data_dir))
+
+
+def department_catalog_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every catalog department with registrations, revenue and out-of-range fees."""
+    return departments.department_catalog_report(_clean(spark, data_dir), read_table(spark, data_dir, "departments"))
+
+
+def unrostered_doctor_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Department and doctor pairs that the roster does not have."""
+    return departments.unrostered_doctor_pairs(_clean(spark, data_dir), read_table(spark, data_dir, "doctors"))
+
+
+def department_revenue_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each department's revenue, rank and share of all revenue."""
+    return departments.department_revenue_share(_clean(spark, data_dir))
+
+
+def distinct_patients_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact distinct identified patients per department."""
+    return departments.distinct_patients_by_department(_clean(spark, data_dir))
+
+
+def approx_distinct_patients_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct identified patients per department."""
+    return departments.approx_distinct_patients_by_department(_clean(spark, data_dir))
+
+
+def sample_registrations_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A repeatable 1% Bernoulli sample of clean registrations, equal rate per department."""
+    return departments.sample_by_department(_clean(spark, data_dir), 0.01, 42)
