@@ -112,3 +112,15 @@ def time_text_class(text: Column | str) -> Column:
         .when(p["shaped"], F.lit("impossible_date"))
         .otherwise(F.lit("other_format"))
     )
+
+
+_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+
+
+def wall_micros(ts: Column | str) -> Column:
+    """Microseconds since 1970-01-01 of a zoneless timestamp, as wall-clock time.
+
+    Differences of these values are wall-clock differences: no session time
+    zone (and no daylight-saving change) enters.
+    """
+    return F.timestamp_diff("MICROSECOND", F.expr(_EPOCH), _col(ts))

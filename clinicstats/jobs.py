@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clinicstats.operators import cleaning, departments, derive, history, profile, reports
+from clinicstats.operators import cleaning, departments, derive, history, patients, profile, reports
 from clinicstats.plans import cleaning_jobs
 from clinicstats.sources.tables import new_run_dir, read_table
 
@@ -247,3 +247,51 @@ def approx_distinct_patients_by_department(spark: SparkSession, data_dir: str) -
 def sample_registrations_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable 1% Bernoulli sample of clean registrations, equal rate per department."""
     return departments.sample_by_department(_clean(spark, data_dir), 0.01, 42)
+
+
+# --- patients -----------------------------------------------------------------------
+
+
+def patient_visit_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One summary row per identified patient."""
+    return patients.patient_visit_summary(_clean(spark, data_dir))
+
+
+def visits_per_patient_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Patients per visit-count bucket."""
+    return patients.visits_per_patient_histogram(patients.patient_visit_summary(_clean(spark, data_dir)))
+
+
+def top_patients_by_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty identified patients with the most registrations."""
+    return patients.top_patients_by_visits(patients.patient_visit_summary(_clean(spark, data_dir)))
+
+
+def revisit_within_30_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per department, the share of visits followed by another within 30 days."""
+    return patients.revisit_within_30_days(_clean(spark, data_dir))
+
+
+def department_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts of moves between departments on consecutive visits."""
+    return patients.department_transitions(_clean(spark, data_dir))
+
+
+def care_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each patient's visits grouped into care episodes."""
+    return patients.care_episodes(_clean(spark, data_dir))
+
+
+def first_visit_flag_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The desk's first-visit flag checked against patient history."""
+    return patients.first_visit_flag_audit(_clean(spark, data_dir))
+
+
+def patient_attribute_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Patients recorded with differing gender or name."""
+    return patients.patient_attribute_conflicts(_clean(spark, data_dir))
+
+
+def patient_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Patient ids linked into probable-person clusters."""
+    return patients.patient_identity_clusters(_clean(spark, data_dir))
