@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clinicstats.operators import cleaning, departments, derive, history, patients, profile, reports
+from clinicstats.operators import arrivals, cleaning, departments, derive, history, patients, profile, reports, timeseries
 from clinicstats.plans import cleaning_jobs
 from clinicstats.sources.tables import new_run_dir, read_table
 
@@ -295,3 +295,69 @@ def patient_attribute_conflicts(spark: SparkSession, data_dir: str) -> DataFrame
 def patient_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Patient ids linked into probable-person clusters."""
     return patients.patient_identity_clusters(_clean(spark, data_dir))
+
+
+# --- calendar and clock -------------------------------------------------------------
+
+
+def daily_department_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Registrations, revenue and distinct patients per day and department."""
+    return timeseries.daily_department_volume(_clean(spark, data_dir))
+
+
+def hour_department_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Registrations per department and hour of day, every hour filled."""
+    return timeseries.hour_department_matrix(_clean(spark, data_dir))
+
+
+def weekday_hour_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Average registrations per weekday and hour slot."""
+    return timeseries.weekday_hour_profile(_clean(spark, data_dir))
+
+
+def monthly_department_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly registrations per department with the change from the previous month."""
+    return timeseries.monthly_department_trend(_clean(spark, data_dir))
+
+
+def department_peak_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The busiest hour of day of each department."""
+    return timeseries.department_peak_hour(_clean(spark, data_dir))
+
+
+def busiest_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten dates with the most registrations."""
+    return timeseries.busiest_days(_clean(spark, data_dir))
+
+
+def rolling_7day_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily registrations with a trailing seven-day total."""
+    return timeseries.rolling_7day_volume(_clean(spark, data_dir))
+
+
+def cumulative_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue per month with its running total."""
+    return timeseries.cumulative_monthly_revenue(_clean(spark, data_dir))
+
+
+def daily_volume_trend_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Straight-line trend of each department's daily registrations."""
+    return timeseries.daily_volume_trend_fit(_clean(spark, data_dir))
+
+
+# --- feed timeliness ----------------------------------------------------------------
+
+
+def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Registrations that reached the store more than a day after they happened."""
+    return arrivals.late_arrivals(_registrations(spark, data_dir))
+
+
+def arrival_lag_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median and 95th percentile arrival delay per registration day."""
+    return arrivals.arrival_lag_by_day(_registrations(spark, data_dir))
+
+
+def load_monitor_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, repeats, corrections and unusable times per loading hour."""
+    return arrivals.load_monitor_by_hour(_registrations(spark, data_dir))
