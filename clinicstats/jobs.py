@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from clinicstats.operators import arrivals, cleaning, departments, derive, history, patients, profile, reports, timeseries
-from clinicstats.plans import cleaning_jobs
+from clinicstats.plans import cleaning_jobs, exports, report_suite
+from clinicstats.sources import csv_io, synth, uploads
 from clinicstats.sources.tables import new_run_dir, read_table
 
 
@@ -361,3 +362,33 @@ def arrival_lag_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_monitor_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, repeats, corrections and unusable times per loading hour."""
     return arrivals.load_monitor_by_hour(_registrations(spark, data_dir))
+
+
+# --- loading, export and the report suite -------------------------------------------
+
+
+def registration_report_suite(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profile the feed, build the eight reports and save seven as CSV folders; rows per folder."""
+    out = new_run_dir(spark, "registration_report_suite")
+    return report_suite.run_reports(_registrations(spark, data_dir), out)["saved"]
+
+
+def export_report_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save the department report as one spreadsheet-ready CSV file; returns its lines."""
+    out = new_run_dir(spark, "export_report_csv")
+    return exports.export_report_csv(reports.by_department(_registrations(spark, data_dir)), out, "by_department")
+
+
+def load_registration_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Uploaded clinic CSV lines parsed into the registration schema."""
+    return uploads.load_registration_uploads(read_table(spark, data_dir, "registration_uploads"))
+
+
+def synthesize_registrations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """100,000 synthetic records from the catalog and roster, saved as CSV and loaded back."""
+    rows = synth.synthesize_registrations(
+        spark, read_table(spark, data_dir, "departments"), read_table(spark, data_dir, "doctors"), 100_000, 0
+    )
+    out = new_run_dir(spark, "synthesize_registrations")
+    folder = csv_io.write_report_csv(rows, out, "registrations", single_file=False, bom=False)
+    return csv_io.read_registrations_csv(spark, folder)
