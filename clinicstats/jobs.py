@@ -12,8 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from clinicstats.operators import arrivals, cleaning, departments, derive, history, patients, profile, reports, timeseries
-from clinicstats.plans import cleaning_jobs, exports, report_suite
+from clinicstats.plans import cleaning_jobs, current_tables, exports, report_suite
 from clinicstats.sources import csv_io, synth, uploads
+from clinicstats.plans.storage import write_parquet
 from clinicstats.sources.tables import new_run_dir, read_table
 
 
@@ -392,3 +393,36 @@ def synthesize_registrations(spark: SparkSession, data_dir: str) -> DataFrame:
     out = new_run_dir(spark, "synthesize_registrations")
     folder = csv_io.write_report_csv(rows, out, "registrations", single_file=False, bom=False)
     return csv_io.read_registrations_csv(spark, folder)
+
+
+# --- the current table --------------------------------------------------------------
+
+
+def merge_uploads_into_current(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current desk rows merged with parsed clinic uploads, written to shared storage."""
+    merged = current_tables.merge_uploads_into_current(
+        _registrations(spark, data_dir), read_table(spark, data_dir, "registration_uploads")
+    )
+    return write_parquet(merged, new_run_dir(spark, "merge_uploads_into_current"))
+
+
+def partitioned_registrations_write(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current rows written as a month-partitioned table; rows and fees per partition written."""
+    current = history.current_registrations(_registrations(spark, data_dir))
+    return current_tables.write_by_month(current, new_run_dir(spark, "partitioned_registrations_write"))
+
+
+def deidentified_registrations_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current rows without names and with pseudonymous patient ids, written to shared storage."""
+    current = history.current_registrations(_registrations(spark, data_dir))
+    key = current_tables.session_pseudonym_key(spark)
+    out = new_run_dir(spark, "deidentified_registrations_export")
+    return write_parquet(current_tables.deidentify(current, key), out)
+
+
+def incremental_current_registrations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current table built by merging the feed one load day at a time."""
+    out = new_run_dir(spark, "incremental_current_registrations")
+    return current_tables.incremental_current(
+        spark, _registrations(spark, data_dir), f"{out}/table", f"{out}/log", f"{out}/staging"
+    )
