@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from clinicstats.operators import arrivals, cleaning, departments, derive, history, patients, profile, reports, timeseries
 from clinicstats.plans import cleaning_jobs, current_tables, exports, report_suite
 from clinicstats.sources import csv_io, synth, uploads
+from clinicstats.streaming import jobs as streams
+from clinicstats.streaming.landing import replay, run_available
 from clinicstats.plans.storage import write_parquet
 from clinicstats.sources.tables import new_run_dir, read_table
 
@@ -426,3 +428,96 @@ def incremental_current_registrations(spark: SparkSession, data_dir: str) -> Dat
     return current_tables.incremental_current(
         spark, _registrations(spark, data_dir), f"{out}/table", f"{out}/log", f"{out}/staging"
     )
+
+
+# --- streaming ----------------------------------------------------------------------
+# Each streaming job replays the stored table into a landing folder in arrival
+# order, one monthly slice at a time, restarting the query from its checkpoint
+# after every slice; it returns the final result.
+
+
+def stream_hourly_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly volume kept current while registrations land."""
+    work = new_run_dir(spark, "stream_hourly_volume")
+    out = f"{work}/output"
+    replay(
+        spark,
+        _registrations(spark, data_dir),
+        "loaded_at",
+        work,
+        lambda landing: run_available(streams.start_hourly_volume(spark, landing, f"{work}/checkpoint", out)),
+    )
+    return spark.read.parquet(out)
+
+
+def stream_approx_distinct_patients(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running estimate of distinct patients per department."""
+    work = new_run_dir(spark, "stream_approx_distinct_patients")
+    out = f"{work}/output"
+    replay(
+        spark,
+        _registrations(spark, data_dir),
+        "loaded_at",
+        work,
+        lambda landing: run_available(
+            streams.start_approx_distinct_patients(spark, landing, f"{work}/checkpoint", out)
+        ),
+    )
+    return spark.read.parquet(out)
+
+
+def stream_current_registrations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current table upserted from the streaming feed."""
+    work = new_run_dir(spark, "stream_current_registrations")
+    target = f"{work}/target"
+    replay(
+        spark,
+        _registrations(spark, data_dir),
+        "loaded_at",
+        work,
+        lambda landing: run_available(
+            streams.start_current_registrations(spark, landing, f"{work}/checkpoint", target)
+        ),
+    )
+    return streams.read_target(spark, target)
+
+
+def stream_first_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append-only feed of each registration's first arrival."""
+    work = new_run_dir(spark, "stream_first_arrivals")
+    out = f"{work}/output"
+    replay(
+        spark,
+        _registrations(spark, data_dir),
+        "loaded_at",
+        work,
+        lambda landing: run_available(streams.start_first_arrivals(spark, landing, f"{work}/checkpoint", out)),
+    )
+    return spark.read.parquet(out)
+
+
+def stream_daily_department_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day and department counts that close 48 hours after the day; late rows set aside."""
+    work = new_run_dir(spark, "stream_daily_department_counts")
+    changelog = f"{work}/counts"
+
+    def run_once(landing: str) -> None:
+        run_available(streams.start_late_rows(spark, landing, f"{work}/checkpoint-late", f"{work}/late"))
+        run_available(streams.start_daily_department_counts(spark, landing, f"{work}/checkpoint", changelog))
+
+    replay(spark, _registrations(spark, data_dir), "loaded_at", work, run_once)
+    return streams.daily_counts_result(spark, changelog)
+
+
+def stream_load_registration_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landing table of parsed upload lines, filled as files arrive."""
+    work = new_run_dir(spark, "stream_load_registration_uploads")
+    out = f"{work}/output"
+    replay(
+        spark,
+        read_table(spark, data_dir, "registration_uploads"),
+        "received_at",
+        work,
+        lambda landing: run_available(streams.start_upload_landing(spark, landing, f"{work}/checkpoint", out)),
+    )
+    return spark.read.parquet(out)
