@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clinicstats.operators import arrivals, cleaning, departments, derive, history, patients, profile, reports, timeseries
+from clinicstats.operators import arrivals, cleaning, models, departments, derive, history, patients, profile, reports, timeseries
 from clinicstats.plans import cleaning_jobs, current_tables, exports, report_suite
 from clinicstats.sources import csv_io, synth, uploads
 from clinicstats.streaming import jobs as streams
@@ -521,3 +521,26 @@ def stream_load_registration_uploads(spark: SparkSession, data_dir: str) -> Data
         lambda landing: run_available(streams.start_upload_landing(spark, landing, f"{work}/checkpoint", out)),
     )
     return spark.read.parquet(out)
+
+
+# --- forecasts, anomalies and segments ----------------------------------------------
+
+
+def forecast_department_daily_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily registrations per department for the next four weeks, with a 95% band."""
+    return models.forecast_daily_volume(_clean(spark, data_dir), 28)
+
+
+def forecast_hourly_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Registrations per department and hour for each day of next week."""
+    return models.forecast_hourly_load(_clean(spark, data_dir), 8, 7)
+
+
+def fee_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How unusual each registration's fee is among its peers."""
+    return models.fee_anomaly_scores(_clean(spark, data_dir), read_table(spark, data_dir, "departments"))
+
+
+def patient_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Behavioural segments of identified patients."""
+    return models.patient_segments(_clean(spark, data_dir), 5, 7)
