@@ -32,40 +32,21 @@ def _col(c: Column | str) -> Column:
 
 
 def _parts(text: Column) -> dict[str, Column]:
+    # The trimmed text and the shape test are the only string work; every
+    # later expression reuses them in unconditional positions, so Spark's
+    # common-subexpression elimination evaluates each once per row.
     t = trim_ws(text)
-    shaped = t.rlike(TIME_SHAPE)
+    shaped = F.coalesce(t.rlike(TIME_SHAPE), F.lit(False))
 
     def num(pos: int, length: int) -> Column:
-        return F.when(shaped, F.substring(t, pos, length).cast("int"))
-
-    year, month, day = num(1, 4), num(6, 2), num(9, 2)
-    hour, minute, second = num(12, 2), num(15, 2), num(18, 2)
-    leap = ((year % 4 == 0) & (year % 100 != 0)) | (year % 400 == 0)
-    month_days = (
-        F.when(month == 2, F.when(leap, 29).otherwise(28))
-        .when(month.isin(4, 6, 9, 11), 30)
-        .otherwise(31)
-    )
-    real = (
-        (year >= 1)
-        & month.between(1, 12)
-        & day.between(1, month_days)
-        & (hour <= 23)
-        & (minute <= 59)
-        & (second <= 59)
+        return F.substring(t, pos, length).try_cast("int")
+
+    second = num(18, 2)
+    stamp = F.when(
+        shaped & (second <= 59),
+        F.try_make_timestamp_ntz(num(1, 4), num(6, 2), num(9, 2), num(12, 2), num(15, 2), second),
     )
-    valid = shaped & real
-    return {
-        "trimmed": t,
-        "shaped": shaped,
-        "valid": F.coalesce(valid, F.lit(False)),
-        "year": year,
-        "month": month,
-        "day": day,
-        "hour": hour,
-        "minute": minute,
-        "second": second,
-    }
+    return {"trimmed": t, "shaped": shaped, "stamp": stamp, "valid": stamp.isNotNull()}
 
 
 def time_valid(text: Column | str) -> Column:
@@ -75,43 +56,51 @@ def time_valid(text: Column | str) -> Column:
 
 def registration_timestamp(text: Column | str) -> Column:
     """The wall-clock timestamp written in the text, offset ignored; NULL if invalid."""
-    p = _parts(_col(text))
-    return F.when(
-        p["valid"],
-        F.make_timestamp_ntz(p["year"], p["month"], p["day"], p["hour"], p["minute"], p["second"]),
-    )
+    return _parts(_col(text))["stamp"]
 
 
 def registration_hour(text: Column | str) -> Column:
     """Hour of day 0-23 as written; NULL for NULL or invalid text."""
-    p = _parts(_col(text))
-    return F.when(p["valid"], p["hour"]).cast("int")
+    return F.hour(_parts(_col(text))["stamp"]).cast("int")
 
 
 def registration_month(text: Column | str) -> Column:
     """Month label yyyy-MM as written; NULL for NULL or invalid text."""
     p = _parts(_col(text))
-    return F.when(p["valid"], F.substring(p["trimmed"], 1, 7))
+    return F.when(p["stamp"].isNotNull(), F.substring(p["trimmed"], 1, 7))
 
 
 def registration_date(text: Column | str) -> Column:
     """Calendar date as written; NULL for NULL or invalid text."""
-    p = _parts(_col(text))
-    return F.when(p["valid"], F.make_date(p["year"], p["month"], p["day"]))
+    return F.to_date(_parts(_col(text))["stamp"])
 
 
 def time_text_class(text: Column | str) -> Column:
-    """One of TIME_CLASSES for every input, NULL included."""
+    """One of TIME_CLASSES for every input, NULL included.
+
+    The class index is summed from flags that are all evaluated
+    unconditionally, so the text is parsed once per row.
+    """
     c = _col(text)
     p = _parts(c)
-    return (
-        F.when(c.isNull(), F.lit("null"))
-        .when(p["trimmed"] == "", F.lit("empty"))
-        .when(p["valid"] & (F.length(p["trimmed"]) == 19), F.lit("valid_plain"))
-        .when(p["valid"], F.lit("valid_with_offset"))
-        .when(p["shaped"], F.lit("impossible_date"))
-        .otherwise(F.lit("other_format"))
+
+    def flag(b: Column) -> Column:
+        return F.coalesce(b, F.lit(False)).cast("int")
+
+    is_null = flag(c.isNull())
+    empty = flag(c.isNotNull() & (p["trimmed"] == ""))
+    valid = flag(p["valid"])
+    plain = flag(F.length(p["trimmed"]) == 19)
+    impossible = flag(p["shaped"]) * (1 - valid)
+    index = (
+        is_null * 1
+        + empty * 2
+        + valid * plain * 3
+        + valid * (1 - plain) * 4
+        + impossible * 5
+        + (1 - is_null) * (1 - empty) * (1 - valid) * (1 - impossible) * 6
     )
+    return F.element_at(F.array(*[F.lit(x) for x in TIME_CLASSES]), index)
 
 
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"

@@ -31,6 +31,12 @@ ROW_RULES = (
 )
 QUALITY_RULES = ROW_RULES + ("duplicate_row", "superseded_version")
 
+# Recorded gender codes (after trimming) and the value they stand for; any
+# other text becomes NULL.
+GENDER_CODES = {"男": "男", "M": "男", "m": "男", "女": "女", "F": "女", "f": "女"}
+# First-visit flag texts (trimmed, lower-cased) and their meaning; any other text becomes NULL.
+FLAG_CODES = {"true": True, "1": True, "false": False, "0": False}
+
 # Lowest and highest plausible age in years.
 AGE_MIN, AGE_MAX = 0, 120
 
@@ -44,18 +50,18 @@ def clean_registrations(current: DataFrame) -> DataFrame:
     flag becomes a boolean (true/1, false/0, case ignored); the time text
     becomes the timestamp it names, or NULL.  Cleaning twice changes nothing.
     """
-    gender = trimmed_or_null("gender")
-    flag = F.lower(trimmed_or_null("is_first_visit"))
+    gender = F.create_map(*[F.lit(x) for pair in GENDER_CODES.items() for x in pair])[trim_ws("gender")]
+    flag = F.create_map(*[F.lit(x) for pair in FLAG_CODES.items() for x in pair])[F.lower(trim_ws("is_first_visit"))]
     return current.select(
         "record_id",
         F.upper(trimmed_or_null("patient_id")).alias("patient_id"),
         trimmed_or_null("patient_name").alias("patient_name"),
-        F.when(gender.isin("男", "M", "m"), F.lit("男")).when(gender.isin("女", "F", "f"), F.lit("女")).alias("gender"),
+        gender.alias("gender"),
         F.when(F.col("age").between(AGE_MIN, AGE_MAX), F.col("age")).alias("age"),
         trimmed_or_null("department").alias("department"),
         trimmed_or_null("doctor").alias("doctor"),
         "registration_fee",
-        F.when(flag.isin("true", "1"), F.lit(True)).when(flag.isin("false", "0"), F.lit(False)).alias("is_first_visit"),
+        flag.alias("is_first_visit"),
         _clean_time(F.col("registration_time")).alias("registration_time"),
         "loaded_at",
     )
