@@ -35,19 +35,43 @@ def late_arrivals(registrations: DataFrame, hours: int = LATE_HOURS) -> DataFram
     return late.distinct()
 
 
+def distinct_versions(registrations: DataFrame, *cols: str) -> DataFrame:
+    """One row per stored version (record_id, loaded_at) with the columns asked for.
+
+    Rows equal in (record_id, loaded_at) are exact copies, so de-duplicating
+    on that pair plus the needed columns removes exactly the repeated rows
+    while shuffling only those few columns.
+    """
+    return registrations.select("record_id", "loaded_at", *cols).distinct()
+
+
 def arrival_lag_by_day(registrations: DataFrame) -> DataFrame:
     """Per registration date: rows, nearest-rank median and 95th percentile lag (minutes), late share.
 
-    Exact copies count once.  The percentiles come from an exact
-    ``percentile_disc`` whose buffer holds one counter per distinct lag.
+    Exact copies count once.  Each date's lags are ranked by a window
+    (one shuffle on the date, then an external sort that spills rather than
+    holding all lags in memory); the nearest-rank percentile is the lag at
+    rank ceil(p * n).
     """
     ts = registration_timestamp("registration_time")
-    rows = registrations.distinct().select(F.to_date(ts).alias("date"), _lag_micros(ts).alias("_lag_us"))
-    rows = rows.where(F.col("date").isNotNull()).withColumn("lag", F.col("_lag_us") / F.lit(float(_MICROS_PER_MINUTE)))
-    agg = rows.groupBy("date").agg(
+    rows = distinct_versions(registrations, "registration_time").select(
+        F.to_date(ts).alias("date"), _lag_micros(ts).alias("_lag_us")
+    )
+    rows = rows.where(F.col("date").isNotNull())
+    ranked = rows.select(
+        "date",
+        "_lag_us",
+        F.row_number().over(Window.partitionBy("date").orderBy("_lag_us")).alias("_rank"),
+        F.count(F.lit(1)).over(Window.partitionBy("date")).alias("_n"),
+    )
+
+    def at_rank(p: float) -> Column:
+        return F.min(F.when(F.col("_rank") == F.ceil(F.col("_n") * p), F.col("_lag_us")))
+
+    agg = ranked.groupBy("date").agg(
         F.count(F.lit(1)).alias("rows"),
-        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY _lag_us)").alias("_p50"),
-        F.expr("percentile_disc(0.95) WITHIN GROUP (ORDER BY _lag_us)").alias("_p95"),
+        at_rank(0.5).alias("_p50"),
+        at_rank(0.95).alias("_p95"),
         F.count_if(F.col("_lag_us") > 1440 * _MICROS_PER_MINUTE).alias("late_rows"),
     )
     return agg.select(
@@ -63,17 +87,20 @@ def arrival_lag_by_day(registrations: DataFrame) -> DataFrame:
 def load_monitor_by_hour(registrations: DataFrame) -> DataFrame:
     """Per loading hour: rows, exact repeats, corrections and rows with unusable times.
 
-    The feed is collapsed once into distinct rows with their copy count;
-    a record's earliest load comes from a window over its (few) versions.
+    The feed is collapsed once into its versions (record_id, loaded_at) with
+    their copy count -- exact copies share both -- shuffling only the key and
+    the validity flag; a record's earliest load comes from a window over its
+    (few) versions.
     """
-    cols = list(registrations.columns)
-    distinct_rows = registrations.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
+    versions = registrations.groupBy(
+        "record_id", "loaded_at", (~time_valid("registration_time")).alias("_invalid")
+    ).agg(F.count(F.lit(1)).alias("_copies"))
     first_load = F.min("loaded_at").over(Window.partitionBy("record_id"))
-    marked = distinct_rows.select(
+    marked = versions.select(
         F.date_trunc("hour", "loaded_at").alias("load_hour"),
         "_copies",
+        "_invalid",
         (F.col("loaded_at") > first_load).alias("_correction"),
-        (~time_valid("registration_time")).alias("_invalid"),
     )
     return marked.groupBy("load_hour").agg(
         F.sum("_copies").cast("bigint").alias("rows"),

@@ -108,17 +108,17 @@ def with_rule_flags(df: DataFrame, departments: DataFrame, doctors: DataFrame) -
 def registration_quality_check(df: DataFrame, departments: DataFrame, doctors: DataFrame) -> DataFrame:
     """Rows breaking each of the ten quality rules, all ten always present.
 
-    The feed is first collapsed to distinct rows with their multiplicity (one
-    partial-then-final aggregation); row rules are then counted with those
-    weights, and the repeat and version counts come from the same rows.
+    Row rules are evaluated on every row; the rows are then collapsed to
+    their versions (record_id, loaded_at) -- exact copies share both and so
+    also share every rule outcome -- with the copy count, so the shuffle
+    carries a key and eight booleans rather than whole rows.  Repeats are
+    rows minus versions; superseded versions are versions minus records.
     """
-    cols = list(df.columns)
-    distinct_rows = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
-    flagged = with_rule_flags(distinct_rows, departments, doctors)
-    totals = flagged.agg(
+    flagged = with_rule_flags(df, departments, doctors)
+    versions = flagged.groupBy("record_id", "loaded_at", *ROW_RULES).agg(F.count(F.lit(1)).alias("_copies"))
+    totals = versions.agg(
         F.sum("_copies").alias("_rows"),
-        F.count(F.lit(1)).alias("_distinct_rows"),
-        F.count_distinct("record_id", "loaded_at").alias("_versions"),
+        F.count(F.lit(1)).alias("_versions"),
         F.count_distinct("record_id").alias("_records"),
         *[F.sum(F.when(F.col(r), F.col("_copies")).otherwise(0)).alias(r) for r in ROW_RULES],
     )
@@ -126,7 +126,7 @@ def registration_quality_check(df: DataFrame, departments: DataFrame, doctors: D
     cells.append(
         F.struct(
             F.lit("duplicate_row").alias("rule"),
-            (F.coalesce(F.col("_rows"), F.lit(0)) - F.col("_distinct_rows")).cast("bigint").alias("violations"),
+            (F.coalesce(F.col("_rows"), F.lit(0)) - F.col("_versions")).cast("bigint").alias("violations"),
         )
     )
     cells.append(
