@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clinicstats.operators import arrivals, cleaning, models, departments, derive, history, patients, profile, reports, timeseries
+from clinicstats.operators import arrivals, cleaning, models, upload_audit, departments, derive, history, patients, profile, reports, timeseries
 from clinicstats.plans import cleaning_jobs, current_tables, exports, report_suite
 from clinicstats.sources import csv_io, synth, uploads
 from clinicstats.streaming import jobs as streams
@@ -544,3 +544,8 @@ def fee_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def patient_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Behavioural segments of identified patients."""
     return models.patient_segments(_clean(spark, data_dir), 5, 7)
+
+
+def upload_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per uploaded clinic file: blank, short and long rows, unparsable cells, re-uploaded lines."""
+    return upload_audit.upload_quality_report(read_table(spark, data_dir, "registration_uploads"))
