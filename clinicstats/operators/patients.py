@@ -49,10 +49,6 @@ def timed_patient_rows(clean: DataFrame) -> DataFrame:
     return clean.where(identified() & F.col("registration_time").isNotNull())
 
 
-def _patient_order() -> Window:
-    return Window.partitionBy("patient_id").orderBy("registration_time", "record_id")
-
-
 def patient_visit_summary(clean: DataFrame) -> DataFrame:
     """One row per real patient: visits, departments, first and last visit time, fees."""
     return identified_rows(clean).groupBy("patient_id").agg(
@@ -93,54 +89,128 @@ def top_patients_by_visits(summary: DataFrame, k: int = 20) -> DataFrame:
     ).orderBy("rank")
 
 
+# --- time-ordered patient histories, split into hour buckets ------------------------
+#
+# Ordering a patient's whole history in one window puts all of that patient's
+# rows in one task.  The jobs below instead work per (patient, hour bucket):
+# rows are ordered only inside their bucket, and each bucket is summarised
+# (first and last visit, count).  A window over the summaries -- at most one
+# row per patient and hour, a calendar-sized number even for a patient with
+# a huge share of all rows -- stitches consecutive buckets together.  Bucket
+# order agrees with (time, record_id) order because buckets are time ranges.
+
+
+def _bucketed(clean: DataFrame) -> DataFrame:
+    rows = timed_patient_rows(clean)
+    return rows.withColumn("_bucket", F.date_trunc("hour", "registration_time"))
+
+
+def _bucket_summaries(rows: DataFrame) -> DataFrame:
+    """Per (patient, bucket): first and last visit as (time, record_id, department), visit count."""
+    visit = F.struct("registration_time", "record_id", "department")
+    summary = rows.groupBy("patient_id", "_bucket").agg(
+        F.min(visit).alias("_first"), F.max(visit).alias("_last"), F.count(F.lit(1)).alias("_visits")
+    )
+    w = Window.partitionBy("patient_id").orderBy("_bucket")
+    return summary.select(
+        "*", F.lag("_last").over(w).alias("_prev_last"), F.lead("_first").over(w).alias("_next_first")
+    )
+
+
 def revisit_within_30_days(clean: DataFrame, hours: int = REVISIT_HOURS) -> DataFrame:
     """Per department, visits followed by a visit of the same patient within ``hours``.
 
-    A range frame over the patient's visit times (in microseconds) counts
-    visits strictly later and at most ``hours`` later, in any department.
+    A visit is revisited when the patient's next strictly later visit is at
+    most ``hours`` later.  Inside a one-hour bucket any later visit in the
+    same bucket qualifies; the bucket's last time looks at the first visit of
+    the patient's next bucket.
     """
-    rows = timed_patient_rows(clean).withColumn("_t", wall_micros("registration_time"))
-    ahead = Window.partitionBy("patient_id").orderBy("_t").rangeBetween(1, hours * _MICROS_PER_HOUR)
-    flagged = rows.withColumn("_revisited", F.count(F.lit(1)).over(ahead) > 0)
-    agg = flagged.groupBy("department").agg(_n().alias("visits"), F.count_if("_revisited").alias("revisited"))
+    rows = _bucketed(clean)
+    summary = _bucket_summaries(rows).select(
+        "patient_id",
+        "_bucket",
+        F.col("_last.registration_time").alias("_bucket_last"),
+        F.col("_next_first.registration_time").alias("_next"),
+    )
+    joined = rows.join(summary, ["patient_id", "_bucket"])
+    t = wall_micros("registration_time")
+    revisited = (F.col("registration_time") < F.col("_bucket_last")) | F.coalesce(
+        wall_micros("_next") - t <= hours * _MICROS_PER_HOUR, F.lit(False)
+    )
+    agg = joined.groupBy("department").agg(_n().alias("visits"), F.count_if(revisited).alias("revisited"))
     return agg.select("department", "visits", "revisited", pct_2dp(F.col("revisited"), F.col("visits")).alias("revisit_pct"))
 
 
 def department_transitions(clean: DataFrame) -> DataFrame:
-    """Moves from one department to the next between consecutive visits of a patient."""
-    rows = timed_patient_rows(clean)
-    prev = F.lag(F.struct(F.col("department").alias("d"))).over(_patient_order())
-    pairs = rows.select(prev.alias("_prev"), F.col("department").alias("to_department")).where(
-        F.col("_prev").isNotNull()
+    """Moves from one department to the next between consecutive visits of a patient.
+
+    Pairs inside a bucket come from a window over the bucket only; the pair
+    that crosses from one bucket to the next joins the previous bucket's
+    last visit with this bucket's first.
+    """
+    rows = _bucketed(clean)
+    inside = Window.partitionBy("patient_id", "_bucket").orderBy("registration_time", "record_id")
+    prev = F.lag(F.struct(F.col("department").alias("d"))).over(inside)
+    within = (
+        rows.select(prev.alias("_prev"), F.col("department").alias("to_department"))
+        .where(F.col("_prev").isNotNull())
+        .select(F.col("_prev.d").alias("from_department"), "to_department")
+    )
+    across = (
+        _bucket_summaries(rows)
+        .where(F.col("_prev_last").isNotNull())
+        .select(
+            F.col("_prev_last.department").alias("from_department"),
+            F.col("_first.department").alias("to_department"),
+        )
     )
-    return pairs.groupBy(F.col("_prev.d").alias("from_department"), "to_department").agg(_n().alias("transitions"))
+    return within.unionByName(across).groupBy("from_department", "to_department").agg(_n().alias("transitions"))
 
 
 def care_episodes(clean: DataFrame, gap_hours: int = EPISODE_GAP_HOURS) -> DataFrame:
-    """Group each patient's visits into episodes split by gaps of more than ``gap_hours``."""
-    rows = timed_patient_rows(clean)
-    w = _patient_order()
-    t = wall_micros("registration_time")
-    prev_t = F.lag(t).over(w)
-    starts = rows.withColumn(
-        "_start", F.when(prev_t.isNull() | (t - prev_t > gap_hours * _MICROS_PER_HOUR), 1).otherwise(0)
+    """Group each patient's visits into episodes split by gaps of more than ``gap_hours``.
+
+    A gap that long cannot fall inside a one-hour bucket, so an episode is
+    a run of buckets: a bucket opens a new episode when it is the patient's
+    first or starts more than ``gap_hours`` after the previous bucket's last
+    visit.  Episodes are numbered by a running sum over the bucket summaries.
+    """
+    rows = _bucketed(clean)
+    summary = _bucket_summaries(rows)
+    gap = wall_micros(F.col("_first.registration_time")) - wall_micros(F.col("_prev_last.registration_time"))
+    starts = summary.withColumn(
+        "_start", F.when(F.col("_prev_last").isNull() | (gap > gap_hours * _MICROS_PER_HOUR), 1).otherwise(0)
     )
-    numbered = starts.withColumn(
-        "episode_no", F.sum("_start").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)).cast("int")
+    w = Window.partitionBy("patient_id").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    numbered = starts.withColumn("episode_no", F.sum("_start").over(w).cast("int"))
+    episodes = numbered.groupBy("patient_id", "episode_no").agg(
+        F.min(F.col("_first.registration_time")).alias("start_time"),
+        F.max(F.col("_last.registration_time")).alias("end_time"),
+        F.sum("_visits").alias("visits"),
     )
-    return numbered.groupBy("patient_id", "episode_no").agg(
-        F.min("registration_time").alias("start_time"),
-        F.max("registration_time").alias("end_time"),
-        _n().alias("visits"),
-        F.count_distinct("department").alias("departments"),
+    depts = (
+        rows.select("patient_id", "_bucket", "department")
+        .join(numbered.select("patient_id", "_bucket", "episode_no"), ["patient_id", "_bucket"])
+        .groupBy("patient_id", "episode_no")
+        .agg(F.count_distinct("department").alias("departments"))
+    )
+    return episodes.join(depts, ["patient_id", "episode_no"]).select(
+        "patient_id", "episode_no", "start_time", "end_time", F.col("visits").cast("bigint"), "departments"
     )
 
 
 def first_visit_flag_audit(clean: DataFrame) -> DataFrame:
-    """Per department: rows whose first-visit flag disagrees with the patient's history."""
+    """Per department: rows whose first-visit flag disagrees with the patient's history.
+
+    The patient's earliest visit is a MIN aggregation (partial per task),
+    joined back on patient_id; adaptive execution splits a skewed join
+    partition.
+    """
     rows = timed_patient_rows(clean).where(F.col("is_first_visit").isNotNull())
-    earliest = F.row_number().over(_patient_order()) == 1
-    flagged = rows.withColumn("_earliest", earliest)
+    earliest = rows.groupBy("patient_id").agg(F.min(F.struct("registration_time", "record_id")).alias("_e"))
+    flagged = rows.join(earliest, "patient_id").withColumn(
+        "_earliest", F.col("record_id") == F.col("_e.record_id")
+    )
     agg = flagged.groupBy("department").agg(
         _n().alias("rows"),
         F.count_if(F.col("is_first_visit") & ~F.col("_earliest")).alias("flagged_first_not_earliest"),
