@@ -237,16 +237,21 @@ def patient_attribute_conflicts(clean: DataFrame) -> DataFrame:
     return agg.where((F.size("genders") > 1) | (F.size("names") > 1))
 
 
-def patient_identity_clusters(clean: DataFrame, max_rounds: int = 64) -> DataFrame:
+def patient_identity_clusters(clean: DataFrame) -> DataFrame:
     """Connected components of patient ids linked by a shared (name, gender, birth year).
 
     The links form a bipartite graph between patient ids and signatures;
-    it is never expanded into patient pairs.  Each round is two joins and
-    two MIN aggregations (partial aggregation absorbs a signature shared by
-    very many ids): a signature takes the smallest label of its patients,
-    then a patient the smallest label of its signatures.  Labels only
-    decrease, so the rounds stop once no label changes; each round's labels
-    are checkpointed to cut the lineage.
+    it is never expanded into patient pairs.  Each round (1) gives every
+    signature the smallest label of its patients and every patient the
+    smallest label of its signatures -- two joins and two MIN aggregations,
+    where partial aggregation absorbs a signature shared by very many ids --
+    and (2) short-cuts labels: a patient takes the label of its label, which
+    halves label chains and bounds the rounds by the logarithm of the
+    longest chain.  Labels only decrease and the rounds continue until none
+    changes; each round's labels are checkpointed to cut the lineage.
+    Besides a patient, the patient's current label (the root of its tree)
+    is lowered to the smallest label seen on its signatures, so a whole
+    tree moves at once.
     """
     rows = identified_rows(clean)
     birth_year = F.year("registration_time") - F.col("age")
@@ -256,12 +261,28 @@ def patient_identity_clusters(clean: DataFrame, max_rounds: int = 64) -> DataFra
     )
     edges = rows.select("patient_id", sig.alias("sig")).where(F.col("sig").isNotNull()).distinct().checkpoint()
     labels = rows.select("patient_id").distinct().withColumn("label", F.col("patient_id")).checkpoint()
-    for _ in range(max_rounds):
-        sig_label = edges.join(labels, "patient_id").groupBy("sig").agg(F.min("label").alias("sig_label"))
-        reached = edges.join(sig_label, "sig").groupBy("patient_id").agg(F.min("sig_label").alias("reached"))
-        new = (
+    while True:
+        linked = edges.join(labels, "patient_id")
+        sig_min = linked.groupBy("sig").agg(F.min("label").alias("_m"))
+        offers = linked.join(sig_min, "sig")
+        reached = offers.groupBy("patient_id").agg(F.min("_m").alias("_reached"))
+        hooks = (
+            offers.where(F.col("_m") < F.col("label"))
+            .groupBy(F.col("label").alias("patient_id"))
+            .agg(F.min("_m").alias("_hook"))
+        )
+        hooked = (
             labels.join(reached, "patient_id", "left")
-            .select("patient_id", F.least("label", F.coalesce("reached", "label")).alias("label"))
+            .join(hooks, "patient_id", "left")
+            .select(
+                "patient_id",
+                F.least("label", F.coalesce("_reached", "label"), F.coalesce("_hook", "label")).alias("label"),
+            )
+        )
+        parents = hooked.select(F.col("patient_id").alias("label"), F.col("label").alias("_grand"))
+        new = (
+            hooked.join(parents, "label", "left")
+            .select("patient_id", F.least("label", F.coalesce("_grand", "label")).alias("label"))
             .checkpoint()
         )
         changed = new.join(labels.withColumnRenamed("label", "_old"), "patient_id").where(

@@ -367,3 +367,22 @@ def test_daily_forecast_beats_flat_mean_on_held_out_weeks(spark, data_root):
     assert err["model"] < err["flat"]
     inside = j.agg(F.avg(((F.col("y") >= F.col("lower")) & (F.col("y") <= F.col("upper"))).cast("double"))).first()[0]
     assert inside > 0.7
+
+
+def test_identity_clusters_long_chain(spark):
+    # Made-up chain of 40 patient ids, each sharing one signature with the next,
+    # listed in an order that makes plain label propagation slow.
+    t = dt.datetime(2025, 5, 1, 9, 0)
+    rows = []
+    n = 40
+    for i in range(n):
+        pid = f"P{(i * 17) % n:03d}"
+        rows.append((pid, f"名{i}", "男", 30, t))
+        rows.append((pid, f"名{i + 1}", "男", 30, t))
+    df = spark.createDataFrame(
+        [(k + 1, *r) for k, r in enumerate(rows)],
+        "record_id bigint, patient_id string, patient_name string, gender string, age int, registration_time timestamp_ntz",
+    )
+    got = {r[0]: (r[1], r[2]) for r in patients.patient_identity_clusters(df).collect()}
+    sigs = [(p, (nm, g, t.year - a)) for p, nm, g, a, _ in rows]
+    assert got == _union_find_clusters(sigs)
