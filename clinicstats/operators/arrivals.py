@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from clinicstats.functions import duckdb_sql as D
 from clinicstats.functions import pct_2dp, registration_timestamp, time_valid
 from clinicstats.functions.timetext import wall_micros
+from clinicstats.operators.selection import nearest_rank_percentiles
+from clinicstats.sources.tables import cut_lineage
 
 _MICROS_PER_MINUTE = 60 * 1_000_000
 _MICROS_PER_HOUR = 60 * _MICROS_PER_MINUTE
@@ -48,39 +50,32 @@ def distinct_versions(registrations: DataFrame, *cols: str) -> DataFrame:
 def arrival_lag_by_day(registrations: DataFrame) -> DataFrame:
     """Per registration date: rows, nearest-rank median and 95th percentile lag (minutes), late share.
 
-    Exact copies count once.  Each date's lags are ranked by a window
-    (one shuffle on the date, then an external sort that spills rather than
-    holding all lags in memory); the nearest-rank percentile is the lag at
-    rank ceil(p * n).
+    Exact copies count once.  The percentiles are exact and come from a
+    two-pass selection (minute histograms, then ranking inside one minute
+    per date and percentile), so a date holding a large share of all rows
+    is never sorted in one task.  The de-duplicated lags are stored once
+    in shared storage, since both passes read them.
     """
     ts = registration_timestamp("registration_time")
     rows = distinct_versions(registrations, "registration_time").select(
         F.to_date(ts).alias("date"), _lag_micros(ts).alias("_lag_us")
     )
-    rows = rows.where(F.col("date").isNotNull())
-    ranked = rows.select(
-        "date",
+    rows = cut_lineage(rows.where(F.col("date").isNotNull()), "lags")
+    out = nearest_rank_percentiles(
+        rows,
+        ["date"],
         "_lag_us",
-        F.row_number().over(Window.partitionBy("date").orderBy("_lag_us")).alias("_rank"),
-        F.count(F.lit(1)).over(Window.partitionBy("date")).alias("_n"),
-    )
-
-    def at_rank(p: float) -> Column:
-        return F.min(F.when(F.col("_rank") == F.ceil(F.col("_n") * p), F.col("_lag_us")))
-
-    agg = ranked.groupBy("date").agg(
-        F.count(F.lit(1)).alias("rows"),
-        at_rank(0.5).alias("_p50"),
-        at_rank(0.95).alias("_p95"),
-        F.count_if(F.col("_lag_us") > 1440 * _MICROS_PER_MINUTE).alias("late_rows"),
+        {"p50": 0.5, "p95": 0.95},
+        _MICROS_PER_MINUTE,
+        {"late_rows": F.col("_v") > 1440 * _MICROS_PER_MINUTE},
     )
-    return agg.select(
+    return out.select(
         "date",
-        "rows",
-        (F.col("_p50") / F.lit(float(_MICROS_PER_MINUTE))).alias("median_lag"),
-        (F.col("_p95") / F.lit(float(_MICROS_PER_MINUTE))).alias("p95_lag"),
+        F.col("n").alias("rows"),
+        (F.col("p50") / F.lit(float(_MICROS_PER_MINUTE))).alias("median_lag"),
+        (F.col("p95") / F.lit(float(_MICROS_PER_MINUTE))).alias("p95_lag"),
         "late_rows",
-        pct_2dp(F.col("late_rows"), F.col("rows")).alias("late_pct"),
+        pct_2dp(F.col("late_rows"), F.col("n")).alias("late_pct"),
     )
 
 

@@ -16,6 +16,7 @@ from clinicstats.functions import duckdb_sql as D
 from clinicstats.functions import pct_2dp
 from clinicstats.functions.timetext import wall_micros
 from clinicstats.operators.departments import identified
+from clinicstats.sources.tables import cut_lineage
 
 # Visit-count buckets of the per-patient histogram: (label, lowest, highest); None is open.
 VISIT_BUCKETS = (
@@ -248,7 +249,7 @@ def patient_identity_clusters(clean: DataFrame) -> DataFrame:
     and (2) short-cuts labels: a patient takes the label of its label, which
     halves label chains and bounds the rounds by the logarithm of the
     longest chain.  Labels only decrease and the rounds continue until none
-    changes; each round's labels are checkpointed to cut the lineage.
+    changes; each round's labels are stored in shared storage to cut the lineage.
     Besides a patient, the patient's current label (the root of its tree)
     is lowered to the smallest label seen on its signatures, so a whole
     tree moves at once.
@@ -259,8 +260,8 @@ def patient_identity_clusters(clean: DataFrame) -> DataFrame:
         F.col("patient_name").isNotNull() & F.col("gender").isNotNull() & birth_year.isNotNull(),
         F.struct(F.col("patient_name").alias("n"), F.col("gender").alias("g"), birth_year.alias("y")),
     )
-    edges = rows.select("patient_id", sig.alias("sig")).where(F.col("sig").isNotNull()).distinct().checkpoint()
-    labels = rows.select("patient_id").distinct().withColumn("label", F.col("patient_id")).checkpoint()
+    edges = cut_lineage(rows.select("patient_id", sig.alias("sig")).where(F.col("sig").isNotNull()).distinct(), "edges")
+    labels = cut_lineage(rows.select("patient_id").distinct().withColumn("label", F.col("patient_id")), "labels")
     while True:
         linked = edges.join(labels, "patient_id")
         sig_min = linked.groupBy("sig").agg(F.min("label").alias("_m"))
@@ -280,10 +281,11 @@ def patient_identity_clusters(clean: DataFrame) -> DataFrame:
             )
         )
         parents = hooked.select(F.col("patient_id").alias("label"), F.col("label").alias("_grand"))
-        new = (
-            hooked.join(parents, "label", "left")
-            .select("patient_id", F.least("label", F.coalesce("_grand", "label")).alias("label"))
-            .checkpoint()
+        new = cut_lineage(
+            hooked.join(parents, "label", "left").select(
+                "patient_id", F.least("label", F.coalesce("_grand", "label")).alias("label")
+            ),
+            "labels",
         )
         changed = new.join(labels.withColumnRenamed("label", "_old"), "patient_id").where(
             F.col("label") != F.col("_old")

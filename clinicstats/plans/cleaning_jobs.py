@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from clinicstats.operators.cleaning import clean_registrations, quarantine_reasons
 from clinicstats.operators.history import current_registrations, drop_exact_repeats
 from clinicstats.plans.storage import write_parquet
+from clinicstats.sources.tables import cut_lineage
 
 
 def write_deduplicated(registrations: DataFrame, path: str) -> DataFrame:
@@ -30,13 +31,12 @@ def split_quarantine(
 ) -> DataFrame:
     """Write valid current rows unchanged and failing rows with their reasons.
 
-    The rule check runs once: its result is cut from its lineage with
-    ``checkpoint()`` (into the session's checkpoint folder) before the two
-    tables are written from it.  Returns the quarantine table
+    The rule check runs once: its result is stored in the session's
+    checkpoint folder before the two tables are written from it.  Returns the quarantine table
     (record_id, loaded_at, reasons).
     """
     current = current_registrations(registrations)
-    checked = quarantine_reasons(current, departments, doctors).checkpoint(eager=True)
+    checked = cut_lineage(quarantine_reasons(current, departments, doctors), "quarantine")
     failing = F.size("reasons") > 0
     write_parquet(checked.where(~failing).select(*current.columns), valid_path)
     quarantined = write_parquet(checked.where(failing), quarantine_path)

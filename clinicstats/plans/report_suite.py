@@ -5,7 +5,7 @@ a single GROUPING SETS aggregation over the derived columns (department,
 doctor, hour, month, gender, age band, first-visit flag, and the grand
 total).  Each task pre-aggregates its rows for every set, so the shuffle
 carries about one row per group and task whatever the skew.  The tiny
-grouped result is checkpointed to shared storage and each report is cut
+grouped result is stored in shared storage and each report is cut
 from it, with the same columns, values and order as the stand-alone
 report functions.
 """
@@ -19,6 +19,7 @@ from clinicstats.functions import age_group, mean_2dp, pct_2dp, registration_hou
 from clinicstats.functions import duckdb_sql as D
 from clinicstats.operators.reports import order_report
 from clinicstats.sources.csv_io import count_report_rows, write_report_csv
+from clinicstats.sources.tables import cut_lineage
 
 DIMENSIONS = ("department", "doctor", "hour", "month", "gender", "age_group", "is_first_visit")
 GROUPING_SETS = {
@@ -155,13 +156,13 @@ def reports_from_totals(g: DataFrame, input_columns: list[str]) -> dict[str, Dat
 def run_reports(df: DataFrame, output_root: str | None = None) -> dict[str, DataFrame]:
     """Build the profile and all eight reports; with ``output_root``, save the seven report folders.
 
-    The grouped totals are computed once and checkpointed (reliable
-    checkpoint in the session's checkpoint folder), so the saves and the
-    profile all read the same small result.
+    The grouped totals are computed once and stored in the session's
+    checkpoint folder, so the saves and the profile all read the same small
+    result.
     """
     totals = grouped_totals(df)
     if output_root is not None:
-        totals = totals.checkpoint(eager=True)
+        totals = cut_lineage(totals, "report-totals")
     out = reports_from_totals(totals, list(df.columns))
     if output_root is not None:
         for folder, report in SAVED_REPORTS.items():

@@ -62,3 +62,17 @@ def shared_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder under shared storage for one run of ``job``."""
     return f"{shared_dir(spark)}/clinicstats/{job}-{uuid.uuid4().hex}"
+
+
+def cut_lineage(df: DataFrame, label: str = "stage") -> DataFrame:
+    """Write ``df`` as Parquet under shared storage and return it read back.
+
+    The same role as ``checkpoint()`` -- later steps restart from stored
+    files, not from the lineage, so a lost executor costs a re-read -- but
+    the plan runs once and the data is stored columnar and compressed.
+    The folder is new for every call and lies in the session's checkpoint
+    storage.
+    """
+    path = new_run_dir(df.sparkSession, f"stage-{label}")
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
