@@ -1,7 +1,7 @@
 """Standardizing, validating and auditing registrations.
 
 Row rules are column expressions; the department catalog and the doctor
-roster are joined on trimmed names.  Both reference tables are small and
+roster are joined on trimmed names.  Both dimension tables are small and
 fixed, so Spark broadcasts them when its size estimate allows and falls back
 to a shuffle join otherwise -- nothing here forces a broadcast.
 """
