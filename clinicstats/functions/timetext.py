@@ -113,3 +113,14 @@ def wall_micros(ts: Column | str) -> Column:
     zone (and no daylight-saving change) enters.
     """
     return F.timestamp_diff("MICROSECOND", F.expr(_EPOCH), _col(ts))
+
+
+def wall_hour(ts: Column | str) -> Column:
+    """A zoneless timestamp truncated to its hour, staying zoneless (no session zone enters)."""
+    c = _col(ts)
+    return F.make_timestamp_ntz(F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.lit(0), F.lit(0))
+
+
+def wall_month(ts: Column | str) -> Column:
+    """``yyyy-MM`` of a zoneless timestamp's own date (formatted from the date, not a zoned instant)."""
+    return F.date_format(F.to_date(_col(ts)), "yyyy-MM")

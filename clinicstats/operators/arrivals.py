@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from clinicstats.functions import duckdb_sql as D
 from clinicstats.functions import pct_2dp, registration_timestamp, time_valid
-from clinicstats.functions.timetext import wall_micros
+from clinicstats.functions.timetext import wall_hour, wall_micros
 from clinicstats.operators.selection import nearest_rank_percentiles
 from clinicstats.sources.tables import cut_lineage
 
@@ -92,7 +92,7 @@ def load_monitor_by_hour(registrations: DataFrame) -> DataFrame:
     ).agg(F.count(F.lit(1)).alias("_copies"))
     first_load = F.min("loaded_at").over(Window.partitionBy("record_id"))
     marked = versions.select(
-        F.date_trunc("hour", "loaded_at").alias("load_hour"),
+        wall_hour("loaded_at").alias("load_hour"),
         "_copies",
         "_invalid",
         (F.col("loaded_at") > first_load).alias("_correction"),

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from clinicstats.functions import PLACEHOLDER_PATIENT, UNKNOWN_AGE_LABEL, age_group, mean_2dp, pct_2dp, ratio_2dp
 from clinicstats.functions import duckdb_sql as D
 from clinicstats.functions.bands import BAND_LABELS
+from clinicstats.functions.timetext import wall_month
 
 
 def identified(patient_id: Column | str = "patient_id") -> Column:
@@ -51,7 +52,7 @@ def doctor_monthly_workload(clean: DataFrame) -> DataFrame:
     """Rows, revenue and distinct patients per month, department and doctor."""
     timed = clean.where(F.col("registration_time").isNotNull())
     return timed.groupBy(
-        F.date_format("registration_time", "yyyy-MM").alias("month"), "department", "doctor"
+        wall_month("registration_time").alias("month"), "department", "doctor"
     ).agg(
         _n().alias("registrations"),
         F.sum("registration_fee").cast("decimal(22,2)").alias("revenue"),

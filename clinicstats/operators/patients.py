@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from clinicstats.functions import duckdb_sql as D
 from clinicstats.functions import pct_2dp
-from clinicstats.functions.timetext import wall_micros
+from clinicstats.functions.timetext import wall_hour, wall_micros
 from clinicstats.operators.departments import identified
 from clinicstats.sources.tables import cut_lineage
 
@@ -103,7 +103,7 @@ def top_patients_by_visits(summary: DataFrame, k: int = 20) -> DataFrame:
 
 def _bucketed(clean: DataFrame) -> DataFrame:
     rows = timed_patient_rows(clean)
-    return rows.withColumn("_bucket", F.date_trunc("hour", "registration_time"))
+    return rows.withColumn("_bucket", wall_hour("registration_time"))
 
 
 def _bucket_summaries(rows: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from clinicstats.functions import duckdb_sql as D
 from clinicstats.functions import mean_2dp, pct_2dp
+from clinicstats.functions.timetext import wall_month
 
 HOURS = 24
 
@@ -31,7 +32,7 @@ def _date() -> Column:
 
 
 def _month() -> Column:
-    return F.date_format("registration_time", "yyyy-MM")
+    return wall_month("registration_time")
 
 
 def daily_department_volume(clean: DataFrame) -> DataFrame:

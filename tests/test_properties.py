@@ -386,3 +386,30 @@ def test_identity_clusters_long_chain(spark):
     got = {r[0]: (r[1], r[2]) for r in patients.patient_identity_clusters(df).collect()}
     sigs = [(p, (nm, g, t.year - a)) for p, nm, g, a, _ in rows]
     assert got == _union_find_clusters(sigs)
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        "load_monitor_by_hour",
+        "doctor_monthly_workload",
+        "care_episodes",
+        "revisit_within_30_days",
+        "arrival_lag_by_day",
+        "by_hour",
+        "monthly_department_trend",
+    ],
+)
+def test_results_do_not_depend_on_session_time_zone(spark, data_root, job):
+    from clinicstats import jobs
+
+    table_dir = os.path.join(data_root, "odd")
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+        utc = getattr(jobs, job)(spark, table_dir).collect()
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        ny = getattr(jobs, job)(spark, table_dir).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert sorted(map(tuple, utc), key=repr) == sorted(map(tuple, ny), key=repr)
