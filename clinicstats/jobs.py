@@ -549,3 +549,13 @@ def patient_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 def upload_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per uploaded clinic file: blank, short and long rows, unparsable cells, re-uploaded lines."""
     return upload_audit.upload_quality_report(read_table(spark, data_dir, "registration_uploads"))
+
+
+def department_weekday_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each department's weekday profile against the hospital's."""
+    return timeseries.department_weekday_mix(_clean(spark, data_dir))
+
+
+def doctor_new_patient_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per doctor, the share of visits that were the patient's first visit by history."""
+    return patients.doctor_new_patient_share(_clean(spark, data_dir))

@@ -392,3 +392,29 @@ c AS (SELECT p.patient_id, least(p.patient_id, coalesce(min(reach.b), p.patient_
       FROM p LEFT JOIN reach ON reach.a = p.patient_id GROUP BY p.patient_id)
 SELECT patient_id, cluster_id, count(*) OVER (PARTITION BY cluster_id) AS cluster_size FROM c
 """
+
+
+def doctor_new_patient_share(clean: DataFrame) -> DataFrame:
+    """Per (department, doctor): visits of real patients and how many were the patient's first visit.
+
+    "First" comes from the patient's own history (earliest time, then
+    record_id), not from the desk's flag; the earliest visit is a MIN
+    aggregation joined back on patient_id.
+    """
+    rows = timed_patient_rows(clean)
+    earliest = rows.groupBy("patient_id").agg(F.min(F.struct("registration_time", "record_id")).alias("_e"))
+    marked = rows.join(earliest, "patient_id").withColumn("_first", F.col("record_id") == F.col("_e.record_id"))
+    agg = marked.groupBy("department", "doctor").agg(_n().alias("visits"), F.count_if("_first").alias("new_patients"))
+    return agg.select(
+        "department", "doctor", "visits", "new_patients", pct_2dp(F.col("new_patients"), F.col("visits")).alias("new_pct")
+    )
+
+
+DOCTOR_NEW_PATIENT_SHARE_SQL = f"""{_CLEAN},
+o AS (SELECT department, doctor,
+             row_number() OVER (PARTITION BY patient_id ORDER BY registration_time, record_id) = 1 AS first_visit
+      FROM clean WHERE {_TIMED})
+SELECT department, doctor, count(*) AS visits, count_if(first_visit) AS new_patients,
+       {D.pct('count_if(first_visit)', 'count(*)')} AS new_pct
+FROM o GROUP BY ALL
+"""

@@ -303,3 +303,50 @@ SELECT department, CAST(count(*) AS INTEGER) AS days, avg(y) AS mean_daily,
        CASE WHEN var_pop(y) > 1e-9 THEN regr_r2(y, x) END AS r2
 FROM g GROUP BY department
 """
+
+
+def department_weekday_mix(clean: DataFrame) -> DataFrame:
+    """Each department's share of its registrations per weekday (1 = Monday) against the hospital's.
+
+    Seven rows per department present, zeros included.  share_pct is the
+    department's rows on that weekday over its rows; hospital_pct the same
+    for all rows; difference_pct their difference, so a positive value marks
+    a weekday the department is busier on than the hospital as a whole.
+    """
+    per = timed(clean).groupBy("department", (F.weekday("registration_time") + 1).alias("weekday")).agg(
+        _n().alias("n")
+    )
+    folded = per.groupBy("department").agg(
+        F.map_from_entries(F.collect_list(F.struct("weekday", "n"))).alias("m"), F.sum("n").alias("total")
+    )
+    cells = F.transform(
+        F.sequence(F.lit(1), F.lit(7)),
+        lambda d: F.struct(d.alias("weekday"), F.coalesce(F.col("m")[d], F.lit(0).cast("bigint")).alias("registrations")),
+    )
+    rows = folded.select("department", "total", F.inline(cells))
+    hospital = Window.partitionBy("weekday")
+    everything = Window.partitionBy()
+    share = pct_2dp(F.col("registrations"), F.col("total"))
+    hospital_share = pct_2dp(F.sum("registrations").over(hospital), F.sum("registrations").over(everything))
+    out = rows.select(
+        "department",
+        F.col("weekday").cast("int").alias("weekday"),
+        "registrations",
+        share.alias("share_pct"),
+        hospital_share.alias("hospital_pct"),
+    )
+    return out.withColumn("difference_pct", (F.col("share_pct") - F.col("hospital_pct")).cast("decimal(6,2)"))
+
+
+DEPARTMENT_WEEKDAY_MIX_SQL = f"""{_CLEAN},
+c AS (SELECT department, isodow(registration_time) AS weekday, count(*) AS n FROM clean WHERE {_TIMED} GROUP BY ALL),
+d AS (SELECT department, sum(n) AS total FROM c GROUP BY department),
+g AS (SELECT d.department, d.total, CAST(w.range AS INTEGER) AS weekday, CAST(coalesce(c.n, 0) AS BIGINT) AS registrations
+      FROM d CROSS JOIN range(1, 8) w
+      LEFT JOIN c ON c.department IS NOT DISTINCT FROM d.department AND c.weekday = w.range),
+h AS (SELECT *, sum(registrations) OVER (PARTITION BY weekday) AS day_total, sum(registrations) OVER () AS all_total FROM g)
+SELECT department, weekday, registrations, {D.pct('registrations', 'total')} AS share_pct,
+       {D.pct('day_total', 'all_total')} AS hospital_pct,
+       CAST({D.pct('registrations', 'total')} - {D.pct('day_total', 'all_total')} AS DECIMAL(6,2)) AS difference_pct
+FROM h
+"""
