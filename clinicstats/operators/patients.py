@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from clinicstats.functions import duckdb_sql as D
 from clinicstats.functions import pct_2dp
-from clinicstats.functions.timetext import wall_hour, wall_micros
+from clinicstats.functions.timetext import wall_micros
 from clinicstats.operators.departments import identified
 from clinicstats.sources.tables import cut_lineage
 
@@ -102,8 +102,9 @@ def top_patients_by_visits(summary: DataFrame, k: int = 20) -> DataFrame:
 
 
 def _bucketed(clean: DataFrame) -> DataFrame:
+    """Timed rows of real patients with ``_bucket``: whole wall-clock hours since 1970."""
     rows = timed_patient_rows(clean)
-    return rows.withColumn("_bucket", wall_hour("registration_time"))
+    return rows.withColumn("_bucket", F.floor(wall_micros("registration_time") / F.lit(_MICROS_PER_HOUR)))
 
 
 def _bucket_summaries(rows: DataFrame) -> DataFrame:
@@ -127,11 +128,14 @@ def revisit_within_30_days(clean: DataFrame, hours: int = REVISIT_HOURS) -> Data
     the patient's next bucket.
     """
     rows = _bucketed(clean)
-    summary = _bucket_summaries(rows).select(
+    times = rows.groupBy("patient_id", "_bucket").agg(
+        F.min("registration_time").alias("_bucket_first"), F.max("registration_time").alias("_bucket_last")
+    )
+    summary = times.select(
         "patient_id",
         "_bucket",
-        F.col("_last.registration_time").alias("_bucket_last"),
-        F.col("_next_first.registration_time").alias("_next"),
+        "_bucket_last",
+        F.lead("_bucket_first").over(Window.partitionBy("patient_id").orderBy("_bucket")).alias("_next"),
     )
     joined = rows.join(summary, ["patient_id", "_bucket"])
     t = wall_micros("registration_time")
