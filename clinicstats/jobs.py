@@ -393,8 +393,8 @@ def synthesize_registrations(spark: SparkSession, data_dir: str) -> DataFrame:
         spark, read_table(spark, data_dir, "departments"), read_table(spark, data_dir, "doctors"), 100_000, 0
     )
     out = new_run_dir(spark, "synthesize_registrations")
-    folder = csv_io.write_report_csv(rows, out, "registrations", single_file=False, bom=False)
-    return csv_io.read_registrations_csv(spark, folder)
+    folder = csv_io.write_report(rows, out, "registrations", single_file=False, bom=False)
+    return csv_io.read_registrations(spark, folder)
 
 
 # --- the current table --------------------------------------------------------------

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from clinicstats.operators.reports import BY_DEPARTMENT_SQL
-from clinicstats.sources.csv_io import read_lines, write_report_csv
+from clinicstats.sources.csv_io import read_lines, write_report
 
 
 def export_report_csv(report: DataFrame, root: str, name: str) -> DataFrame:
@@ -14,7 +14,7 @@ def export_report_csv(report: DataFrame, root: str, name: str) -> DataFrame:
     Returns (line_no, line) read back from the written file, line 1 being the
     BOM and the header; line ends (CR LF) are not part of the lines.
     """
-    folder = write_report_csv(report, root, name, single_file=True, bom=True)
+    folder = write_report(report, root, name, single_file=True, bom=True)
     return read_lines(report.sparkSession, folder)
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from clinicstats.functions import age_group, mean_2dp, pct_2dp, registration_hour, registration_month
 from clinicstats.functions import duckdb_sql as D
 from clinicstats.operators.reports import order_report
-from clinicstats.sources.csv_io import count_report_rows, write_report_csv
+from clinicstats.sources.csv_io import count_report_rows, write_report
 from clinicstats.sources.tables import cut_lineage
 
 DIMENSIONS = ("department", "doctor", "hour", "month", "gender", "age_group", "is_first_visit")
@@ -166,7 +166,7 @@ def run_reports(df: DataFrame, output_root: str | None = None) -> dict[str, Data
     out = reports_from_totals(totals, list(df.columns))
     if output_root is not None:
         for folder, report in SAVED_REPORTS.items():
-            write_report_csv(out[report], output_root, folder)
+            write_report(out[report], output_root, folder)
         out["saved"] = count_report_rows(df.sparkSession, output_root, list(SAVED_REPORTS))
     return out
 

@@ -31,7 +31,7 @@ _WRITE_OPTIONS = {
 }
 
 
-def read_registrations_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_registrations(spark: SparkSession, path: str) -> DataFrame:
     """Read registration CSV (a file, folder or glob) with a header into the record schema."""
     return (
         spark.read.schema(RECORD_SCHEMA)
@@ -44,7 +44,7 @@ def read_registrations_csv(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def write_report_csv(df: DataFrame, root: str, name: str, single_file: bool = True, bom: bool = True) -> str:
+def write_report(df: DataFrame, root: str, name: str, single_file: bool = True, bom: bool = True) -> str:
     """Save ``df`` under ``<root>/<name>``, replacing that folder only; returns the folder.
 
     ``single_file`` folds the (small, already ordered) report into one task

@@ -16,7 +16,7 @@ from decimal import Decimal
 import pytest
 
 from clinicstats.operators import profile, reports
-from clinicstats.sources.csv_io import read_registrations_csv
+from clinicstats.sources.csv_io import read_registrations
 from clinicstats.sources.tables import RECORD_SCHEMA
 
 CLEAN_CSV = """record_id,patient_id,patient_name,gender,age,department,doctor,registration_fee,is_first_visit,registration_time
@@ -62,7 +62,7 @@ def _load(spark, scratch, text):
     path = os.path.join(scratch, "input.csv")
     with open(path, "w", encoding="utf-8") as f:
         f.write(text)
-    return read_registrations_csv(spark, path)
+    return read_registrations(spark, path)
 
 
 def test_clean_rows(session, scratch):
