@@ -559,3 +559,8 @@ def department_weekday_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def doctor_new_patient_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per doctor, the share of visits that were the patient's first visit by history."""
     return patients.doctor_new_patient_share(_clean(spark, data_dir))
+
+
+def fee_corrections_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Corrected versions per registration month and department, and the fee changes they made."""
+    return history.fee_corrections_audit(_registrations(spark, data_dir))

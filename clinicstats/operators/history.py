@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clinicstats.functions import duckdb_sql as D
+from clinicstats.functions import registration_month
+from clinicstats.functions.text import trimmed_or_null
 
 
 def drop_exact_repeats(df: DataFrame) -> DataFrame:
@@ -36,3 +38,47 @@ def current_registrations(df: DataFrame) -> DataFrame:
 DROP_EXACT_REPEATS_SQL = "SELECT DISTINCT * FROM registrations"
 
 CURRENT_REGISTRATIONS_SQL = f"WITH {D.CURRENT_CTE} SELECT * FROM current"
+
+
+def fee_corrections_audit(registrations: DataFrame) -> DataFrame:
+    """Per registration month and department: corrected versions and the fee changes they made.
+
+    Versions of a record are its distinct (record_id, loaded_at) rows; each
+    version after the first is a correction.  A correction changes the fee
+    when its fee differs from the previous version's (NULL counts as a
+    value).  fee_delta sums new minus old fee where both are known.  Month
+    and department are the correction's own (month of a valid time, else
+    NULL; department trimmed).  Copies collapse before the shuffle and a
+    record has only a few versions, so the per-record window is small.
+    """
+    versions = registrations.select(
+        "record_id", "loaded_at", "registration_fee", "department", "registration_time"
+    ).distinct()
+    w = Window.partitionBy("record_id").orderBy("loaded_at")
+    prev = F.lag(F.struct(F.col("registration_fee").alias("fee"))).over(w)
+    marked = versions.select(
+        registration_month("registration_time").alias("month"),
+        trimmed_or_null("department").alias("department"),
+        "registration_fee",
+        prev.alias("_prev"),
+    ).where(F.col("_prev").isNotNull())
+    changed = ~F.col("registration_fee").eqNullSafe(F.col("_prev.fee"))
+    delta = F.col("registration_fee") - F.col("_prev.fee")
+    return marked.groupBy("month", "department").agg(
+        F.count(F.lit(1)).alias("corrections"),
+        F.count_if(changed).alias("fee_changes"),
+        F.sum(F.when(changed, delta)).cast("decimal(22,2)").alias("fee_delta"),
+    )
+
+
+FEE_CORRECTIONS_AUDIT_SQL = f"""
+WITH v AS (SELECT DISTINCT record_id, loaded_at, registration_fee, department, registration_time FROM registrations),
+m AS (SELECT {D.month('registration_time')} AS month, {D.nz('department')} AS department, registration_fee,
+             lag(registration_fee) OVER w AS prev_fee, row_number() OVER w AS pos
+      FROM v WINDOW w AS (PARTITION BY record_id ORDER BY loaded_at))
+SELECT month, department, count(*) AS corrections,
+       count_if(registration_fee IS DISTINCT FROM prev_fee) AS fee_changes,
+       CAST(sum(CASE WHEN registration_fee IS DISTINCT FROM prev_fee THEN registration_fee - prev_fee END)
+            AS DECIMAL(22,2)) AS fee_delta
+FROM m WHERE pos > 1 GROUP BY ALL
+"""
