@@ -76,8 +76,11 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
 def count_report_rows(spark: SparkSession, root: str, names: list[str]) -> DataFrame:
     """(report, rows): data rows in each saved report folder, read back in one pass."""
     paths = [f"{root.rstrip('/')}/{n}" for n in names]
+    # Only rows are counted, so one string column is declared and no schema
+    # is inferred (that would cost an extra pass over the files).
     rows = (
-        spark.read.option("pathGlobFilter", "*.csv")
+        spark.read.schema("first_field string")
+        .option("pathGlobFilter", "*.csv")
         .option("header", "true")
         .option("multiLine", "true")
         .option("quote", '"')
