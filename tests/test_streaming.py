@@ -56,3 +56,20 @@ def test_late_rows_go_to_side_output(spark, data_root, scratch):
     rows = streams.on_time_rows(reg)
     assert late.count() == rows.where("too_late").count() > 0
     assert counted == rows.where("NOT too_late").count()
+
+
+def test_first_arrivals_never_emit_a_record_twice(spark, data_root, scratch):
+    reg = read_table(spark, os.path.join(data_root, "sf0.001"), "registrations")
+    out, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
+    landings = []
+
+    def run(landing):
+        landings.append(landing)
+        run_available(streams.start_first_arrivals(spark, landing, ckpt, out))
+
+    replay(spark, reg, "loaded_at", scratch, run)
+    run(landings[-1])
+    emitted = spark.read.parquet(out)
+    assert emitted.count() == emitted.select("record_id").distinct().count() == reg.select("record_id").distinct().count()
+    earliest = reg.groupBy("record_id").agg(F.min("loaded_at").alias("loaded_at"))
+    assert emitted.join(earliest, ["record_id", "loaded_at"], "left_anti").count() == 0
