@@ -239,14 +239,15 @@ def patient_segments(clean: DataFrame, k: int = 5, seed: int = 7) -> DataFrame:
     """
     from pyspark.ml import Pipeline
     from pyspark.ml.clustering import KMeans
-    from pyspark.ml.feature import StandardScaler, VectorAssembler
+    from pyspark.ml.feature import Imputer, StandardScaler, VectorAssembler
 
     feats = patient_features(clean)
-    mean_age = feats.agg(F.avg("mean_age")).first()[0] or 0.0
-    feats = feats.fillna({"mean_age": float(mean_age)})
     pipeline = Pipeline(
         stages=[
-            VectorAssembler(inputCols=list(SEGMENT_FEATURES), outputCol="_raw"),
+            Imputer(inputCols=["mean_age"], outputCols=["mean_age_filled"], strategy="mean"),
+            VectorAssembler(
+                inputCols=[c if c != "mean_age" else "mean_age_filled" for c in SEGMENT_FEATURES], outputCol="_raw"
+            ),
             StandardScaler(inputCol="_raw", outputCol="_features", withMean=True, withStd=True),
             KMeans(featuresCol="_features", predictionCol="segment", k=k, seed=seed, maxIter=40),
         ]
