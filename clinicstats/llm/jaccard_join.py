@@ -79,7 +79,9 @@ def _sets(docs: DataFrame, cell_bits: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()), pa.array(kept, lists), pa.array(rare, lists)], names=["id", "n", "key", "shingles", "rare"])
 
     kind = docs.schema["id"].dataType.simpleString()
-    return cut_lineage(docs.mapInArrow(run, f"id {kind}, n bigint, key binary, shingles array<bigint>, rare array<bigint>"), "shingle-sets")
+    sets = cut_lineage(docs.mapInArrow(run, f"id {kind}, n bigint, key binary, shingles array<bigint>, rare array<bigint>"), "shingle-sets")
+    shared.destroy()
+    return sets
 
 
 def _blocks(members: DataFrame) -> DataFrame:

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from clinicstats.llm.text_batches import text_slices, texts_of
 from clinicstats.llm.word_hashes import CELL_BITS, recurrence, recurrence_sketch, run_hashes, word_hashes
+from clinicstats.sources.tables import cut_lineage
 
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
 PASSAGE_WORDS = 50
@@ -82,6 +83,7 @@ def repeated_passages(docs: DataFrame, passage: int = PASSAGE_WORDS, cell_bits:
             return found.by_text(found.keys(length))
 
         sketches.append(recurrence_sketch(docs, hashes, segments, cell_bits))
+        known.destroy()
     known = docs.sparkSession.sparkContext.broadcast(sketches)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -130,7 +132,9 @@ def repeated_passages(docs: DataFrame, passage: int = PASSAGE_WORDS, cell_bits:
 
     dealt = docs.mapInArrow(deal, "segment bigint, slice bigint, places binary, owners binary, values binary")
     judged = dealt.groupBy("segment").applyInPandas(later, "slice bigint, places binary, values binary")
-    return judged.groupBy("slice").applyInPandas(ranges, "id bigint, digest bigint, froms array<bigint>, tos array<bigint>")
+    found = cut_lineage(judged.groupBy("slice").applyInPandas(ranges, "id bigint, digest bigint, froms array<bigint>, tos array<bigint>"), "passages")
+    known.destroy()
+    return found
 
 
 def remove_repeated(docs: DataFrame, passage: int = PASSAGE_WORDS, id_column: str = "doc_id", text_column: str = "text", cell_bits: int = CELL_BITS) -> DataFrame:

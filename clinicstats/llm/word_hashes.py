@@ -14,8 +14,10 @@ from clinicstats.llm.text_batches import mixed, text_slices
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 SPACES = np.zeros(256, bool)
 SPACES[[0x20, *range(0x09, 0x0E)]] = True
-# One byte for each cell of a sketch, at most 64 MB however large the corpus is.
-CELL_BITS = 26
+# One byte for each cell of a sketch: 16 MB however large the corpus is.  A sketch that is
+# too small for its corpus lets more through to the exact steps, but loses nothing; raise
+# this by one for each doubling of a corpus beyond a few gigabytes.
+CELL_BITS = 24
 
 
 def _byte_values(lower: bool) -> np.ndarray:
