@@ -161,5 +161,6 @@ def remove_repeated(docs: DataFrame, passage: int = PASSAGE_WORDS, id_column: st
                 kept.append(" ".join(words))
             yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(counts, pa.int64()), pa.array(gone, pa.int64()), pa.array(kept, pa.string())], names=["id", "n_words", "n_removed", "kept"])
 
-    joined = rows.join(removed, ["id", "digest"], "left").select("id", "text", "froms", "tos")
+    # The ranges grow with the corpus, so they are never broadcast.
+    joined = rows.join(removed.hint("merge"), ["id", "digest"], "left").select("id", "text", "froms", "tos")
     return joined.mapInArrow(run, "id bigint, n_words bigint, n_removed bigint, kept string").withColumnRenamed("id", id_column)
