@@ -30,7 +30,7 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir:
     stay = groups.where("doc_id = component_id").select("doc_id").distinct()
     # Of rows that share an id one stays; rows without an id can't be told apart and all stay.
     place = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.xxhash64("text")))
-    named = docs.join(stay, "doc_id", "left_semi").withColumn("_place", place).where("_place = 1")
+    named = docs.join(stay.hint("merge"), "doc_id", "left_semi").withColumn("_place", place).where("_place = 1")
     return named.select(*docs.columns).unionByName(docs.where("doc_id IS NULL"))
 
 
