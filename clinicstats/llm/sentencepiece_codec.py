@@ -24,7 +24,9 @@ from clinicstats.llm.text_batches import expand, spread, text_slices, words_of
 
 SPACE_MARK = "▁"
 # Distinct words a task remembers before it starts afresh.
-REMEMBERED_WORDS = 250_000
+REMEMBERED_WORDS = 150_000
+# New words encoded at a time.
+WORDS_AT_ONCE = 20_000
 # A word with more symbols is merged by a priority queue: its merges are too many for rounds over arrays.
 LONG_WORD = 512
 NEVER = np.iinfo(np.int64).max
@@ -219,7 +221,8 @@ class PieceCodec:
         codes, words, counts = words_of(column, _spaces_go_with_next, first_space=True)
         new = [w for w in dict.fromkeys(words) if w not in self._known]
         if new:
-            ids, sizes = self.encode_words(new)
+            parts = [self.encode_words(new[i : i + WORDS_AT_ONCE]) for i in range(0, len(new), WORDS_AT_ONCE)]
+            ids, sizes = (np.concatenate(part) for part in zip(*parts))
             self._known.update(zip(new, range(len(self._sizes), len(self._sizes) + len(new))))
             self._starts = np.concatenate([self._starts, len(self._ids) + np.cumsum(sizes) - sizes])
             self._sizes = np.concatenate([self._sizes, sizes])
