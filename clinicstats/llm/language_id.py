@@ -52,7 +52,7 @@ def codewords(n_languages: int) -> np.ndarray:
     """
     if n_languages <= 6:
         splits = [(1, *rest) for rest in product((1, -1), repeat=max(0, n_languages - 1)) if -1 in rest]
-        return np.array(splits, dtype=np.float32).reshape(-1, n_languages).T
+        return np.array(splits, dtype=np.float32).reshape(len(splits), n_languages).T
     draw = np.random.default_rng(0)
     return draw.choice(np.array([-1, 1], np.float32), (n_languages, 15 * int(np.ceil(np.log2(n_languages)))))
 
