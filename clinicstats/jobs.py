@@ -388,15 +388,13 @@ def load_registration_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def synthesize_registrations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A load-test table as large as the stored feed, saved as CSV and loaded back.
+    """A load-test table of the default size, saved as CSV and loaded back.
 
-    The rows are synthetic (catalog departments, roster doctors, fees in the
-    catalog ranges); only their number is taken from the stored feed, so the
-    load test grows with the data it stands in for.
+    The rows are synthetic: catalog departments, roster doctors, fees in the
+    catalog ranges.
     """
-    n = _registrations(spark, data_dir).count()
     rows = synth.synthesize_registrations(
-        spark, read_table(spark, data_dir, "departments"), read_table(spark, data_dir, "doctors"), n, 0
+        spark, read_table(spark, data_dir, "departments"), read_table(spark, data_dir, "doctors")
     )
     out = new_run_dir(spark, "synthesize_registrations")
     folder = csv_io.write_report(rows, out, "registrations", single_file=False, bom=False)

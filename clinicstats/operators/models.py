@@ -47,12 +47,22 @@ def daily_series(clean: DataFrame) -> DataFrame:
 
 
 def seasonal_trend_model(series: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Per department: weekday and month-of-year indices, and a trend fitted to the adjusted series."""
+    """Per department: a trend, and weekday and month-of-year indices of the series without it.
+
+    The trend is fitted first, so that growth over the year isn't taken for a
+    season; it is fitted again once both indices are divided out.
+    """
     s = series.withColumn("weekday", F.weekday("date") + 1).withColumn("moy", F.month("date"))
-    dept_mean = Window.partitionBy("department")
-    s = s.withColumn("_mean", F.avg("y").over(dept_mean))
-    wd = s.groupBy("department", "weekday").agg((F.avg("y") / F.first("_mean")).alias("wd_index"))
-    mo = s.groupBy("department", "moy").agg((F.avg("y") / F.first("_mean")).alias("moy_index"))
+    line = s.groupBy("department").agg(
+        F.coalesce(F.regr_slope("y", "x"), F.lit(0.0)).alias("_slope"),
+        F.coalesce(F.regr_intercept("y", "x"), F.avg("y")).alias("_start"),
+        F.avg("y").alias("_mean"),
+    )
+    s = join_null_safe(s, line, ["department"])
+    trend = F.greatest(F.col("_start") + F.col("_slope") * F.col("x"), 0.05 * F.col("_mean"))
+    s = s.withColumn("_share", F.when(trend > 0, F.col("y") / trend).otherwise(F.lit(1.0)))
+    wd = s.groupBy("department", "weekday").agg(F.avg("_share").alias("wd_index"))
+    mo = s.groupBy("department", "moy").agg(F.avg("_share").alias("moy_index"))
     adj = join_null_safe(join_null_safe(s, wd, ["department", "weekday"]), mo, ["department", "moy"])
     factor = F.col("wd_index") * F.col("moy_index")
     adj = adj.withColumn("z", F.when(factor > 0, F.col("y") / factor).otherwise(F.col("_mean")))
@@ -115,7 +125,7 @@ def forecast_hourly_load(clean: DataFrame, weeks: int = 8, horizon_days: int = 7
     bounded = per_slot.withColumn("hi", F.max("date").over(everything))
     recent = bounded.where(F.col("date") > F.date_sub("hi", weeks * 7))
     slot = recent.groupBy("department", (F.weekday("date") + 1).alias("weekday"), "hour").agg(
-        (F.sum("n") / F.lit(float(weeks))).alias("slot_mean"), F.first("hi").alias("hi")
+        (F.sum("n") / F.lit(float(weeks))).alias("slot_mean")
     )
     last4 = F.sum(F.when(F.col("date") > F.date_sub("hi", 28), F.col("n")).otherwise(0))
     before = F.sum(
@@ -123,17 +133,22 @@ def forecast_hourly_load(clean: DataFrame, weeks: int = 8, horizon_days: int = 7
         .otherwise(0)
     )
     trend = bounded.groupBy("department").agg(
-        F.when(before > 0, (last4 / 28.0) / (before / (weeks * 7.0))).otherwise(F.lit(1.0)).alias("trend")
+        F.when(before > 0, (last4 / 28.0) / (before / (weeks * 7.0))).otherwise(F.lit(1.0)).alias("trend"),
+        F.first("hi").alias("hi"),
+    )
+    # Every department has all 24 hours of every day; a slot without recent rows is forecast as 0.
+    ahead = F.sequence(F.date_add("hi", 1), F.date_add("hi", horizon_days))
+    slots = (
+        trend.select("department", "trend", F.explode(ahead).alias("date"))
+        .withColumn("weekday", F.weekday("date") + 1)
+        .withColumn("hour", F.explode(F.sequence(F.lit(0), F.lit(23))))
     )
-    days = join_null_safe(slot.select("department", "weekday", "hour", "slot_mean", "hi"), trend, ["department"])
-    future = days.select(
-        "*", F.explode(F.sequence(F.date_add("hi", 1), F.date_add("hi", horizon_days))).alias("date")
-    ).where((F.weekday("date") + 1) == F.col("weekday"))
+    future = join_null_safe(slots, slot, ["department", "weekday", "hour"], "left")
     return future.select(
         "department",
         "date",
         F.col("hour").cast("int").alias("hour"),
-        (F.col("slot_mean") * F.col("trend")).alias("forecast"),
+        (F.coalesce("slot_mean", F.lit(0.0)) * F.col("trend")).alias("forecast"),
     )
 
 

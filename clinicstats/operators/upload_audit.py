@@ -7,7 +7,7 @@ whose exports go wrong is seen before its rows are trusted.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clinicstats.functions import duckdb_sql as D
@@ -37,8 +37,9 @@ def upload_quality_report(uploads: DataFrame) -> DataFrame:
         F.col("line").endswith("\r").alias("_crlf"),
     )
     data = raw.where((F.col("line_no") != 1) & (F.col("_line") != ""))
-    first_seen = Window.partitionBy("_line").orderBy("received_at", "upload_id", "line_no")
-    data = data.withColumn("_again", F.row_number().over(first_seen) > 1).withColumn(
+    # The first file that brought each line; its own repeats don't count as uploaded again.
+    first_file = data.groupBy("_line").agg(F.min(F.struct("received_at", "upload_id"))["upload_id"].alias("_first"))
+    data = data.join(first_file, "_line").withColumn("_again", F.col("upload_id") != F.col("_first")).withColumn(
         "_fields", _field_count(F.col("_line"))
     )
     parsed = parse_upload_lines(uploads).select(
@@ -103,7 +104,7 @@ raw AS (SELECT upload_id, file_name, received_at, line_no, regexp_replace(line,
                ends_with(line, chr(13)) AS crlf FROM registration_uploads),
 data AS (SELECT upload_id, line_no, l, len(regexp_extract_all(l || ',', '("(?:[^"]|"")*"|[^,"]*),', 1)) AS nf,
                 regexp_extract_all(l || ',', '("(?:[^"]|"")*"|[^,"]*),', 1) AS fields,
-                row_number() OVER (PARTITION BY l ORDER BY received_at, upload_id, line_no) > 1 AS again
+                upload_id <> first_value(upload_id) OVER (PARTITION BY l ORDER BY received_at, upload_id) AS again
          FROM raw WHERE line_no <> 1 AND l <> ''),
 cells AS (SELECT d.*, p.record_id, p.age, p.registration_fee, {_ddb_field(1)} AS t_rid, {_ddb_field(5)} AS t_age,
                  {_ddb_field(8)} AS t_fee, {_ddb_field(10)} AS t_time
