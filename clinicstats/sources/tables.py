@@ -48,13 +48,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def shared_dir(spark: SparkSession) -> str:
     """Shared storage for tables a job writes and for lineage cuts.
 
-    This is the folder the cluster names in ``spark.checkpoint.dir``; the
-    session's warehouse folder stands in when no checkpoint folder is set.
+    This is the folder the cluster names in ``spark.checkpoint.dir``.  In local
+    mode the session's warehouse folder stands in when none is set; on a cluster
+    that folder may lie on one machine, so a missing setting is an error.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = spark.conf.get("spark.sql.warehouse.dir")
     return root.rstrip("/")
 
