@@ -23,10 +23,12 @@ from pyspark.sql import functions as F
 from clinicstats.llm.text_batches import expand, spread, text_slices, words_of
 
 SPACE_MARK = "▁"
+# Text encoded at a time, in bytes.
+SLICE_BYTES = 1 << 19
 # Distinct words a task remembers before it starts afresh.
-REMEMBERED_WORDS = 150_000
+REMEMBERED_WORDS = 100_000
 # New words encoded at a time.
-WORDS_AT_ONCE = 20_000
+WORDS_AT_ONCE = 10_000
 # A word with more symbols is merged by a priority queue: its merges are too many for rounds over arrays.
 LONG_WORD = 512
 NEVER = np.iinfo(np.int64).max
@@ -248,7 +250,7 @@ def _over(docs: DataFrame, model_file: str, work, schema: str, id_column: str, t
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = PieceCodec(tables.value)
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, most=SLICE_BYTES):
             yield pa.RecordBatch.from_arrays([batch.column("id"), *work(codec, batch.column("text"))], names=[f.split()[0] for f in schema.split(", ")])
 
     kind = docs.schema[id_column].dataType.simpleString()

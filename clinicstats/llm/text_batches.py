@@ -12,8 +12,8 @@ import pyarrow.compute as pc
 SLICE_BYTES = 2 << 20
 
 
-def text_slices(batches: Iterator[pa.RecordBatch], text_column: str = "text") -> Iterator[pa.RecordBatch]:
-    """Cut Arrow batches into slices of at most SLICE_BYTES of text, so memory stays bounded."""
+def text_slices(batches: Iterator[pa.RecordBatch], text_column: str = "text", most: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut Arrow batches into slices of at most ``most`` bytes of text, so memory stays bounded."""
     for batch in batches:
         column = batch.column(text_column)
         if not batch.num_rows:
@@ -23,7 +23,7 @@ def text_slices(batches: Iterator[pa.RecordBatch], text_column: str = "text") ->
         start = 0
         while start < batch.num_rows:
             done = ends[start - 1] if start else 0
-            stop = max(start + 1, int(np.searchsorted(ends, done + SLICE_BYTES, side="right")))
+            stop = max(start + 1, int(np.searchsorted(ends, done + most, side="right")))
             yield batch.slice(start, stop - start)
             start = stop
 
