@@ -2,10 +2,11 @@
 
 A source's documents fall into permuted blocks by a hash.  Its target says how many times
 all blocks are drawn and how far one more draw goes; the last block is cut between two
-documents, and one more document fills the gap that the cut leaves.  The sources' block quotas are then split over the output shards by a tree:
-each node hands half of its blocks, drawn without replacement, to its left half.  A
-source's share of every node is therefore multivariate-hypergeometric, the quotas stay
-exact, and each shard takes the next blocks of each source's sequence.
+documents, and one more document fills the gap that the cut leaves.  The sources' block
+quotas are then split over the output shards by a tree: each node hands half of its blocks,
+drawn without replacement, to its left half.  A source's share of every node is therefore
+multivariate-hypergeometric, the quotas stay exact, and each shard takes the next blocks of
+each source's sequence.
 
 Everything is DataFrame and SQL functions.
 """
@@ -182,4 +183,8 @@ def mixed_documents(docs: DataFrame, levels: int = TREE_LEVELS, seed: int = 0) -
     _, plan = plan_mix(docs, levels, seed)
     own = [F.col(f"`{c}`") for c in docs.columns]
     copies = _with_shards(_placed(docs, "doc_id", "text", seed), plan).select(*own, "_place", F.posexplode("_shards").alias("_copy", "_shard"))
-    return copies.repartition(2**levels, "_shard").sortWithinPartitions("_shard", F.xxhash64("_place", "_copy")).select(*own)
+    # Each shard is written in as many files as the session's number of partitions allows.
+    files = -(-int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")) // 2**levels)
+    turn = F.xxhash64("_place", "_copy")
+    dealt = copies.repartitionById(2**levels * files, (F.col("_shard") * files + F.pmod(turn, F.lit(files))).cast("int"))
+    return dealt.sortWithinPartitions(turn).select(*own)
