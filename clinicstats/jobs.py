@@ -497,7 +497,7 @@ def stream_first_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
         work,
         lambda landing: run_available(streams.start_first_arrivals(spark, landing, f"{work}/checkpoint", out)),
     )
-    return spark.read.parquet(out)
+    return spark.read.parquet(out).drop("batch_id")
 
 
 def stream_daily_department_counts(spark: SparkSession, data_dir: str) -> DataFrame:

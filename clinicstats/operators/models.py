@@ -9,12 +9,15 @@ k-means.
 
 from __future__ import annotations
 
+import warnings
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clinicstats.functions import age_group
 from clinicstats.operators.departments import identified
 from clinicstats.operators.joins import join_null_safe
+from clinicstats.sources.tables import cut_lineage
 
 _Z95 = 1.959964
 
@@ -164,25 +167,27 @@ def _robust_stats(rows: DataFrame, keys: list[str], prefix: str) -> DataFrame:
     return join_null_safe(med, mad, keys)
 
 
-# Groups a fee is compared with, and the fewest fees a group needs to count.
+# Groups a fee is compared with; the department comes first, as the others lean on it.
 ANOMALY_GROUPS = {
+    "department": ["department"],
     "doctor": ["department", "doctor"],
     "age": ["department", "age_band"],
     "hour": ["department", "hour"],
-    "department": ["department"],
 }
-MIN_GROUP_FEES = 20
+# The department's figures count as this many fees of each smaller group.
+DEPARTMENT_WEIGHT = 20
 ANOMALY_THRESHOLD = 3.5
 
 
 def fee_anomaly_scores(clean: DataFrame, departments: DataFrame) -> DataFrame:
     """Robust z-score of each fee against its department, doctor, age band and hour peers.
 
-    For each peer group with enough fees, z = |fee - median| / (1.4826 * MAD);
-    the score is the largest such z.  A fee outside the department's catalog
+    For each peer group, z = |fee - median| / (1.4826 * MAD); the score is the
+    largest such z.  Median and MAD are blended with the department's, the more
+    so the fewer fees the group has.  A fee outside the department's catalog
     range is flagged too.  Every registration with a fee gets a row.
     """
-    rows = clean.where(F.col("registration_fee").isNotNull()).select(
+    narrow = clean.where(F.col("registration_fee").isNotNull()).select(
         "record_id",
         "department",
         "doctor",
@@ -191,17 +196,15 @@ def fee_anomaly_scores(clean: DataFrame, departments: DataFrame) -> DataFrame:
         F.hour("registration_time").alias("hour"),
         "registration_fee",
     )
+    rows = cut_lineage(narrow, "fees")
     scored = rows
     zs = []
     for name, keys in ANOMALY_GROUPS.items():
         stats = _robust_stats(rows, keys, name)
         scored = join_null_safe(scored, stats, keys, "left")
-        scale = F.col(f"{name}_mad") * 1.4826
-        z = F.when(
-            (F.col(f"{name}_n") >= MIN_GROUP_FEES) & (scale > 0),
-            F.abs(F.col("registration_fee") - F.col(f"{name}_median")) / scale,
-        )
-        zs.append(z.cast("double"))
+        own = F.col(f"{name}_n") / (F.col(f"{name}_n") + DEPARTMENT_WEIGHT)
+        median, mad = (own * F.col(f"{name}_{of}") + (1 - own) * F.col(f"department_{of}") for of in ("median", "mad"))
+        zs.append(F.when(mad > 0, F.abs(F.col("registration_fee").cast("double") - median) / (1.4826 * mad)))
     cat = departments.select(F.col("department"), F.col("fee_min"), F.col("fee_max"))
     scored = scored.join(cat, "department", "left")
     score = F.greatest(*[F.coalesce(z, F.lit(0.0)) for z in zs])
@@ -220,6 +223,8 @@ def fee_anomaly_scores(clean: DataFrame, departments: DataFrame) -> DataFrame:
     )
 
 
+# K-means stops once no centre moves; this only ends a fit that never settles.
+MOST_ITERATIONS = 500
 SEGMENT_FEATURES = ("log_visits", "departments", "mean_fee", "mean_age", "log_total_fee", "span_days")
 
 
@@ -256,7 +261,7 @@ def patient_segments(clean: DataFrame, k: int = 5, seed: int = 7) -> DataFrame:
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import Imputer, StandardScaler, VectorAssembler
 
-    feats = patient_features(clean)
+    feats = cut_lineage(patient_features(clean), "patient-features")
     pipeline = Pipeline(
         stages=[
             Imputer(inputCols=["mean_age"], outputCols=["mean_age_filled"], strategy="mean"),
@@ -264,10 +269,12 @@ def patient_segments(clean: DataFrame, k: int = 5, seed: int = 7) -> DataFrame:
                 inputCols=[c if c != "mean_age" else "mean_age_filled" for c in SEGMENT_FEATURES], outputCol="_raw"
             ),
             StandardScaler(inputCol="_raw", outputCol="_features", withMean=True, withStd=True),
-            KMeans(featuresCol="_features", predictionCol="segment", k=k, seed=seed, maxIter=40),
+            KMeans(featuresCol="_features", predictionCol="segment", k=k, seed=seed, maxIter=MOST_ITERATIONS),
         ]
     )
     model = pipeline.fit(feats)
+    if model.stages[-1].summary.numIter >= MOST_ITERATIONS:
+        warnings.warn(f"patient segments still moved after {MOST_ITERATIONS} iterations", stacklevel=2)
     return model.transform(feats).select(
         "patient_id", F.col("segment").cast("int").alias("segment"), "visits", *SEGMENT_FEATURES[1:]
     )

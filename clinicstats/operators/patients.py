@@ -127,7 +127,7 @@ def revisit_within_30_days(clean: DataFrame, hours: int = REVISIT_HOURS) -> Data
     same bucket qualifies; the bucket's last time looks at the first visit of
     the patient's next bucket.
     """
-    rows = _bucketed(clean)
+    rows = cut_lineage(_bucketed(clean).select("patient_id", "_bucket", "registration_time", "department"), "visits")
     times = rows.groupBy("patient_id", "_bucket").agg(
         F.min("registration_time").alias("_bucket_first"), F.max("registration_time").alias("_bucket_last")
     )
@@ -153,7 +153,7 @@ def department_transitions(clean: DataFrame) -> DataFrame:
     that crosses from one bucket to the next joins the previous bucket's
     last visit with this bucket's first.
     """
-    rows = _bucketed(clean)
+    rows = cut_lineage(_bucketed(clean).select("patient_id", "_bucket", "registration_time", "record_id", "department"), "visits")
     inside = Window.partitionBy("patient_id", "_bucket").orderBy("registration_time", "record_id")
     prev = F.lag(F.struct(F.col("department").alias("d"))).over(inside)
     within = (
@@ -180,7 +180,7 @@ def care_episodes(clean: DataFrame, gap_hours: int = EPISODE_GAP_HOURS) -> DataF
     first or starts more than ``gap_hours`` after the previous bucket's last
     visit.  Episodes are numbered by a running sum over the bucket summaries.
     """
-    rows = _bucketed(clean)
+    rows = cut_lineage(_bucketed(clean).select("patient_id", "_bucket", "registration_time", "record_id", "department"), "visits")
     summary = _bucket_summaries(rows)
     gap = wall_micros(F.col("_first.registration_time")) - wall_micros(F.col("_prev_last.registration_time"))
     starts = summary.withColumn(

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from clinicstats.operators import models
 from clinicstats.operators.upload_audit import upload_quality_report
-from clinicstats.plans.current_tables import merge_batch, read_current_target
+from clinicstats.plans.current_tables import deidentify, merge_batch, read_current_target, session_pseudonym_key
 from clinicstats.sources.tables import REGISTRATION_SCHEMA
 from clinicstats.streaming import jobs as streams
 from clinicstats.streaming.landing import run_available
@@ -70,3 +70,26 @@ def test_a_line_repeated_in_its_own_file_is_not_uploaded_again(spark):
     rows = [(1, "a.csv", 1, header, first), (1, "a.csv", 2, line, first), (1, "a.csv", 3, line, first), (2, "b.csv", 1, header, second), (2, "b.csv", 2, line, second)]
     uploads = spark.createDataFrame(rows, "upload_id long, file_name string, line_no int, line string, received_at timestamp_ntz")
     assert {r.upload_id: r.reuploaded_lines for r in upload_quality_report(uploads).collect()} == {1: 0, 2: 1}
+
+
+def test_exports_share_pseudonyms_and_show_neither_key_nor_names(spark, scratch, capsys):
+    # A made-up key, only for this test.
+    key_file = os.path.join(scratch, "key")
+    with open(key_file, "w") as out:
+        out.write("made-up-key\n")
+    current = spark.createDataFrame([_row(1, dt.datetime(2025, 3, 1, 12, 0))], REGISTRATION_SCHEMA)
+    spark.conf.set("spark.clinicstats.pseudonymKeyFile", key_file)
+    try:
+        exports = [deidentify(current, session_pseudonym_key(spark)) for _ in range(2)]
+    finally:
+        spark.conf.unset("spark.clinicstats.pseudonymKeyFile")
+    for number, export in enumerate(exports):
+        export.write.parquet(os.path.join(scratch, f"export-{number}"))
+    first, second = (spark.read.parquet(os.path.join(scratch, f"export-{n}")).collect() for n in range(2))
+    assert first == second
+    assert "王芳" not in str(first) and "P0000000001" not in str(first)
+    exports[0].explain("extended")
+    plan = capsys.readouterr().out.lower()
+    assert "sha2" in plan
+    for pad in (0x36, 0x5C):
+        assert bytes(b ^ pad for b in b"made-up-key").hex() not in plan
