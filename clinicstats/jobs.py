@@ -397,7 +397,7 @@ def synthesize_registrations(spark: SparkSession, data_dir: str) -> DataFrame:
         spark, read_table(spark, data_dir, "departments"), read_table(spark, data_dir, "doctors")
     )
     out = new_run_dir(spark, "synthesize_registrations")
-    folder = csv_io.write_report(rows, out, "registrations", single_file=False, bom=False)
+    folder = csv_io.write_table(rows, out, "registrations")
     return csv_io.read_registrations(spark, folder)
 
 
@@ -426,9 +426,12 @@ def deidentified_registrations_export(spark: SparkSession, data_dir: str) -> Dat
     return write_parquet(current_tables.deidentify(current, key), out)
 
 
-def incremental_current_registrations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current table built by merging the feed one load day at a time."""
-    out = new_run_dir(spark, "incremental_current_registrations")
+def incremental_current_registrations(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The current table built by merging the feed one load day at a time.
+
+    With the ``output_dir`` of an earlier run, only days that it has not merged are merged.
+    """
+    out = output_dir or new_run_dir(spark, "incremental_current_registrations")
     return current_tables.incremental_current(
         spark, _registrations(spark, data_dir), f"{out}/table", f"{out}/log", f"{out}/staging"
     )

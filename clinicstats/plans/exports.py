@@ -14,7 +14,7 @@ def export_report_csv(report: DataFrame, root: str, name: str) -> DataFrame:
     Returns (line_no, line) read back from the written file, line 1 being the
     BOM and the header; line ends (CR LF) are not part of the lines.
     """
-    folder = write_report(report, root, name, single_file=True, bom=True)
+    folder = write_report(report, root, name)
     return read_lines(report.sparkSession, folder)
 
 

@@ -10,7 +10,7 @@ driver.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clinicstats.sources.tables import RECORD_SCHEMA
@@ -44,32 +44,49 @@ def read_registrations(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def write_report(df: DataFrame, root: str, name: str, single_file: bool = True, bom: bool = True) -> str:
-    """Save ``df`` under ``<root>/<name>``, replacing that folder only; returns the folder.
+def write_table(df: DataFrame, root: str, name: str) -> str:
+    """Save a table of any size as CSV files under ``<root>/<name>``, replacing that folder; returns the folder."""
+    path = f"{root.rstrip('/')}/{name}"
+    df.write.mode("overwrite").options(**_WRITE_OPTIONS).csv(path)
+    return path
+
+
+def _csv_field(text: Column) -> Column:
+    """``text`` as a CSV field: NULL is empty, quotes only where a comma, quote or line break needs them."""
+    quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+    return F.when(text.rlike('[,"\r\n]'), quoted).otherwise(F.coalesce(text, F.lit("")))
+
+
+def write_report(df: DataFrame, root: str, name: str) -> str:
+    """Save a small, ordered report under ``<root>/<name>``, replacing that folder only; returns the folder.
 
-    ``single_file`` folds the (small, already ordered) report into one task
-    without a shuffle, which keeps the order.  Large tables should pass
-    ``single_file=False`` and ``bom=False``.
+    The folder gets one CSV file.  Its lines are written as text, since Spark's
+    CSV writer changes line breaks inside fields.  One task folds the report's
+    partitions, the header first and the rows in their order.
     """
-    out = df
-    if bom and df.columns:
-        first = df.columns[0]
-        out = out.withColumnRenamed(first, BOM + first)
-    if single_file:
-        out = out.coalesce(1)
+    spark = df.sparkSession
     path = f"{root.rstrip('/')}/{name}"
-    out.write.mode("overwrite").options(**_WRITE_OPTIONS).csv(path)
+    header = spark.range(1).select(F.concat(F.lit(BOM), F.concat_ws(",", *[_csv_field(F.lit(c)) for c in df.columns])).alias("line"), F.lit(-1).cast("bigint").alias("place"))
+    lines = df.select(F.concat_ws(",", *[_csv_field(F.col(f"`{c}`").cast("string")) for c in df.columns]).alias("line"), F.monotonically_increasing_id().alias("place"))
+    header.union(lines).coalesce(1).sortWithinPartitions("place").select("line").write.mode("overwrite").option("lineSep", "\r\n").text(path)
+    # Spreadsheet programs go by the extension, which Spark's text writer can't choose.
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    files = hadoop.Path(path).getFileSystem(spark._jsc.hadoopConfiguration())
+    for part in files.globStatus(hadoop.Path(path, "part-*.txt")):
+        written = part.getPath()
+        files.rename(written, hadoop.Path(path, written.getName().removesuffix(".txt") + ".csv"))
     return path
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The CSV file(s) of a report folder as (line_no, line), split on CR LF.
+    """The CSV file(s) of a report folder as (line_no, line), split on CR LF outside quotes.
 
     Each file is read whole (reports are small single files) so the line
     numbers follow the file.
     """
     files = spark.read.option("pathGlobFilter", "*.csv").text(folder, wholetext=True)
-    lines = files.select(F.posexplode(F.split(F.regexp_replace("value", "\r\n$", ""), "\r\n")).alias("pos", "line"))
+    line = r'((?:[^"\r]++|"[^"]*+"|\r(?!\n))*+)\r\n'
+    lines = files.select(F.posexplode(F.regexp_extract_all("value", F.lit(line), F.lit(1))).alias("pos", "line"))
     return lines.select((F.col("pos") + 1).cast("int").alias("line_no"), "line")
 
 

@@ -9,14 +9,18 @@ by hand.  Each case runs with ANSI mode on and off and in a non-UTC session.
 
 from __future__ import annotations
 
+import csv
 import datetime as dt
+import io
 import os
 from decimal import Decimal
 
 import pytest
 
 from clinicstats.operators import profile, reports
-from clinicstats.sources.csv_io import read_registrations
+from clinicstats.plans.exports import export_report_csv
+from clinicstats.plans.report_suite import run_reports
+from clinicstats.sources.csv_io import read_lines, read_registrations
 from clinicstats.sources.tables import RECORD_SCHEMA
 
 CLEAN_CSV = """record_id,patient_id,patient_name,gender,age,department,doctor,registration_fee,is_first_visit,registration_time
@@ -139,6 +143,37 @@ def test_empty_input(session, scratch):
         assert report(df).count() == 0
 
 
+def test_from_a_file_to_saved_reports(spark, scratch):
+    root = os.path.join(scratch, "reports")
+    reports_made = run_reports(_load(spark, scratch, CLEAN_CSV), root)
+    assert dict(_rows(reports_made["saved"])) == {
+        "by_department": 4,
+        "by_hour": 6,
+        "by_month": 5,
+        "top_doctors": 7,
+        "by_age_group": 5,
+        "first_visit_ratio": 2,
+        "revenue_summary": 1,
+    }
+    assert [r.line for r in read_lines(spark, f"{root}/by_department").orderBy("line_no").collect()] == [
+        "\ufeffdepartment,registration_count,avg_fee,total_revenue",
+        "内科,4,15.01,60.02",
+        "外科,3,45.92,137.75",
+        "心血管科,3,85.25,255.74",
+        "眼科,1,25.00,25.00",
+    ]
+
+
+def test_names_come_back_unchanged_from_an_exported_file(spark, scratch):
+    names = ["a\nb", "c\r\nd", "e\rf", 'g,"h"', " i ", '"', "\r\n", "内科", None]
+    report = spark.createDataFrame([(n, i) for i, n in enumerate(names)], "name string, n int").orderBy("n")
+    lines = [r.line for r in export_report_csv(report, scratch, "names").orderBy("line_no").collect()]
+    assert len(lines) == 1 + len(names)
+    parsed = list(csv.reader(io.StringIO("\r\n".join(lines), newline="")))
+    assert parsed == [["\ufeffname", "n"], *[[n or "", str(i)] for i, n in enumerate(names)]]
+    assert [f.endswith(".csv") for f in os.listdir(f"{scratch}/names") if f.startswith("part-")] == [True]
+
+
 def test_time_text_edge_cases(session):
     from clinicstats.functions import registration_hour, registration_month, registration_timestamp
 

@@ -113,7 +113,7 @@ def test_synthesized_csv_round_trip(spark, data_root, scratch):
     rows = synth.synthesize_registrations(
         spark, read_table(spark, table_dir, "departments"), read_table(spark, table_dir, "doctors"), 2_000, 1
     )
-    folder = csv_io.write_report(rows, scratch, "input", single_file=False, bom=False)
+    folder = csv_io.write_table(rows, scratch, "input")
     back = csv_io.read_registrations(spark, folder)
     assert [(f.name, f.dataType) for f in back.schema] == [(f.name, f.dataType) for f in rows.schema]
     assert back.exceptAll(rows).count() == 0 and rows.exceptAll(back).count() == 0

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from clinicstats.operators import models
 from clinicstats.operators.upload_audit import upload_quality_report
-from clinicstats.plans.current_tables import deidentify, merge_batch, read_current_target, session_pseudonym_key
+from clinicstats.plans.current_tables import deidentify, incremental_current, merge_batch, read_current_target, session_pseudonym_key
 from clinicstats.sources.tables import REGISTRATION_SCHEMA
 from clinicstats.streaming import jobs as streams
 from clinicstats.streaming.landing import run_available
@@ -51,6 +51,19 @@ def test_merge_into_an_unreadable_table_fails_and_keeps_it(spark, scratch):
     assert sorted(os.listdir(block)) == before
 
 
+def test_a_block_lost_when_a_merge_stopped_is_built_again(spark, scratch):
+    target, log, staging = (os.path.join(scratch, d) for d in ("current", "log", "staging"))
+    first = dt.datetime(2025, 3, 1, 12, 0)
+    second = first + dt.timedelta(days=1)
+    feed = spark.createDataFrame([_row(1, first), _row(2, first), _row(12, first), _row(2, second, "12.00")], REGISTRATION_SCHEMA)
+    # As a stop during the second day's merge leaves it: only the first day is recorded and ids below 10 are gone.
+    merge_batch(spark, target, feed.where("record_id = 12"), 10)
+    spark.createDataFrame([("2025-03-01",)], "batch string").write.parquet(log)
+    for _ in range(2):
+        current = incremental_current(spark, feed, target, log, staging, 10)
+        assert sorted((r.record_id, str(r.registration_fee)) for r in current.collect()) == [(1, "10.00"), (2, "12.00"), (12, "10.00")]
+
+
 def test_growth_over_the_year_continues_in_the_forecast(spark):
     days = spark.range(365).select((10 + F.col("id") * 110 / 364).cast("int").alias("n"), F.date_add(F.lit(dt.date(2025, 1, 1)), F.col("id").cast("int")).alias("day"))
     clean = days.select(F.lit("内科").alias("department"), F.explode(F.sequence(F.lit(1), "n")).alias("i"), "day").select(
