@@ -8,6 +8,8 @@ with a beam and the shards' best candidates are ranked together.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -153,12 +155,15 @@ def build_index(vectors: DataFrame, k: int, id_column: str = "vec_id", vector_co
     shards = -(-distinct.count() // SHARD_VECTORS) or 1
     placed = distinct.withColumn("shard", F.pmod(F.xxhash64("vector"), F.lit(shards)).cast("int")).withColumn("width", F.size("vector"))
 
-    def graph(shard: pd.DataFrame) -> pd.DataFrame:
-        shard = shard.assign(node=range(len(shard)))
-        return shard.assign(neighbours=list(build_graph(_level(np.stack(shard["vector"])))))
+    def graphs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rows = list(batches)
+        for _, shard in pd.concat(rows).groupby("width") if rows else ():
+            shard = shard.assign(node=range(len(shard)))
+            yield shard.assign(neighbours=list(build_graph(_level(np.stack(shard["vector"])))))
 
     schema = "vector array<double>, ids array<bigint>, shard int, width int, node int, neighbours array<bigint>"
-    return cut_lineage(placed.groupBy("width", "shard").applyInPandas(graph, schema), "graph")
+    # One task for each shard: grouping by key would deal several shards to some tasks and none to others.
+    return cut_lineage(placed.repartitionById(shards, "shard").mapInPandas(graphs, schema), "graph")
 
 
 def search(index: DataFrame, queries: DataFrame, k: int, id_column: str = "vec_id", vector_column: str = "embedding") -> DataFrame:
