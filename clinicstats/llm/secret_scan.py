@@ -1,9 +1,9 @@
 """Secrets in texts, with how widely each one is copied.
 
-Patterns find candidates in every text.  The hashes of all candidate values are counted by
-distinct repositories and owners over the whole corpus: a value that many owners carry is
-a copied example, one that few do looks like a live credential.  Long opaque strings,
-which no pattern names, count as secrets only if they look live.
+Patterns find candidates in every text.  The distinct owners of each candidate value are
+counted over the whole corpus, by its hash: a value that many owners carry is a copied
+example, one that few do looks like a live credential, in however many of their texts it
+stands.  Long opaque strings, which no pattern names, count as secrets only if they look live.
 
 Everything is DataFrame and SQL functions.
 """
@@ -29,9 +29,8 @@ HINTS = {
     "hex": r"[0-9a-f]{24}",
     "opaque": r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{24}",
 }
-# A value of more owners or repositories than these is a copied example.
+# A value of more owners than these is a copied example.
 LIVE_OWNERS = 3
-LIVE_REPOSITORIES = 10
 PLACEHOLDER = "[secret]"
 
 
@@ -67,7 +66,7 @@ def _candidates(rows: DataFrame) -> DataFrame:
     return rows.withColumn("found", F.concat("named", F.expr(apart))).drop("named", "opaque")
 
 
-def find_secrets(docs: DataFrame, text_column: str = "text", repository_column: str = "doc_id", owner_column: str = "source") -> DataFrame:
+def find_secrets(docs: DataFrame, text_column: str = "text", owner_column: str = "source") -> DataFrame:
     """``docs`` with ``secrets``: array of (start, kind, end, copied), by start, then kind.
 
     Places are characters from 0, the end exclusive; ``kind`` is a place in KINDS.  Copied
@@ -77,10 +76,10 @@ def find_secrets(docs: DataFrame, text_column: str = "text", repository_column:
     kept = [F.col(f"`{c}`") for c in docs.columns if c != "secrets"]
     rows = _candidates(docs.select(F.struct(*kept).alias("doc"), F.col(text_column).alias("text")))
     hits = cut_lineage(rows.where(F.size("found") > 0).select("doc", "found", F.monotonically_increasing_id().alias("row")), "secrets")
-    owner, repository = (F.coalesce(F.col(f"doc.`{c}`").cast("string"), F.lit("")) for c in (owner_column, repository_column))
-    single = hits.select("row", owner.alias("owner"), repository.alias("repository"), F.explode("found").alias("span")).withColumn("hash", F.xxhash64("span.value"))
-    spread = single.groupBy("hash").agg(F.count_distinct("owner").alias("owners"), F.count_distinct("repository").alias("repositories"))
-    copied = (F.col("owners") > LIVE_OWNERS) | (F.col("repositories") > LIVE_REPOSITORIES)
+    owner = F.coalesce(F.col(f"doc.`{owner_column}`").cast("string"), F.lit(""))
+    single = hits.select("row", owner.alias("owner"), F.explode("found").alias("span")).withColumn("hash", F.xxhash64("span.value"))
+    spread = single.groupBy("hash").agg(F.count_distinct("owner").alias("owners"))
+    copied = F.col("owners") > LIVE_OWNERS
     judged = (
         single.select("row", "span", "hash").join(spread, "hash").withColumn("copied", copied)
         .where(~F.col("copied") | (F.col("span.kind") < 3))

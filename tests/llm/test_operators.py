@@ -114,6 +114,14 @@ def test_secrets_are_found_judged_and_blotted_out(spark):
     assert got[2] == ("", f"key {example} here") and got[9][0] == "access:0:20" and got[10] == ("", None) and got[11] == ("", "")
 
 
+def test_a_secret_in_many_texts_of_one_owner_is_live(spark):
+    # Made-up credentials.
+    opaque, named = "Zx9" + "q7Lm2Kp0Rt5Vw8Yb3Nc6Hd1", "AKIA" + "B" * 16
+    texts = spark.createDataFrame([(i, f"key {opaque} or {named}", "a") for i in range(25)], "doc_id long, text string, source string")
+    found = secret_scan.find_secrets(texts).select(F.transform("secrets", lambda s: s["copied"]).alias("copied"), secret_scan.redact(F.col("text"), F.col("secrets")).alias("text"))
+    assert [tuple(r) for r in found.collect()] == [([False, False], "key [secret] or [secret]")] * 25
+
+
 def test_urls(spark):
     urls = ["http://a.org/x", "https://Sub.Example.org/es/1?x", "http://example.org/en/12", "http://com/de/", "x.com/fr/", None, "a://b://c/d", "http://notorg/", "http://org"]
     train = spark.createDataFrame([(f"http://s{i}.{t}/{'9' * 12 if t == 'bad' else 'page'}", t == "bad") for i in range(60) for t in ("bad", "good")], "url string, blocked boolean")
