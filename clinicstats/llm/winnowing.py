@@ -3,6 +3,10 @@
 Every run of ``K`` characters is hashed; of each ``WINDOW`` such hashes in a row the
 smallest is kept, the rightmost of equal ones, with its position.  Two texts that share
 ``K + WINDOW - 1`` characters in a row therefore share a kept hash.
+
+Texts of which half is shorter than that have a smaller window, so that half of such a text
+is enough, if it has ``K`` characters.  What a window keeps, every smaller one keeps too:
+texts with different windows share a hash wherever the larger window promises one.
 """
 
 from __future__ import annotations
@@ -18,14 +22,18 @@ from pyspark.sql import functions as F
 from clinicstats.llm.text_batches import mixed, text_slices, texts_of
 
 K = 16  # a power of two
-WINDOW = 64  # a power of two
+WINDOW = 64
+
+
+def window_of(n_chars: int) -> int:
+    """Hashes in a window of a text of ``n_chars``: at most WINDOW, and no more than its longer half has."""
+    return max(1, min(WINDOW, (n_chars + 1) // 2 - K + 1))
 
 
 def winnow(text: str) -> tuple[np.ndarray, np.ndarray]:
     """Kept hashes (32 bits) and their positions.
 
-    A text shorter than K is one run; one with fewer than WINDOW runs is one window; the
-    empty text has none.
+    A text shorter than K is one run; the empty text has none.
     """
     codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4").astype(np.uint64)
     if not len(codes):
@@ -39,7 +47,7 @@ def winnow(text: str) -> tuple[np.ndarray, np.ndarray]:
     places = np.arange(len(runs), dtype=np.uint64)
     # Smaller is a smaller hash, then a place further right.
     least = (mixed(runs) >> np.uint64(32) << np.uint64(32)) | (np.uint64(0xFFFFFFFF) - places)
-    span = min(WINDOW, len(least))
+    span = window_of(len(codes))
     step = 1
     while 2 * step <= span:
         least = np.minimum(least[:-step], least[step:])

@@ -147,6 +147,16 @@ def test_fingerprints_keep_their_guarantee():
     assert winnowing.likeness(*[winnowing.winnow("")[0]] * 2) == 1 and len(winnowing.winnow("x")[0]) == 1
 
 
+def test_short_texts_share_a_hash_with_their_half():
+    draw = random.Random(4)
+    text = lambda n: "".join(draw.choices("abcdefghijklmnopqrstuvwxyz ", k=n))
+    for n in range(2 * winnowing.K - 1, 200):
+        for _ in range(5):
+            own = text(n)
+            edited = winnowing.edited_text(own, text(draw.randint(0, 300)))
+            assert winnowing.likeness(winnowing.winnow(own)[0], winnowing.winnow(edited)[0]) > 0
+
+
 def test_edited_texts_follow_descending_ids(docs, rows):
     import hashlib
 
