@@ -10,6 +10,8 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clinicstats.sources.tables import cut_lineage
+
 # Verdict, host and path of each rule; a rule holds for its host and all subdomains.
 RULES = (
     ("allow", "org", "/"),
@@ -18,7 +20,7 @@ RULES = (
     ("allow", "com", "/fr/"),
     ("block", "com", "/de/"),
 )
-# Labelled URLs that the trees are trained on, at most about.
+# Labelled rows that the trees are trained on, at most about.
 TRAINING_URLS = 20_000
 FEATURES = ("length", "depth", "digits", "entropy", "parameters", "host_parts", "hyphens", "suffix_urls", "suffix_blocked")
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -43,6 +45,22 @@ def fitting_rule(host: Column, path: Column, rules: tuple = RULES) -> Column:
     return fits
 
 
+def suffix_of(host: Column) -> Column:
+    """The host's last label."""
+    return F.substring_index(host, ".", -1)
+
+
+def draw_rows(rows: DataFrame, share: float) -> DataFrame:
+    """About ``share`` of the rows (url, label): distinct ones, with how many ``copies`` are drawn.
+
+    However often a URL is repeated, it is drawn in proportion.  The draw depends on the
+    rows alone, not on their order or partitions.
+    """
+    place = F.shiftrightunsigned(F.xxhash64("url"), 24) / F.lit(2.0**40)
+    drawn = rows.groupBy("url", "label").agg(F.floor(F.count("label") * share + F.first(place)).alias("copies"))
+    return drawn.where("copies > 0")
+
+
 def _lexical(rows: DataFrame) -> DataFrame:
     """Rows with ``url``, ``host`` and ``path`` and the features that need no training."""
     url = F.coalesce("url", F.lit(""))
@@ -59,34 +77,36 @@ def _lexical(rows: DataFrame) -> DataFrame:
         "parameters": F.regexp_count(F.regexp_extract(url, r"\?([^#]*)", 1), F.lit("[^&]+")).cast("double"),
         "host_parts": F.regexp_count("host", F.lit("[^.]+")).cast("double"),
         "hyphens": F.regexp_count(url, F.lit("[-_]")).cast("double"),
-        "suffix": F.substring_index("host", ".", -1),
+        "suffix": suffix_of(F.col("host")),
     })
 
 
 class UrlModel:
-    """Boosted trees with the suffix statistics of their training URLs."""
+    """Boosted trees with the suffix statistics of all labelled URLs."""
 
     def __init__(self, labelled: DataFrame, max_urls: int = TRAINING_URLS, url_column: str = "url", blocked_column: str = "blocked"):
-        """Train on rows with a URL and a boolean label; about ``max_urls`` of them, drawn by hash.
+        """Learn from rows with a URL and a boolean label.
 
+        All of them count for the suffix statistics; the trees are trained on about ``max_urls``.
         Without URLs of both labels every page gets the label there is, or is allowed.
         """
         rows = labelled.select(F.col(url_column).alias("url"), F.col(blocked_column).cast("double").alias("label")).where("url IS NOT NULL AND label IS NOT NULL")
-        total, blocked = rows.agg(F.count("label"), F.coalesce(F.sum("label"), F.lit(0.0))).first()
+        counts = rows.groupBy(suffix_of(host_of(F.col("url"))).alias("suffix")).agg(F.count("label").alias("urls"), F.sum("label").alias("blocked"))
+        counts = cut_lineage(counts, "url-suffixes")
+        total, blocked = counts.agg(F.coalesce(F.sum("urls"), F.lit(0)), F.coalesce(F.sum("blocked"), F.lit(0.0))).first()
         self.constant = None if 0 < blocked < total else float(blocked > 0)
         if self.constant is not None:
             return
-        share = min(1.0, max_urls / total)
-        drawn = rows.where(F.pmod(F.xxhash64("url"), F.lit(1_000_000)) < int(share * 1_000_000))
-        drawn = _lexical(drawn.withColumn("host", host_of(F.col("url"))).withColumn("path", path_of(F.col("url"))))
-        # At most one row for each training URL, so never more than max_urls or so.
         self.overall = blocked / total
-        smoothed = (F.sum("label") + 20 * self.overall) / (F.count("label") + 20)
-        self.suffixes = drawn.groupBy("suffix").agg((F.count("label") / F.lit(share * total)).alias("suffix_urls"), smoothed.alias("suffix_blocked"))
-        self.trees = GBTClassifier(maxIter=12, maxDepth=4, seed=0).fit(self._vectors(drawn).select("features", "label"))
+        smoothed = (F.col("blocked") + 20 * self.overall) / (F.col("urls") + 20)
+        self.suffixes = counts.select("suffix", (F.col("urls") / total).alias("suffix_urls"), smoothed.alias("suffix_blocked"))
+        drawn = cut_lineage(draw_rows(rows, min(1.0, max_urls / total)), "training-urls")
+        drawn = _lexical(drawn.withColumn("host", host_of(F.col("url"))).withColumn("path", path_of(F.col("url"))))
+        trees = GBTClassifier(maxIter=12, maxDepth=4, seed=0, weightCol="copies")
+        self.trees = trees.fit(self._vectors(drawn).select("features", "label", "copies"))
 
     def _vectors(self, rows: DataFrame) -> DataFrame:
-        known = rows.join(F.broadcast(self.suffixes), "suffix", "left").fillna({"suffix_urls": 0.0, "suffix_blocked": self.overall})
+        known = rows.join(self.suffixes, "suffix", "left").fillna({"suffix_urls": 0.0, "suffix_blocked": self.overall})
         return VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(known)
 
     def judge(self, rows: DataFrame) -> DataFrame:

@@ -135,6 +135,15 @@ def test_urls(spark):
     assert got[4] == got[5] == ("", "", None, "allow") and got[6][:2] == ("b:", "//c/d") and got[7][2] is got[8][2] is None
 
 
+def test_url_model_counts_all_suffixes_and_draws_by_row(spark):
+    made = [(f"http://a.s{i % 300}/{i}", i % 2 == 0) for i in range(2000)] + [("http://a.com/", True)] * 1000
+    train = spark.createDataFrame(made, "url string, blocked boolean")
+    suffixes = {r.suffix: r.suffix_urls for r in url_filter.UrlModel(train, max_urls=300).suffixes.collect()}
+    assert len(suffixes) == 301 and suffixes["com"] == 1000 / 3000 and abs(sum(suffixes.values()) - 1) < 1e-9
+    drawn = {r.url: r.copies for r in url_filter.draw_rows(train.withColumnRenamed("blocked", "label"), 0.1).collect()}
+    assert drawn["http://a.com/"] in (100, 101) and 240 < sum(drawn.values()) < 360
+
+
 def test_fingerprints_keep_their_guarantee():
     draw = random.Random(1)
     text = lambda n: "".join(draw.choices("abcdefg ", k=n))
