@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clinicstats.llm import jaccard_join, language_id, passage_dedup, secret_scan, sentencepiece_codec, source_mix, token_counts, url_filter, vector_search, winnowing
+from clinicstats.llm import collocations, exact_dedup, jaccard_join, language_id, passage_dedup, secret_scan, sentencepiece_codec, source_mix, token_counts, url_filter, vector_search, winnowing
 from clinicstats.sources.tables import read_table
 
 
@@ -79,3 +79,13 @@ def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words left of every document after passages that an earlier one has are removed."""
     kept = passage_dedup.remove_repeated(read_table(spark, data_dir, "documents"))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of equal documents and the one of each that stays."""
+    return exact_dedup.exact_duplicates(read_table(spark, data_dir, "documents"))
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 strongest collocations of every language."""
+    return collocations.collocations(read_table(spark, data_dir, "documents"))

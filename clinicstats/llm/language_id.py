@@ -73,15 +73,17 @@ def _trigrams(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.append((spread * np.uint32(0x27D4EB2F)) >> np.uint32(17), [0, 0]), starts, has_letter
 
 
-def fit_languages(labelled: DataFrame, max_documents: int = TRAINING_DOCUMENTS, id_column: str = "doc_id", text_column: str = "text", lang_column: str = "lang") -> LanguageModel:
-    """Fit the bit classifiers on about ``max_documents`` labelled rows, drawn by a hash of their id.
+def fit_languages(labelled: DataFrame, max_documents: int = TRAINING_DOCUMENTS, text_column: str = "text", lang_column: str = "lang") -> LanguageModel:
+    """Fit the bit classifiers on at most about ``max_documents`` labelled rows, the same number for each language.
 
-    Trigrams are counted by language on the executors; the driver gets one row of
-    counts for each language.  Rows without a text or label teach nothing.
+    Rows are drawn one by one, with a fixed seed; a language with fewer rows than its part
+    is used whole.  Trigrams are counted by language on the executors; the driver gets one
+    row of counts for each language.  Rows without a text or label teach nothing.
     """
-    rows = labelled.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"), F.col(lang_column).alias("lang")).where("text IS NOT NULL AND lang IS NOT NULL")
-    share = min(1.0, max_documents / max(1, labelled.where(F.col(lang_column).isNotNull()).count()))
-    drawn = rows.where(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < int(share * 1_000_000))
+    rows = labelled.select(F.col(text_column).alias("text"), F.col(lang_column).alias("lang")).where("text IS NOT NULL AND lang IS NOT NULL")
+    known = labelled.where(F.col(lang_column).isNotNull()).groupBy(F.col(lang_column).alias("lang")).agg(F.count(F.lit(1)).alias("documents")).collect()
+    shares = F.create_map(*[F.lit(x) for row in known for x in (row.lang, max_documents / len(known) / row.documents)])
+    drawn = rows.where(F.rand(seed=0) < shares[F.col("lang")]) if known else rows.limit(0)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: dict[str, np.ndarray] = {}

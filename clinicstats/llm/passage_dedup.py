@@ -127,7 +127,8 @@ def repeated_passages(docs: DataFrame, passage: int = PASSAGE_WORDS, cell_bits:
         froms, tos = starts[opens], starts[np.append(opens[1:], True)] + passage if len(starts) else starts
         owner = text[opens]
         own, at = np.unique(owner, return_index=True)
-        cut = lambda x: [p.tolist() for p in np.split(x - begins[owner], at[1:])] if len(own) else []
+        # Lists need the type object, also where a slice has nothing to remove.
+        cut = lambda x: pd.Series([p.tolist() for p in np.split(x - begins[owner], at[1:])] if len(own) else [], dtype=object)
         return pd.DataFrame({"id": ids[own], "digest": digests[own], "froms": cut(froms), "tos": cut(tos)})
 
     dealt = docs.mapInArrow(deal, "segment bigint, slice bigint, places binary, owners binary, values binary")

@@ -70,6 +70,17 @@ def test_passages_match_brute_force(docs, rows):
     assert got == sorted(expected) and sum(r[2] for r in got) > 100
 
 
+@pytest.mark.parametrize("partitions", [1, 2, 3, 8])
+def test_passages_are_removed_however_documents_are_dealt(spark, partitions):
+    passage = " ".join(f"w{i}" for i in range(60))
+    texts = [passage, f"before {passage} after", "short", None, "", *[f"{passage} {i}" for i in range(3)]]
+    docs = spark.createDataFrame([*enumerate(texts), (None, passage)], "doc_id long, text string").repartitionByRange(partitions, "doc_id")
+    got = {r.doc_id: (r.n_words, r.n_removed, r.kept) for r in passage_dedup.remove_repeated(docs, cell_bits=16).collect()}
+    assert got[0] == got[None] == (60, 0, passage) and got[1] == (62, 60, "before after") and got[3] == got[4] == (0, 0, "")
+    assert got[5] == (61, 60, "0") and got[7] == (61, 60, "2")
+    assert passage_dedup.remove_repeated(docs.limit(0), cell_bits=16).count() == 0
+
+
 def test_mix_reaches_its_targets_and_repeats(docs):
     report = source_mix.mix_report(docs)
     got = report.collect()
@@ -189,6 +200,18 @@ def test_language_is_learned_from_labelled_texts(spark):
     assert {r.lang_pred for r in language_id.identify(labelled, nothing).collect()} == {"und"}
 
 
+def test_a_tiny_sample_learns_every_language(spark):
+    texts = {"xx": "kato mira", "yy": "schung einder", "zz": "eauoix entque"}
+    common = [(None, texts["xx"] * 9, "xx")] * 30_000
+    labelled = spark.createDataFrame(common + [(1, texts[lang] * 9, lang) for lang in ("yy", "zz") for _ in range(20)], "doc_id long, text string, lang string")
+    # Rows that share an id and text are drawn one by one.
+    model = language_id.fit_languages(labelled, max_documents=60)
+    assert model.languages == ["xx", "yy", "zz"]
+    tests = spark.createDataFrame([(lang, text) for lang, text in texts.items()] + [("xx", texts["xx"] * 20_000)], "lang string, text string")
+    assert all(r.lang == r.lang_pred for r in language_id.identify(tests, model).collect())
+    assert language_id.identify(tests.limit(0), model).count() == 0
+
+
 def test_vector_search_recall_and_odd_vectors(spark):
     draw = np.random.default_rng(3)
     made = draw.normal(size=(700, 16)) * draw.uniform(0.5, 2, (700, 1))
