@@ -27,9 +27,10 @@ from clinicstats.sources.tables import cut_lineage
 # Lower-cases A to Z; ends a piece at . , ; : ! ? and line breaks, and a word at spaces and tabs.
 BYTES = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t.,;:!?\x0b\x0c\r", b"abcdefghijklmnopqrstuvwxyz " + b"\n" * 9)
 SLICE_BYTES = 8 << 20
-CONTAINER = 50_000
-MOST_PHRASES = 1_000_000  # in one task's trie
-MERGED_AT_ONCE = 1_000_000
+WORDS_AT_ONCE = 200_000
+CONTAINER = 25_000
+MOST_PHRASES = 500_000  # in one task's trie
+MERGED_AT_ONCE = 500_000
 
 
 @dataclass(frozen=True)
@@ -43,13 +44,16 @@ class Shape:
     def key(self) -> np.dtype:
         return np.dtype(f"S{self.longest * self.width}")
 
-    def windows(self, words: np.ndarray) -> np.ndarray:
+    def windows(self, words: np.ndarray) -> Iterator[np.ndarray]:
         """Keys of the sequences that start at each word and end before the next 0, of two words or more."""
-        padded = np.append(words, np.zeros(self.longest - 1, words.dtype))
-        rows = np.stack([padded[i : i + len(words)] for i in range(self.longest)], axis=1)
-        for place in range(1, self.longest):
-            rows[rows[:, place - 1] == 0, place] = 0
-        return np.ascontiguousarray(rows[rows[:, 1] > 0].astype(f">u{self.width}")).view(self.key).ravel()
+        padded = np.append(words, np.zeros(self.longest, words.dtype)).astype(f">u{self.width}")
+        for start in range(0, len(words), WORDS_AT_ONCE):
+            stop = min(len(words), start + WORDS_AT_ONCE)
+            at = start + np.flatnonzero((padded[start:stop] > 0) & (padded[start + 1 : stop + 1] > 0))
+            rows = np.stack([padded[at + i] for i in range(self.longest)], axis=1)
+            for place in range(2, self.longest):
+                rows[rows[:, place - 1] == 0, place] = 0
+            yield rows.view(self.key).ravel()
 
     def pack(self, keys: np.ndarray) -> bytes:
         """Keys byte by byte: all first bytes, then all second ones; sorted keys compress well so."""
@@ -140,11 +144,12 @@ def _runs(slices: DataFrame, numbers: DataFrame, shape: Shape) -> DataFrame:
             for codes, pairs in zip(batch.column("codes"), batch.column("numbers")):
                 pairs = pairs.values
                 own = np.frombuffer(codes.as_py(), np.uint8).reshape(4, -1).T.copy().view(np.uint32).ravel()
-                known = np.zeros(int(own.max(initial=0)) + 1, np.uint64)
+                known = np.zeros(int(own.max(initial=0)) + 1, f"u{shape.width}")
                 known[pairs.field("code").to_numpy()] = pairs.field("number").to_numpy()
-                trie.add(shape.windows(known[own]))
-                if trie.size > MOST_PHRASES:
-                    yield from spilled(MOST_PHRASES // 2)
+                for keys in shape.windows(known[own]):
+                    trie.add(keys)
+                    if trie.size > MOST_PHRASES:
+                        yield from spilled(MOST_PHRASES // 2)
         yield from spilled(0)
 
     return cut_lineage(slices.select("slice", "codes").join(numbers, "slice").select("codes", "numbers").mapInArrow(count, RUN), "phrase-runs")

@@ -86,7 +86,7 @@ def test_collocations_match_plain_counting(spark, monkeypatch):
     expected = _expected_phrases(rows, 6, 5, 40)
     assert len(expected) > 80 and sorted(map(tuple, collocations.collocations(docs, least=6, top=40).collect())) == expected
     # Small containers, spills and merges give the same.
-    for name, size in {"CONTAINER": 20, "MOST_PHRASES": 100, "MERGED_AT_ONCE": 50, "SLICE_BYTES": 2000}.items():
+    for name, size in {"WORDS_AT_ONCE": 17, "CONTAINER": 20, "MOST_PHRASES": 100, "MERGED_AT_ONCE": 50, "SLICE_BYTES": 2000}.items():
         monkeypatch.setattr(collocations, name, size)
     assert sorted(map(tuple, collocations.collocations(docs, least=6, top=40).collect())) == expected
     assert collocations.collocations(docs.limit(0)).count() == 0
@@ -97,9 +97,9 @@ def test_phrase_trie_bursts_and_spills_sorted_runs():
     shape = collocations.Shape(3, 4)
     trie, whole = collocations.PhraseTrie(shape), Counter()
     for _ in range(4):
-        keys = shape.windows(draw.integers(0, 80, 60_000).astype(np.uint64))
-        trie.add(keys)
-        whole.update(keys.tolist())
+        for keys in shape.windows(draw.integers(0, 80, 60_000)):
+            trie.add(keys)
+            whole.update(keys.tolist())
     assert len(trie.containers) > 2 and max(map(len, trie.containers)) <= collocations.CONTAINER and trie.size == len(whole)
     spilled = Counter()
     for keys, counts in [*trie.spill(trie.size // 2), *trie.spill(0)]:
