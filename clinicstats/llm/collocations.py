@@ -31,6 +31,8 @@ WORDS_AT_ONCE = 200_000
 CONTAINER = 25_000
 MOST_PHRASES = 500_000  # in one task's trie
 MERGED_AT_ONCE = 500_000
+SAMPLED_SLICES = 64
+SAMPLED_KEYS = 200  # of each of a sampled slice's steps
 
 
 @dataclass(frozen=True)
@@ -46,14 +48,14 @@ class Shape:
 
     def windows(self, words: np.ndarray) -> Iterator[np.ndarray]:
         """Keys of the sequences that start at each word and end before the next 0, of two words or more."""
-        padded = np.append(words, np.zeros(self.longest, words.dtype)).astype(f">u{self.width}")
+        padded = np.append(words, np.zeros(self.longest, words.dtype))
         for start in range(0, len(words), WORDS_AT_ONCE):
             stop = min(len(words), start + WORDS_AT_ONCE)
             at = start + np.flatnonzero((padded[start:stop] > 0) & (padded[start + 1 : stop + 1] > 0))
             rows = np.stack([padded[at + i] for i in range(self.longest)], axis=1)
             for place in range(2, self.longest):
                 rows[rows[:, place - 1] == 0, place] = 0
-            yield rows.view(self.key).ravel()
+            yield rows.astype(f">u{self.width}").view(self.key).ravel()
 
     def pack(self, keys: np.ndarray) -> bytes:
         """Keys byte by byte: all first bytes, then all second ones; sorted keys compress well so."""
@@ -130,38 +132,34 @@ def _slices(docs: DataFrame) -> DataFrame:
     return cut_lineage(docs.mapInArrow(encode, "slice bigint, lang string, total bigint, words array<string>, counts array<bigint>, codes binary"), "word-slices")
 
 
-def _runs(slices: DataFrame, numbers: DataFrame, shape: Shape) -> DataFrame:
-    """Stored sorted runs (low, phrases, keys, counts) that the tasks' tries have spilled."""
+def _keys(batches: Iterator[pa.RecordBatch], shape: Shape) -> Iterator[np.ndarray]:
+    """Phrase keys of slices given as (codes, numbers): their words' codes and the frequent ones' numbers."""
+    for batch in batches:
+        for codes, pairs in zip(batch.column("codes"), batch.column("numbers")):
+            own = np.frombuffer(codes.as_py(), np.uint8).reshape(4, -1).T.copy().view(np.uint32).ravel()
+            known = np.zeros(int(own.max(initial=0)) + 1, f"u{shape.width}")
+            known[pairs.values.field("code").to_numpy()] = pairs.values.field("number").to_numpy()
+            yield from shape.windows(known[own])
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trie = PhraseTrie(shape)
-
-        def spilled(leave: int) -> Iterator[pa.RecordBatch]:
-            for keys, counts in trie.spill(leave):
-                yield _run(shape, keys, counts)
 
-        for batch in batches:
-            for codes, pairs in zip(batch.column("codes"), batch.column("numbers")):
-                pairs = pairs.values
-                own = np.frombuffer(codes.as_py(), np.uint8).reshape(4, -1).T.copy().view(np.uint32).ravel()
-                known = np.zeros(int(own.max(initial=0)) + 1, f"u{shape.width}")
-                known[pairs.field("code").to_numpy()] = pairs.field("number").to_numpy()
-                for keys in shape.windows(known[own]):
-                    trie.add(keys)
-                    if trie.size > MOST_PHRASES:
-                        yield from spilled(MOST_PHRASES // 2)
-        yield from spilled(0)
+def _borders(slices: DataFrame, shape: Shape, parts: int) -> np.ndarray:
+    """Keys that divide the phrases in about equal parts, by a few hundred from each step of a few slices.
 
-    return cut_lineage(slices.select("slice", "codes").join(numbers, "slice").select("codes", "numbers").mapInArrow(count, RUN), "phrase-runs")
+    They decide which task merges what, never what is counted.
+    """
 
+    def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for keys in _keys(batches, shape):
+            some = np.random.default_rng(0).choice(keys, min(len(keys), SAMPLED_KEYS), replace=False)
+            yield pa.RecordBatch.from_arrays([pa.array([bytes(key) for key in some], pa.binary())], names=["key"])
 
-RUN = "low binary, phrases bigint, keys binary, counts binary"
+    keys = sorted(row.key for row in slices.mapInArrow(draw, "key binary").collect())
+    return np.unique(np.array([keys[len(keys) * i // parts] for i in range(1, parts)] if keys else [], shape.key))
 
 
-def _run(shape: Shape, keys: np.ndarray, counts: np.ndarray, **more: int) -> pa.RecordBatch:
-    row = {"low": keys[0], "phrases": len(keys), "keys": shape.pack(keys), "counts": counts.view(np.uint8).reshape(-1, 8).T.tobytes()}
-    kinds = [(name, pa.int32()) for name in more] + [("low", pa.binary()), ("phrases", pa.int64()), ("keys", pa.binary()), ("counts", pa.binary())]
-    return pa.RecordBatch.from_pylist([more | row], schema=pa.schema(kinds))
+def _run(shape: Shape, part: int, keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+    row = {"part": part, "low": keys[0], "keys": shape.pack(keys), "counts": counts.view(np.uint8).reshape(-1, 8).T.tobytes()}
+    return pa.RecordBatch.from_pylist([row], schema=pa.schema([("part", pa.int32()), ("low", pa.binary()), ("keys", pa.binary()), ("counts", pa.binary())]))
 
 
 def _open_run(shape: Shape, row: dict) -> tuple[np.ndarray, np.ndarray]:
@@ -193,28 +191,33 @@ def prefix_counts(shape: Shape, keys: np.ndarray, counts: np.ndarray, least: int
         yield [part.tobytes() for part in words[starts[wanted], :length]], total[wanted]
 
 
-def _phrases(runs: DataFrame, shape: Shape, least: int) -> DataFrame:
+def _phrases(slices: DataFrame, numbers: DataFrame, shape: Shape, least: int) -> DataFrame:
     """Stored rows (phrase, a): every phrase of two words or more that occurs ``least`` times."""
-    parts = int(runs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    # Borders between tasks: about a hundred runs for each task tell where phrases lie.
-    share = 100 * parts / max(1, runs.count())
-    lows = sorted(row.low for row in runs.select("low").where(F.rand(seed=0) < share).collect())
-    borders = np.unique(np.array([bytes(lows[len(lows) * i // parts]) for i in range(1, parts)] if lows else [], shape.key))
+    parts = int(slices.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    few = slices.where(F.rand(seed=0) < SAMPLED_SLICES / max(1, slices.count()))
+    borders = _borders(few.join(numbers, "slice").select("codes", "numbers"), shape, parts)
 
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                keys, counts = _open_run(shape, row)
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        trie = PhraseTrie(shape)
+
+        def spilled(leave: int) -> Iterator[pa.RecordBatch]:
+            for keys, counts in trie.spill(leave):
                 cuts = [0, *np.searchsorted(keys, borders).tolist(), len(keys)]
                 for part, (a, b) in enumerate(zip(cuts, cuts[1:])):
                     if b > a:
-                        yield _run(shape, keys[a:b], counts[a:b], part=part)
+                        yield _run(shape, part, keys[a:b], counts[a:b])
+
+        for keys in _keys(batches, shape):
+            trie.add(keys)
+            if trie.size > MOST_PHRASES:
+                yield from spilled(MOST_PHRASES // 2)
+        yield from spilled(0)
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         schema = pa.schema([("phrase", pa.binary()), ("a", pa.int64())])
         held, size, most = [], 0, MERGED_AT_ONCE
         for batch in batches:
-            for row in batch.to_pylist():
+            for row in (batch.slice(i, 1).to_pylist()[0] for i in range(batch.num_rows)):
                 if size > most:
                     keys, counts = _merge(*map(np.concatenate, zip(*held)))
                     done = int(np.searchsorted(keys, np.array(row["low"], shape.key)))  # no later run has these
@@ -229,7 +232,8 @@ def _phrases(runs: DataFrame, shape: Shape, least: int) -> DataFrame:
             for phrases, total in prefix_counts(shape, *_merge(*map(np.concatenate, zip(*held))), least):
                 yield pa.RecordBatch.from_arrays([pa.array(phrases, pa.binary()), pa.array(total)], schema=schema)
 
-    dealt = runs.mapInArrow(deal, f"part int, {RUN}").repartitionById(parts, "part").sortWithinPartitions("low")
+    runs = slices.join(numbers, "slice").select("codes", "numbers").mapInArrow(count, "part int, low binary, keys binary, counts binary")
+    dealt = runs.repartitionById(parts, "part").sortWithinPartitions("low")
     counted = dealt.mapInArrow(merge, "phrase binary, a bigint").groupBy("phrase").agg(F.sum("a").alias("a"))
     return cut_lineage(counted.where(F.col("a") >= least), "phrases")
 
@@ -266,7 +270,7 @@ def collocations(docs: DataFrame, least: int = 100, longest: int = 5, top: int =
     vocabulary = cut_lineage(running(in_ranges(vocabulary, [], order), [], order, F.lit(1).cast("bigint"), F.sum, "number").select("lang", "word", "a", "number"), "vocabulary")
     shape = Shape(longest, 4 if vocabulary.count() < 1 << 32 else 8)
     numbers = frequent.select("slice", "lang", "word", "code").join(vocabulary.hint("merge"), ["lang", "word"]).groupBy("slice").agg(F.collect_list(F.struct("code", "number")).alias("numbers"))
-    phrases = _phrases(_runs(slices, numbers, shape), shape, least)
+    phrases = _phrases(slices.select("slice", "codes"), cut_lineage(numbers, "word-numbers"), shape, least)
 
     words = vocabulary.select(F.unhex(F.lpad(F.hex("number"), 2 * shape.width, "0")).alias("phrase"), "lang", "word", "a")
     counts = cut_lineage(words.select("phrase", "a").unionByName(phrases), "counts")
