@@ -11,13 +11,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clinicstats.operators import arrivals, cleaning, models, upload_audit, departments, derive, history, patients, profile, reports, timeseries
-from clinicstats.plans import cleaning_jobs, current_tables, exports, report_suite
+from clinicstats.operators import arrivals, cleaning, models, upload_audit, departments, derive, history, patients, profile, reports, retention, return_visits, timeseries
+from clinicstats.plans import cleaning_jobs, current_tables, exports, report_suite, star_schema
 from clinicstats.sources import csv_io, synth, uploads
 from clinicstats.streaming import jobs as streams
 from clinicstats.streaming.landing import replay, run_available
 from clinicstats.plans.storage import write_parquet
-from clinicstats.sources.tables import new_run_dir, read_table
+from clinicstats.sources.tables import cut_lineage, new_run_dir, read_table
 
 
 def _registrations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -429,12 +429,10 @@ def deidentified_registrations_export(spark: SparkSession, data_dir: str) -> Dat
 def incremental_current_registrations(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The current table built by merging the feed one load day at a time.
 
-    With the ``output_dir`` of an earlier run, only days that it has not merged are merged.
+    With the ``output_dir`` of an earlier run, only days of which it has not merged all rows are merged.
     """
     out = output_dir or new_run_dir(spark, "incremental_current_registrations")
-    return current_tables.incremental_current(
-        spark, _registrations(spark, data_dir), f"{out}/table", f"{out}/log", f"{out}/staging"
-    )
+    return current_tables.incremental_current(spark, _registrations(spark, data_dir), f"{out}/table")
 
 
 # --- streaming ----------------------------------------------------------------------
@@ -571,3 +569,40 @@ def doctor_new_patient_share(spark: SparkSession, data_dir: str) -> DataFrame:
 def fee_corrections_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Corrected versions per registration month and department, and the fee changes they made."""
     return history.fee_corrections_audit(_registrations(spark, data_dir))
+
+
+# --- versions, restatements and linked tables ---------------------------------------
+
+
+def registration_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each registration with its validity period, written to shared storage."""
+    return write_parquet(history.version_history(_registrations(spark, data_dir)), new_run_dir(spark, "registration_version_history"))
+
+
+def month_end_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each month's registrations and revenue moved after the month's end."""
+    return history.month_end_restatement(_registrations(spark, data_dir))
+
+
+def registration_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fact table of registrations with date, department, doctor and patient tables, written to shared storage."""
+    clean = cut_lineage(_clean(spark, data_dir), "clean")
+    return star_schema.write_star_schema(
+        clean, read_table(spark, data_dir, "departments"), read_table(spark, data_dir, "doctors"), new_run_dir(spark, "registration_star_schema")
+    )
+
+
+def clinic_files_to_reports(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The clinics' uploads stored as CSV files, loaded and reported; the lines of the saved reports."""
+    out = output_dir or new_run_dir(spark, "clinic_files_to_reports")
+    return report_suite.clinic_files_to_reports(read_table(spark, data_dir, "registration_uploads"), out)
+
+
+def patient_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Of the patients first seen in each month, how many come in each later month."""
+    return retention.patient_cohort_retention(_clean(spark, data_dir))
+
+
+def predict_return_visit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each visit is to be followed by another within 30 days."""
+    return return_visits.return_probabilities(_clean(spark, data_dir))

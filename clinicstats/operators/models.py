@@ -116,8 +116,9 @@ def forecast_hourly_load(clean: DataFrame, weeks: int = 8, horizon_days: int = 7
 
     Each (department, weekday, hour) slot is forecast by its mean over the
     last ``weeks`` weeks of history (days without rows count as zero),
-    scaled by the department's recent trend: the ratio of its last four
-    weeks to the ``weeks`` weeks before them.
+    scaled by the department's recent trend: the daily rate of its last four
+    weeks over that of all ``weeks``.  The ratio is ``weeks`` / 4 at most, so
+    a department that has only just opened isn't forecast out of proportion.
     """
     timed = clean.where(F.col("registration_time").isNotNull())
     everything = Window.partitionBy()
@@ -126,17 +127,14 @@ def forecast_hourly_load(clean: DataFrame, weeks: int = 8, horizon_days: int = 7
     )
     per_slot = rows.groupBy("department", "date", "hour").agg(_n().alias("n"))
     bounded = per_slot.withColumn("hi", F.max("date").over(everything))
-    recent = bounded.where(F.col("date") > F.date_sub("hi", weeks * 7))
-    slot = recent.groupBy("department", (F.weekday("date") + 1).alias("weekday"), "hour").agg(
+    recent = F.col("date") > F.date_sub("hi", weeks * 7)
+    slot = bounded.where(recent).groupBy("department", (F.weekday("date") + 1).alias("weekday"), "hour").agg(
         (F.sum("n") / F.lit(float(weeks))).alias("slot_mean")
     )
     last4 = F.sum(F.when(F.col("date") > F.date_sub("hi", 28), F.col("n")).otherwise(0))
-    before = F.sum(
-        F.when((F.col("date") <= F.date_sub("hi", 28)) & (F.col("date") > F.date_sub("hi", 28 + weeks * 7)), F.col("n"))
-        .otherwise(0)
-    )
+    whole = F.sum(F.when(recent, F.col("n")).otherwise(0))
     trend = bounded.groupBy("department").agg(
-        F.when(before > 0, (last4 / 28.0) / (before / (weeks * 7.0))).otherwise(F.lit(1.0)).alias("trend"),
+        F.when(whole > 0, (last4 / 28.0) / (whole / (weeks * 7.0))).otherwise(F.lit(1.0)).alias("trend"),
         F.first("hi").alias("hi"),
     )
     # Every department has all 24 hours of every day; a slot without recent rows is forecast as 0.

@@ -187,7 +187,7 @@ def daily_volume_trend_fit(clean: DataFrame) -> DataFrame:
     lo = F.min("date").over(everything)
     hi = F.max("date").over(everything)
     with_x = per_day.select(
-        "department", F.col("y").cast("double").alias("y"), F.datediff("date", lo).cast("double").alias("x"),
+        "department", F.col("y").cast("decimal(12,0)").alias("y"), F.datediff("date", lo).cast("decimal(8,0)").alias("x"),
         (F.datediff(hi, lo) + 1).alias("days"),
     )
     s = with_x.groupBy("department").agg(
@@ -196,20 +196,20 @@ def daily_volume_trend_fit(clean: DataFrame) -> DataFrame:
         F.sum(F.col("x") * F.col("y")).alias("sxy"),
         F.sum(F.col("y") * F.col("y")).alias("syy"),
     )
-    n = F.col("days").cast("double")
+    # Whole numbers are subtracted exactly, so large counts that hardly vary keep their variance.
+    n, number = F.col("days").cast("double"), F.col("days").cast("decimal(8,0)")
     sx = n * (n - 1) / 2
-    sxx = (n - 1) * n * (2 * n - 1) / 6
-    cov = F.col("sxy") - sx * F.col("sy") / n
-    var_x = sxx - sx * sx / n
-    ss_tot = F.col("syy") - F.col("sy") * F.col("sy") / n
+    var_x = n * n * (n * n - 1) / 12
+    cov = (number * F.col("sxy")).cast("double") - sx * F.col("sy").cast("double")
+    var_y = (number * F.col("syy") - F.col("sy") * F.col("sy")).cast("double")
     slope = F.when(var_x > 0, cov / var_x).otherwise(F.lit(0.0))
     return s.select(
         "department",
         F.col("days").cast("int").alias("days"),
-        (F.col("sy") / n).alias("mean_daily"),
+        (F.col("sy").cast("double") / n).alias("mean_daily"),
         slope.alias("slope"),
-        ((F.col("sy") - slope * sx) / n).alias("intercept"),
-        F.when(ss_tot > 1e-9 * F.greatest(F.col("syy"), F.lit(1.0)), slope * cov / ss_tot).alias("r2"),
+        ((F.col("sy").cast("double") - slope * sx) / n).alias("intercept"),
+        F.when(var_y > 0, slope * cov / var_y).alias("r2"),
     )
 
 

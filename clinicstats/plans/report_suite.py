@@ -12,14 +12,17 @@ report functions.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clinicstats.functions import age_group, mean_2dp, pct_2dp, registration_hour, registration_month
 from clinicstats.functions import duckdb_sql as D
 from clinicstats.operators.reports import order_report
-from clinicstats.sources.csv_io import count_report_rows, write_report
+from clinicstats.sources.csv_io import count_report_rows, read_lines, write_report
 from clinicstats.sources.tables import cut_lineage
+from clinicstats.sources.uploads import load_upload_files, write_upload_files
 
 DIMENSIONS = ("department", "doctor", "hour", "month", "gender", "age_group", "is_first_visit")
 GROUPING_SETS = {
@@ -171,6 +174,23 @@ def run_reports(df: DataFrame, output_root: str | None = None) -> dict[str, Data
     return out
 
 
+def saved_report_lines(spark: SparkSession, root: str) -> DataFrame:
+    """(report, line_no, line) of the seven saved report folders, read back."""
+    parts = [read_lines(spark, f"{root}/{name}").select(F.lit(name).alias("report"), "line_no", "line") for name in SAVED_REPORTS]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def clinic_files_to_reports(uploads: DataFrame, root: str) -> DataFrame:
+    """Store the clinics' uploads as CSV files, load them, and save the seven reports; returns the saved lines.
+
+    Files are kept under ``root/files`` and reports under ``root/reports``.  A
+    rerun replaces both, report by report, and leaves other folders alone.
+    """
+    write_upload_files(uploads, f"{root}/files")
+    run_reports(load_upload_files(uploads.sparkSession, f"{root}/files"), f"{root}/reports")
+    return saved_report_lines(uploads.sparkSession, f"{root}/reports")
+
+
 SAVED_REPORT_ROWS_SQL = """
 WITH d AS (SELECT department FROM registrations GROUP BY ALL),
 h AS (SELECT 1 FROM registrations GROUP BY HOUR_EXPR),

@@ -10,7 +10,7 @@ that do not hold the right kind of text become NULL and the row is kept.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clinicstats.sources.tables import RECORD_COLUMNS
@@ -50,11 +50,15 @@ def parse_upload_lines(uploads: DataFrame) -> DataFrame:
     data = uploads.select("upload_id", "line_no", line.alias("_line"), "received_at").where(
         (F.col("line_no") != 1) & (F.col("_line") != "")
     )
-    parsed = data.select("upload_id", "line_no", "received_at", F.from_csv("_line", _TEXT_SCHEMA, _CSV_OPTIONS).alias("f"))
+    return data.select("upload_id", "line_no", "received_at", F.from_csv("_line", _TEXT_SCHEMA, _CSV_OPTIONS).alias("f")).select(
+        "upload_id", "line_no", *_typed_fields(), "received_at"
+    )
+
+
+def _typed_fields() -> list[Column]:
+    """The record columns from the text fields of ``f``."""
     f = {c: F.col(f"f.{c}") for c in RECORD_COLUMNS}
-    return parsed.select(
-        "upload_id",
-        "line_no",
+    return [
         integer_cell(f["record_id"], "bigint").alias("record_id"),
         f["patient_id"].alias("patient_id"),
         f["patient_name"].alias("patient_name"),
@@ -65,8 +69,30 @@ def parse_upload_lines(uploads: DataFrame) -> DataFrame:
         fee_cell(f["registration_fee"]).alias("registration_fee"),
         f["is_first_visit"].alias("is_first_visit"),
         f["registration_time"].alias("registration_time"),
-        "received_at",
-    )
+    ]
+
+
+def write_upload_files(uploads: DataFrame, root: str) -> None:
+    """Store every upload as one CSV file under ``root``, its lines in order and unchanged.
+
+    One task writes a whole file, so ``root/upload_id=<id>`` holds exactly one.
+    """
+    lines = uploads.select("upload_id", "line_no", "line").repartition("upload_id").sortWithinPartitions("upload_id", "line_no")
+    lines.select("upload_id", "line").write.mode("overwrite").partitionBy("upload_id").option("lineSep", "\n").text(root)
+
+
+def load_upload_files(spark: SparkSession, root: str) -> DataFrame:
+    """Registrations from the stored upload files, with the record schema.
+
+    A file's header is skipped, whatever it holds.  Lines are read whole and
+    parsed one by one, so a quote that stays open ends with its line.
+    """
+    reader = spark.read.schema("line string").option("header", "true").option("lineSep", "\n")
+    # With a separator that no line holds and without quotes, the only field is the line.
+    whole = reader.option("sep", "\u0001").option("quote", "").option("maxCharsPerColumn", "-1").csv(f"{root}/*")
+    line = F.regexp_replace("line", "\r$", "")
+    lines = whole.select(line.alias("_line")).where(F.col("_line") != "")
+    return lines.select(F.from_csv("_line", _TEXT_SCHEMA, _CSV_OPTIONS).alias("f")).select(*_typed_fields())
 
 
 def load_registration_uploads(uploads: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clinicstats.operators import cleaning, departments, history, models, patients, reports
+from clinicstats.plans.published_table import read_manifest
 from clinicstats.plans import current_tables, exports, report_suite
 from clinicstats.sources import csv_io, synth
 from clinicstats.sources.tables import REGISTRATION_SCHEMA, read_table
@@ -304,23 +305,23 @@ def test_incremental_merge_reruns_and_restarts(spark, scratch):
         [(r, p, "N", "男", a, "内科", "D", Decimal("10.00"), "True", t, la) for r, p, a, t, la in feed],
         REGISTRATION_SCHEMA,
     )
-    target, log, staging = (os.path.join(scratch, x) for x in ("t", "log", "staging"))
+    target = os.path.join(scratch, "t")
     expected = history.current_registrations(df)
     first_two = df.where(F.to_date("loaded_at") <= F.lit("2025-01-02"))
-    current_tables.incremental_current(spark, first_two, target, log, staging + "1", 4)
+    current_tables.incremental_current(spark, first_two, target, 4)
     partial = current_tables.read_current_target(spark, target)
     assert partial.exceptAll(history.current_registrations(first_two)).count() == 0
-    out = current_tables.incremental_current(spark, df, target, log, staging + "2", 4)
+    out = current_tables.incremental_current(spark, df, target, 4)
     assert out.exceptAll(expected).count() == 0 and expected.exceptAll(out).count() == 0
     current_tables.merge_batch(spark, target, df.where(F.to_date("loaded_at") == F.lit("2025-01-02")), 4)
     again = current_tables.read_current_target(spark, target)
     assert again.exceptAll(expected).count() == 0 and expected.exceptAll(again).count() == 0
-    assert sorted(current_tables.committed_batches(spark, log)) == [
-        "2025-01-01",
-        "2025-01-02",
-        "2025-01-03",
-        "2025-01-04",
-    ]
+    assert read_manifest(spark, target).merged == {
+        "2025-01-01": 2,
+        "2025-01-02": 3,
+        "2025-01-03": 2,
+        "2025-01-04": 1,
+    }
 
 
 def test_fee_anomalies_flag_absurd_fee(spark, data_root):

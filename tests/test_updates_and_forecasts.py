@@ -9,9 +9,12 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from clinicstats.operators import models
+from clinicstats.operators import models, timeseries
+from clinicstats.operators.history import current_registrations
 from clinicstats.operators.upload_audit import upload_quality_report
+from clinicstats.plans import published_table
 from clinicstats.plans.current_tables import deidentify, incremental_current, merge_batch, read_current_target, session_pseudonym_key
+from clinicstats.plans.published_table import read_manifest
 from clinicstats.sources.tables import REGISTRATION_SCHEMA
 from clinicstats.streaming import jobs as streams
 from clinicstats.streaming.landing import run_available
@@ -36,32 +39,79 @@ def test_rows_that_land_out_of_order_are_all_counted(spark, scratch):
     assert [r.record_id for r in spark.read.parquet(late).collect()] == [5]
 
 
+def _fees(table):
+    return sorted((r.record_id, str(r.registration_fee)) for r in table.collect())
+
+
 def test_merge_into_an_unreadable_table_fails_and_keeps_it(spark, scratch):
     target = os.path.join(scratch, "current")
     day = dt.datetime(2025, 3, 1, 12, 0)
     merge_batch(spark, target, spark.createDataFrame([_row(i, day) for i in range(10)], REGISTRATION_SCHEMA))
     merge_batch(spark, target, spark.createDataFrame([_row(3, day + dt.timedelta(days=1), "12.00")], REGISTRATION_SCHEMA))
     assert read_current_target(spark, target).agg(F.count("*"), F.sum("registration_fee")).first()[:] == (10, Decimal("102.00"))
-    block = os.path.join(target, "_block=0")
+    manifest = read_manifest(spark, target)
+    block = os.path.join(target, "data", manifest.folders["0"], "_block=0")
     with open(os.path.join(block, "part-damaged.parquet"), "w") as file:
         file.write("not parquet")  # deliberately damaged for the test
     before = sorted(os.listdir(block))
     with pytest.raises(Exception):
         merge_batch(spark, target, spark.createDataFrame([_row(99, day)], REGISTRATION_SCHEMA))
-    assert sorted(os.listdir(block)) == before
+    assert sorted(os.listdir(block)) == before and read_manifest(spark, target) == manifest
 
 
-def test_a_block_lost_when_a_merge_stopped_is_built_again(spark, scratch):
-    target, log, staging = (os.path.join(scratch, d) for d in ("current", "log", "staging"))
+def test_readers_see_a_merge_whole_or_not_at_all(spark, scratch, monkeypatch):
+    target = os.path.join(scratch, "current")
+    first = dt.datetime(2025, 3, 1, 12, 0)
+    old = spark.createDataFrame([_row(1, first), _row(12, first)], REGISTRATION_SCHEMA)
+    new = spark.createDataFrame([_row(i, first + dt.timedelta(days=1), "12.00") for i in (1, 12, 25)], REGISTRATION_SCHEMA)
+    merge_batch(spark, target, old, 10)
+    reading = read_current_target(spark, target)
+
+    def stop(*_):
+        raise KeyboardInterrupt  # as a job that is ended after it has written its files
+
+    with monkeypatch.context() as patch:
+        patch.setattr(published_table, "_publish", stop)
+        with pytest.raises(KeyboardInterrupt):
+            merge_batch(spark, target, new, 10)
+    assert _fees(read_current_target(spark, target)) == [(1, "10.00"), (12, "10.00")]
+    merge_batch(spark, target, new, 10)
+    assert _fees(read_current_target(spark, target)) == [(1, "12.00"), (12, "12.00"), (25, "12.00")]
+    assert _fees(reading) == [(1, "10.00"), (12, "10.00")]
+    with pytest.raises(RuntimeError):  # a second writer that started from an older state
+        published_table._publish(spark, target, read_manifest(spark, target))
+
+
+def test_a_rerun_merges_only_what_has_landed_since(spark, scratch):
+    target = os.path.join(scratch, "current")
     first = dt.datetime(2025, 3, 1, 12, 0)
     second = first + dt.timedelta(days=1)
-    feed = spark.createDataFrame([_row(1, first), _row(2, first), _row(12, first), _row(2, second, "12.00")], REGISTRATION_SCHEMA)
-    # As a stop during the second day's merge leaves it: only the first day is recorded and ids below 10 are gone.
-    merge_batch(spark, target, feed.where("record_id = 12"), 10)
-    spark.createDataFrame([("2025-03-01",)], "batch string").write.parquet(log)
-    for _ in range(2):
-        current = incremental_current(spark, feed, target, log, staging, 10)
-        assert sorted((r.record_id, str(r.registration_fee)) for r in current.collect()) == [(1, "10.00"), (2, "12.00"), (12, "10.00")]
+    landed = [_row(1, first), _row(2, first), _row(12, first), _row(2, second, "12.00")]
+    feed = lambda rows: spark.createDataFrame(rows, REGISTRATION_SCHEMA)
+    changes = []
+    for rows in (landed[:3], landed, landed, landed + [_row(30, first)], landed + [_row(30, first)]):
+        assert _fees(incremental_current(spark, feed(rows), target, 10)) == _fees(current_registrations(feed(rows)))
+        changes.append(read_manifest(spark, target).number)
+    # One merge for each new day, none for a rerun, one for the row that came later on a merged day.
+    assert changes == [1, 2, 2, 3, 3]
+
+
+def test_a_department_that_has_just_opened_is_forecast_in_proportion(spark):
+    days = [dt.datetime(2025, 11, 3, 9)] + [dt.datetime(2025, 12, d, 9) for d in range(4, 32) for _ in range(10)]
+    clean = spark.createDataFrame([("新科", day) for day in days], "department string, registration_time timestamp_ntz")
+    per_day = models.forecast_hourly_load(clean).groupBy("date").agg(F.sum("forecast").alias("n")).collect()
+    assert len(per_day) == 7 and all(9 <= r.n <= 11 for r in per_day)
+
+
+def test_fit_of_large_counts_that_hardly_vary(spark):
+    days = spark.range(100).withColumn("n", F.when(F.col("id") == 99, 100_001).otherwise(100_000))
+    rows = days.select("id", F.explode(F.sequence(F.lit(1), "n"))).select(
+        F.lit("内科").alias("department"), F.timestamp_seconds(1_740_000_000 + F.col("id") * 86_400).cast("timestamp_ntz").alias("registration_time")
+    )
+    r2 = timeseries.daily_volume_trend_fit(rows).first()["r2"]
+    x = range(100)
+    assert abs(r2 - 12 * (99 - sum(x) / 100) ** 2 / (100 * 99 * 101) * 100 / 99) < 1e-6
+    assert timeseries.daily_volume_trend_fit(rows.where("id < 99")).first()["r2"] is None
 
 
 def test_growth_over_the_year_continues_in_the_forecast(spark):
