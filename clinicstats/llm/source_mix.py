@@ -178,13 +178,15 @@ def mix_report(docs: DataFrame, levels: int = TREE_LEVELS, seed: int = 0, id_col
 def mixed_documents(docs: DataFrame, levels: int = TREE_LEVELS, seed: int = 0) -> DataFrame:
     """The mix itself: every copy of every document taken, shard by shard and shuffled inside each.
 
-    The columns are those of ``docs``, which needs ``doc_id``, ``text`` and ``source``.
+    The columns are those of ``docs``, whatever their names; it needs ``doc_id``, ``text``
+    and ``source``.  A null source is a source, and documents without words are left out
+    or taken as their place in the mix has it.  An empty table gives an empty mix.
     """
     _, plan = plan_mix(docs, levels, seed)
-    own = [F.col(f"`{c}`") for c in docs.columns]
-    copies = _with_shards(_placed(docs, "doc_id", "text", seed), plan).select(*own, "_place", F.posexplode("_shards").alias("_copy", "_shard"))
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"), F.col("doc_id").alias("id"), "text", "source")
+    copies = _with_shards(_placed(rows, "id", "text", seed), plan).select("doc", "_place", F.posexplode("_shards").alias("_copy", "_shard"))
     # Each shard is written in as many files as the session's number of partitions allows.
     files = -(-int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")) // 2**levels)
     turn = F.xxhash64("_place", "_copy")
     dealt = copies.repartitionById(2**levels * files, (F.col("_shard") * files + F.pmod(turn, F.lit(files))).cast("int"))
-    return dealt.sortWithinPartitions(turn).select(*own)
+    return dealt.sortWithinPartitions(turn).select("doc.*")

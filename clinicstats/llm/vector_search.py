@@ -2,8 +2,9 @@
 
 Distinct vectors are dealt to shards of bounded size.  In each shard greedy searches
 propose neighbours for every vector; pruning keeps a near one only if no kept neighbour is
-much closer to it, which leaves short and long edges.  A query walks each shard's graph
-with a beam and the shards' best candidates are ranked together.
+much closer to it, which leaves short and long edges.  Vectors of similar length share a
+graph, and every vector can be reached in it.  A query walks each graph with a beam and the
+best candidates of all are ranked together.
 """
 
 from __future__ import annotations
@@ -25,6 +26,9 @@ SEARCH_BEAM = 160
 # A candidate is dropped once a kept neighbour is this many times closer to it than the vector itself.
 RELAXATION = 1.2
 EXPANDED_AT_ONCE = 4
+# Vectors of one graph are at most this many times as long as each other, but for the shortest.
+LENGTH_RATIO = 2.0
+LENGTH_BANDS = 8
 BATCH = 256
 
 
@@ -123,6 +127,37 @@ def build_graph(vectors: np.ndarray) -> np.ndarray:
             extra[np.repeat(np.arange(len(targets)), counts), place] = back[order]
             for part in np.array_split(np.arange(len(targets)), max(1, len(targets) // BATCH)):
                 graph[targets[part]] = robust_prune(vectors, targets[part], _distinct(np.hstack([graph[targets[part]], extra[part]])))
+    return reachable(vectors, graph, start)
+
+
+def _reached(graph: np.ndarray, known: np.ndarray, new: np.ndarray) -> None:
+    """Mark in ``known`` every node that can be reached from ``new``."""
+    while len(new):
+        known[new] = True
+        new = np.unique(graph[new])
+        new = new[(new >= 0) & ~known[new]]
+
+
+def reachable(vectors: np.ndarray, graph: np.ndarray, start: int) -> np.ndarray:
+    """The graph with edges from near nodes to those that ``start`` doesn't lead to yet."""
+    known = np.zeros(len(vectors), bool)
+    _reached(graph, known, np.array([start]))
+    while not known.all():
+        far, near = np.flatnonzero(~known), np.flatnonzero(known)
+        best = np.empty(len(far), np.int64)
+        least = np.empty(len(far))
+        squares = (vectors[near] ** 2).sum(axis=1)
+        for part in np.array_split(np.arange(len(far)), -(-len(far) // BATCH)):
+            apart = squares - 2 * vectors[far[part]] @ vectors[near].T
+            best[part] = apart.argmin(axis=1)
+            least[part] = apart.min(axis=1) + (vectors[far[part]] ** 2).sum(axis=1)
+        # Each node gets one more edge at a time, to the nearest of those that need it.
+        order = np.lexsort((least, best))
+        origins, first = np.unique(best[order], return_index=True)
+        edges = np.full((len(vectors), 1), -1, np.int64)
+        edges[near[origins], 0] = far[order[first]]
+        graph = np.hstack([graph, edges])
+        _reached(graph, known, far[order[first]])
     return graph
 
 
@@ -158,10 +193,13 @@ def build_index(vectors: DataFrame, k: int, id_column: str = "vec_id", vector_co
     def graphs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rows = list(batches)
         for _, shard in pd.concat(rows).groupby("width") if rows else ():
-            shard = shard.assign(node=range(len(shard)))
-            yield shard.assign(neighbours=list(build_graph(_level(np.stack(shard["vector"])))))
+            lengths = np.linalg.norm(np.stack(shard["vector"]), axis=1)
+            bands = np.minimum(np.log(lengths.max() / lengths) // np.log(LENGTH_RATIO), LENGTH_BANDS - 1).astype(int)
+            for band, part in shard.groupby(bands):
+                part = part.assign(band=band, node=range(len(part)))
+                yield part.assign(neighbours=list(build_graph(_level(np.stack(part["vector"])))))
 
-    schema = "vector array<double>, ids array<bigint>, shard int, width int, node int, neighbours array<bigint>"
+    schema = "vector array<double>, ids array<bigint>, shard int, width int, band int, node int, neighbours array<bigint>"
     # One task for each shard: grouping by key would deal several shards to some tasks and none to others.
     return cut_lineage(placed.repartitionById(shards, "shard").mapInPandas(graphs, schema), "graph")
 
@@ -180,9 +218,9 @@ def search(index: DataFrame, queries: DataFrame, k: int, id_column: str = "vec_i
     asked = asked.join(shards, F.col("width") == F.col("of"))
     nodes = index.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
 
-    def nearest(shard: pd.DataFrame, block: pd.DataFrame) -> pd.DataFrame:
+    def nearest(whole: pd.DataFrame, block: pd.DataFrame) -> pd.DataFrame:
         parts = []
-        if len(shard) and len(block):
+        for _, shard in whole.groupby("band") if len(block) else ():
             shard = shard.sort_values("node")
             exact, graph = np.stack(shard["vector"]), np.stack(shard["neighbours"])
             level, ids = _level(exact), shard["ids"].tolist()

@@ -227,3 +227,48 @@ def test_vector_search_recall_and_odd_vectors(spark):
         assert [r[0] for r in mine] == list(range(1, 21)) and all(abs(s - scores[i]) < 1e-9 for _, i, s in mine)
         hits += len(set(best) & {i for _, i, _ in mine})
     assert hits >= 0.9 * 35 * 20 and len(found) == 35 * 20
+
+
+def _recall(spark, made, k=20):
+    vectors = spark.createDataFrame([(i, v.tolist(), 0) for i, v in enumerate(made)], "vec_id long, embedding array<double>, node int")
+    found = vector_search.search(vector_search.build_index(vectors, k=k), vectors.where("vec_id % 20 = 0"), k=k).collect()
+    hits = total = 0
+    for query in range(0, len(made), 20):
+        scores = made @ made[query]
+        scores[query] = -np.inf
+        mine = {r.vec_id for r in found if r.query_id == query}
+        assert len(mine) == min(k, len(made) - 1)
+        hits += len(mine & set(np.argsort(-scores, kind="stable")[:k].tolist()))
+        total += len(mine)
+    return hits / total
+
+
+def test_vectors_of_uneven_length_in_several_shards(spark, monkeypatch):
+    draw = np.random.default_rng(5)
+    made = draw.normal(size=(3000, 24)) * np.exp(draw.normal(0, 1.5, (3000, 1)))
+    assert _recall(spark, made) >= 0.9
+    monkeypatch.setattr(vector_search, "SHARD_VECTORS", 800)
+    assert _recall(spark, made) >= 0.9
+
+
+def test_small_tables_return_every_candidate(spark):
+    draw = np.random.default_rng(7)
+    for _ in range(3):  # tight groups, which a graph can leave apart
+        made = np.repeat(draw.normal(size=(3, 8)), 5, axis=0) + draw.normal(0, 1e-3, (15, 8))
+        assert _recall(spark, made) == 1
+
+
+def test_every_vector_can_be_reached():
+    draw = np.random.default_rng(9)
+    for n in (1, 2, 15, 300):
+        for _ in range(20):
+            made = (np.repeat(draw.normal(size=(3, 6)), -(-n // 3), axis=0)[:n] + draw.normal(0, 1e-3, (n, 6))).astype(np.float32)
+            graph = vector_search.build_graph(made)
+            known = np.zeros(n, bool)
+            vector_search._reached(graph, known, np.array([vector_search.central(made)]))
+            assert known.all()
+
+
+def test_an_empty_index_has_no_neighbours(spark):
+    vectors = spark.createDataFrame([(1, [1.0, 2.0])], "vec_id long, embedding array<double>")
+    assert vector_search.search(vector_search.build_index(vectors.limit(0), k=3), vectors, k=3).count() == 0
