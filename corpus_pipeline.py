@@ -10,34 +10,49 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clinicstats.llm import jaccard_join, language_id, secret_scan, sentencepiece_codec, source_mix
 from clinicstats.sources.tables import cut_lineage, read_table
 
 
+def _whole(docs: DataFrame) -> Column:
+    """Every column of ``docs`` as one, so that no stage touches a caller's column by its name."""
+    return F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc")
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents in which a language is recognised; those without text or letters go."""
+    """Documents in which a language is recognised; those without text or letters go.
+
+    Languages are learned from the table's own labels.  Without any label no language can
+    be told, and no document stays.  Repeated rows are judged alike.
+    """
     model = language_id.fit_languages(docs)
-    judged = language_id.identify(docs, model)
-    return judged.where(F.col("lang_pred") != language_id.UNDETERMINED).select(*docs.columns)
+    judged = language_id.identify(docs.select(_whole(docs), "text"), model)
+    return judged.where(F.col("lang_pred") != language_id.UNDETERMINED).select("doc.*")
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The document with the smallest id of every group of near duplicates."""
+    """The document with the smallest id of every group of near duplicates.
+
+    Of rows that share an id one stays; rows without an id can't be told apart and all stay.
+    Documents without words are no one's duplicates.
+    """
     groups = jaccard_join.near_duplicates(docs)
     stay = groups.where("doc_id = component_id").select("doc_id").distinct()
-    # Of rows that share an id one stays; rows without an id can't be told apart and all stay.
-    place = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.xxhash64("text")))
-    named = docs.join(stay.hint("merge"), "doc_id", "left_semi").withColumn("_place", place).where("_place = 1")
-    return named.select(*docs.columns).unionByName(docs.where("doc_id IS NULL"))
+    rows = docs.select(_whole(docs), "doc_id", F.xxhash64("text").alias("hash"))
+    place = F.row_number().over(Window.partitionBy("doc_id").orderBy("hash"))
+    named = rows.join(stay.hint("merge"), "doc_id", "left_semi").withColumn("place", place).where("place = 1")
+    return named.select("doc.*").unionByName(docs.where("doc_id IS NULL"))
 
 
 def blot_out_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """All documents, with a placeholder for every secret."""
-    found = secret_scan.find_secrets(docs).withColumn("text", secret_scan.redact(F.col("text"), F.col("secrets")))
-    return found.withColumn("n_chars", F.when(F.size("secrets") > 0, F.length("text").cast("bigint")).otherwise(F.col("n_chars"))).select(*docs.columns)
+    """All documents, with a placeholder for every secret; ``n_chars`` follows the text."""
+    found = secret_scan.find_secrets(docs.select(_whole(docs), "text", "source"))
+    found = found.withColumn("text", secret_scan.redact(F.col("text"), F.col("secrets")))
+    changed = {"text": F.col("text"), "n_chars": F.when(F.size("secrets") > 0, F.length("text").cast("bigint")).otherwise(F.col("doc.n_chars"))}
+    return found.select(*[changed.get(c, F.col(f"doc.`{c}`")).alias(c) for c in docs.columns])
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
