@@ -262,12 +262,15 @@ def collocations(docs: DataFrame, least: int = 100, longest: int = 5, top: int =
     slices = _slices(rows)
     entries = slices.select("slice", "lang", F.posexplode(F.arrays_zip("words", "counts")).alias("code", "entry")).select("slice", "lang", (F.col("code") + 1).alias("code"), "entry.words", "entry.counts")
     everywhere = Window.partitionBy("lang", "words")
-    frequent = entries.withColumn("a", F.sum("counts").over(everywhere)).withColumn("new", (F.col("slice") == F.min("slice").over(everywhere)).cast("bigint")).where(F.col("a") >= least)
-    # Frequent words come first, so most numbers are small; each slice's entry of a word gets the word's number.
-    order = ["seldom", "lang", "word", "slice"]
-    frequent = in_ranges(frequent.select("slice", "lang", "code", F.col("words").alias("word"), "a", "new", (-F.col("a")).alias("seldom")), [], order)
-    frequent = cut_lineage(running(frequent, [], order, F.col("new"), F.sum, "number"), "frequent-words")
-    vocabulary = frequent.where("new = 1").select("lang", "word", "a", "number")
+    frequent = entries.withColumn("a", F.sum("counts").over(everywhere)).where(F.col("a") >= least)
+    frequent = cut_lineage(frequent.select("slice", "lang", "code", F.col("words").alias("word"), "a"), "frequent-words")
+    # Frequent words come first, so most numbers are small.
+    order = ["seldom", "lang", "word"]
+    vocabulary = in_ranges(frequent.groupBy("lang", "word").agg(F.max("a").alias("a"), F.max(-F.col("a")).alias("seldom")), [], order)
+    vocabulary = cut_lineage(running(vocabulary, [], order, F.lit(1).cast("bigint"), F.sum, "number").select("lang", "word", "a", "number"), "vocabulary")
+    # A word's number goes to its entry in every slice.
+    named = frequent.select("slice", "lang", "word", "code", F.lit(None).cast("bigint").alias("number")).unionByName(vocabulary.drop("a"), allowMissingColumns=True)
+    frequent = named.withColumn("number", F.max("number").over(Window.partitionBy("lang", "word"))).where("slice IS NOT NULL")
     shape = Shape(longest, 4 if vocabulary.count() < 1 << 32 else 8)
     numbers = frequent.groupBy("slice").agg(F.collect_list(F.struct("code", "number")).alias("numbers"))
     phrases = _phrases(slices.select("slice", "codes"), cut_lineage(numbers, "word-numbers"), shape, least)
