@@ -9,6 +9,7 @@ order and never holds more than the runs that are open.
 
 from __future__ import annotations
 
+import zlib
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -29,12 +30,22 @@ BYTES = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t.,;:!?\x0b\x0c\r", b"abcde
 SLICE_BYTES = 8 << 20
 WORDS_AT_ONCE = 200_000
 CONTAINER = 25_000
-MOST_PHRASES = 500_000  # in one task's trie
-MERGED_AT_ONCE = 500_000
+MOST_PHRASES = 300_000  # in one task's trie
+MERGED_AT_ONCE = 300_000
 SAMPLED_SLICES = 64
 SAMPLED_KEYS = 200  # of each of a sampled slice's steps
 
 
+def packed(values: np.ndarray) -> bytes:
+    """Values compressed byte by byte: all first bytes, then all second ones, which are much alike."""
+    return zlib.compress(values.view(np.uint8).reshape(len(values), -1).T.tobytes(), 1)
+
+
+def unpacked(data: bytes, kind: np.dtype | type) -> np.ndarray:
+    kind = np.dtype(kind)
+    return np.ascontiguousarray(np.frombuffer(zlib.decompress(data), np.uint8).reshape(kind.itemsize, -1).T).view(kind).ravel()
+
+
 @dataclass(frozen=True)
 class Shape:
     """Phrases of up to ``longest`` words, as keys of ``width`` bytes a word; 0 is no word."""
@@ -57,13 +68,6 @@ class Shape:
                 rows[rows[:, place - 1] == 0, place] = 0
             yield rows.astype(f">u{self.width}").view(self.key).ravel()
 
-    def pack(self, keys: np.ndarray) -> bytes:
-        """Keys byte by byte: all first bytes, then all second ones; sorted keys compress well so."""
-        return keys.view(np.uint8).reshape(len(keys), -1).T.tobytes()
-
-    def unpack(self, data: bytes) -> np.ndarray:
-        return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(self.key.itemsize, -1).T).view(self.key).ravel()
-
 
 class PhraseTrie:
     """Counts of phrase keys in hash containers, each for the keys from a prefix up to the next container's."""
@@ -125,7 +129,7 @@ def _slices(docs: DataFrame) -> DataFrame:
                 counts = np.bincount(codes, minlength=int(real.sum()) + 1)[1:]
                 if not len(counts):
                     continue
-                yield pa.RecordBatch.from_pylist([{"slice": number, "lang": lang, "total": int(counts.sum()), "words": words.filter(pa.array(real)).to_pylist(), "counts": counts.tolist(), "codes": codes.view(np.uint8).reshape(-1, 4).T.tobytes()}],
+                yield pa.RecordBatch.from_pylist([{"slice": number, "lang": lang, "total": int(counts.sum()), "words": words.filter(pa.array(real)).to_pylist(), "counts": counts.tolist(), "codes": packed(codes)}],
                                                  schema=pa.schema([("slice", pa.int64()), ("lang", pa.string()), ("total", pa.int64()), ("words", pa.list_(pa.string())), ("counts", pa.list_(pa.int64())), ("codes", pa.binary())]))
                 number += 1
 
@@ -136,7 +140,7 @@ def _keys(batches: Iterator[pa.RecordBatch], shape: Shape) -> Iterator[np.ndarra
     """Phrase keys of slices given as (codes, numbers): their words' codes and the frequent ones' numbers."""
     for batch in batches:
         for codes, pairs in zip(batch.column("codes"), batch.column("numbers")):
-            own = np.frombuffer(codes.as_py(), np.uint8).reshape(4, -1).T.copy().view(np.uint32).ravel()
+            own = unpacked(codes.as_py(), np.uint32)
             known = np.zeros(int(own.max(initial=0)) + 1, f"u{shape.width}")
             known[pairs.values.field("code").to_numpy()] = pairs.values.field("number").to_numpy()
             yield from shape.windows(known[own])
@@ -157,13 +161,13 @@ def _borders(slices: DataFrame, shape: Shape, parts: int) -> np.ndarray:
     return np.unique(np.array([keys[len(keys) * i // parts] for i in range(1, parts)] if keys else [], shape.key))
 
 
-def _run(shape: Shape, part: int, keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
-    row = {"part": part, "low": keys[0], "keys": shape.pack(keys), "counts": counts.view(np.uint8).reshape(-1, 8).T.tobytes()}
+def _run(part: int, keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+    row = {"part": part, "low": keys[0], "keys": packed(keys), "counts": packed(counts)}
     return pa.RecordBatch.from_pylist([row], schema=pa.schema([("part", pa.int32()), ("low", pa.binary()), ("keys", pa.binary()), ("counts", pa.binary())]))
 
 
 def _open_run(shape: Shape, row: dict) -> tuple[np.ndarray, np.ndarray]:
-    return shape.unpack(row["keys"]), np.frombuffer(row["counts"], np.uint8).reshape(8, -1).T.copy().view(np.int64).ravel()
+    return unpacked(row["keys"], shape.key), unpacked(row["counts"], np.int64)
 
 
 def _merge(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -205,7 +209,7 @@ def _phrases(slices: DataFrame, numbers: DataFrame, shape: Shape, least: int) ->
                 cuts = [0, *np.searchsorted(keys, borders).tolist(), len(keys)]
                 for part, (a, b) in enumerate(zip(cuts, cuts[1:])):
                     if b > a:
-                        yield _run(shape, part, keys[a:b], counts[a:b])
+                        yield _run(part, keys[a:b], counts[a:b])
 
         for keys in _keys(batches, shape):
             trie.add(keys)
