@@ -11,8 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clinicstats.operators import arrivals, cleaning, models, upload_audit, departments, derive, history, patients, profile, reports, retention, return_visits, timeseries
-from clinicstats.plans import cleaning_jobs, current_tables, exports, report_suite, star_schema
+from clinicstats.operators import arrivals, cleaning, models, upload_audit, departments, derive, history, open_data, patients, profile, queues, repair, reports, retention, return_visits, timeseries
+from clinicstats.plans import cleaning_jobs, clinic_settlement as settlement, current_tables, exports, patient_master as master, report_suite, star_schema
 from clinicstats.sources import csv_io, synth, uploads
 from clinicstats.streaming import jobs as streams
 from clinicstats.streaming.landing import replay, run_available
@@ -606,3 +606,33 @@ def patient_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 def predict_return_visit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each visit is to be followed by another within 30 days."""
     return return_visits.return_probabilities(_clean(spark, data_dir))
+
+
+# --- waits, publication, master data and settlement ---------------------------------
+
+
+def doctor_queue_waits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated waits per doctor and day, with five minutes for each patient."""
+    return queues.doctor_queue_waits(_clean(spark, data_dir), 5)
+
+
+def open_data_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts for open data with ten patients or more in each group, written to shared storage."""
+    return write_parquet(open_data.open_data_counts(_clean(spark, data_dir), 10), new_run_dir(spark, "open_data_counts"))
+
+
+def repair_registrations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current registrations with gaps filled from other records, written to shared storage."""
+    repaired = repair.repair_registrations(_clean(spark, data_dir), read_table(spark, data_dir, "doctors"))
+    return write_parquet(repaired, new_run_dir(spark, "repair_registrations"))
+
+
+def patient_master(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One record per identified patient of desks and clinics, written to shared storage."""
+    patients_now = master.patient_master(_registrations(spark, data_dir), read_table(spark, data_dir, "registration_uploads"))
+    return write_parquet(patients_now, new_run_dir(spark, "patient_master"))
+
+
+def clinic_settlement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Registrations and fees that each clinic uploaded per month, each registration once."""
+    return settlement.clinic_settlement(read_table(spark, data_dir, "registration_uploads"))

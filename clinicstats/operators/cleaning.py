@@ -41,7 +41,7 @@ FLAG_CODES = {"true": True, "1": True, "false": False, "0": False}
 AGE_MIN, AGE_MAX = 0, 120
 
 
-def clean_registrations(current: DataFrame) -> DataFrame:
+def clean_registrations(current: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Typed, trimmed values that analyses can group on safely.
 
     Text is trimmed (U+3000 included) and empty text becomes NULL.
@@ -49,6 +49,7 @@ def clean_registrations(current: DataFrame) -> DataFrame:
     else but 男/女 to NULL; ages outside 0-120 become NULL; the first-visit
     flag becomes a boolean (true/1, false/0, case ignored); the time text
     becomes the timestamp it names, or NULL.  Cleaning twice changes nothing.
+    Further columns named in ``keep`` stay as they are.
     """
     gender = F.create_map(*[F.lit(x) for pair in GENDER_CODES.items() for x in pair])[trim_ws("gender")]
     flag = F.create_map(*[F.lit(x) for pair in FLAG_CODES.items() for x in pair])[F.lower(trim_ws("is_first_visit"))]
@@ -64,6 +65,7 @@ def clean_registrations(current: DataFrame) -> DataFrame:
         flag.alias("is_first_visit"),
         _clean_time(F.col("registration_time")).alias("registration_time"),
         "loaded_at",
+        *keep,
     )
 
 

@@ -39,19 +39,19 @@ def fee_cell(c: Column) -> Column:
     return F.when(c.rlike(DECIMAL_TEXT), F.round(c.try_cast("decimal(38,10)"), 2).try_cast("decimal(12,2)"))
 
 
-def parse_upload_lines(uploads: DataFrame) -> DataFrame:
+def parse_upload_lines(uploads: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """One typed registration row per data line, with its upload_id and line_no.
 
     A trailing carriage return is removed first; line 1 of each upload (the
     header, whatever it holds) and lines then empty are skipped.  Lines
-    uploaded twice give two rows.
+    uploaded twice give two rows.  Columns of ``uploads`` named in ``keep`` follow.
     """
     line = F.regexp_replace("line", "\r$", "")
-    data = uploads.select("upload_id", "line_no", line.alias("_line"), "received_at").where(
+    data = uploads.select("upload_id", "line_no", line.alias("_line"), "received_at", *keep).where(
         (F.col("line_no") != 1) & (F.col("_line") != "")
     )
-    return data.select("upload_id", "line_no", "received_at", F.from_csv("_line", _TEXT_SCHEMA, _CSV_OPTIONS).alias("f")).select(
-        "upload_id", "line_no", *_typed_fields(), "received_at"
+    return data.select("upload_id", "line_no", "received_at", *keep, F.from_csv("_line", _TEXT_SCHEMA, _CSV_OPTIONS).alias("f")).select(
+        "upload_id", "line_no", *_typed_fields(), "received_at", *keep
     )
 
 
