@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clinicstats.llm.ranges import join_groups
 from clinicstats.sources.tables import cut_lineage
 
 
@@ -12,16 +13,19 @@ def connected_components(links: DataFrame) -> DataFrame:
     """Rows (node, root) for every node of ``links`` (a, b); the root is the smallest node reachable.
 
     Alternates two steps until nothing changes: every node links its larger neighbours to
-    its smallest one, then its smaller neighbours and itself.  Each round is stored.
+    its smallest one, then its smaller neighbours and itself.  Each round is stored, and the
+    links of a node that has very many are spread over all tasks.
     """
     links = cut_lineage(links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links")
     state = None
     while True:
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        least = both.groupBy("a").agg(F.min("b").alias("least")).select("a", F.least("a", "least").alias("least"))
-        larger = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
-        least = larger.groupBy("a").agg(F.min("b").alias("least"))
-        joined = larger.join(least, "a")
+        least = both.groupBy("a").agg(F.min("b").alias("least"), F.count("b").alias("rows"))
+        least = cut_lineage(least.withColumn("least", F.least("a", "least")), "least")
+        larger = join_groups(both, least, "a", "rows").where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b"))
+        larger = cut_lineage(larger.distinct(), "larger")
+        least = cut_lineage(larger.groupBy("a").agg(F.min("b").alias("least"), F.count("b").alias("rows")), "least")
+        joined = join_groups(larger, least, "a", "rows")
         smaller = joined.where("b != least").select(F.col("b").alias("a"), F.col("least").alias("b"))
         links = cut_lineage(smaller.unionByName(least.select("a", F.col("least").alias("b"))).distinct(), "links")
         now = links.agg(F.count("a"), F.sum(F.xxhash64("a", "b").cast("decimal(20,0)"))).first()

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clinicstats.llm.components import connected_components
+from clinicstats.llm.ranges import join_groups
 from clinicstats.llm.text_batches import mixed, text_slices
 from clinicstats.llm.word_hashes import CELL_BITS, recurrence, recurrence_sketch, run_hashes, word_hashes
 from clinicstats.sources.tables import cut_lineage
@@ -30,6 +31,7 @@ SHINGLE_WORDS = 5
 # Two sets are linked if 100 * common >= PERCENT * together.
 PERCENT = 75
 BLOCK_SETS = 256
+SHARE_SETS = 16 * BLOCK_SETS  # sets of a large group that meet their pivot in one task
 RINGS = 8  # of distance 1 / 8; linked sets are two rings apart at most
 COLUMNS = 8192  # shingles compared at a time
 
@@ -89,24 +91,25 @@ def _blocks(members: DataFrame) -> DataFrame:
 
     Adds ``task``, ``own`` and ``other``: the set's block and the one it meets.
     """
-    counts = members.groupBy("root").agg(F.count("key").alias("sets"))
+    counts = cut_lineage(members.groupBy("root").agg(F.count("key").alias("sets")), "group-sizes")
     packs = F.lit(-(-members.count() // (8 * BLOCK_SETS)) or 1)
-    placed = members.join(counts, "root")
+    placed = join_groups(members, counts, "root", "sets")
     small = placed.where(F.col("sets") <= BLOCK_SETS).select(*members.columns, F.pmod(F.xxhash64("root"), packs).cast("string").alias("task"), F.lit("").alias("own"), F.lit("").alias("other"))
-    large = placed.where(F.col("sets") > BLOCK_SETS)
-    # A group's root is one of its sets and serves as the pivot.
-    pivots = large.where("key = root").select("root", F.col("shingles").alias("pivot"), F.col("n").alias("pivot_n"))
+    shares = F.ceil(F.col("sets") / SHARE_SETS)
+    large = placed.where(F.col("sets") > BLOCK_SETS).withColumn("share", F.pmod(F.xxhash64("key"), shares))
+    # A group's root is one of its sets and serves as the pivot; every share of the group gets a copy.
+    pivots = large.where("key = root").select("root", F.col("shingles").alias("pivot"), F.col("n").alias("pivot_n"), F.explode(F.sequence(F.lit(0).cast("bigint"), shares - 1)).alias("share"))
     common = F.size(F.array_intersect("shingles", "pivot"))
-    ringed = large.join(pivots, "root").withColumn("ring", F.floor(RINGS * (1 - common / (F.col("n") + F.col("pivot_n") - common))).cast("int"))
+    ringed = large.join(pivots, ["root", "share"]).withColumn("ring", F.floor(RINGS * (1 - common / (F.col("n") + F.col("pivot_n") - common))).cast("int"))
     ringed = cut_lineage(ringed.select(*members.columns, "ring"), "rings")
-    slots = ringed.groupBy("root", "ring").agg(F.ceil(F.count("key") / BLOCK_SETS).cast("int").alias("slots"))
-    rings = slots.groupBy("root").agg(F.collect_list(F.struct("ring", "slots")).alias("rings"))
+    slots = ringed.groupBy("root", "ring").agg(F.count("key").alias("sets")).withColumn("slots", F.ceil(F.col("sets") / BLOCK_SETS).cast("int"))
+    rings = cut_lineage(slots.groupBy("root").agg(F.collect_list(F.struct("ring", "slots")).alias("rings"), F.sum("sets").alias("sets")), "ring-sizes")
     reach = -(-RINGS * (100 - PERCENT) // 100)
     near = F.filter("rings", lambda r: F.abs(r["ring"] - F.col("ring")) <= reach)
     blocks = F.flatten(F.transform(near, lambda r: F.transform(F.sequence(F.lit(1), r["slots"]), lambda s: F.format_string("%d.%06d", r["ring"], s))))
     own_slots = F.get(F.filter("rings", lambda r: r["ring"] == F.col("ring")), F.lit(0))["slots"]
     met = (
-        ringed.join(rings, "root")
+        join_groups(ringed, rings, "root", "sets")
         .withColumn("own", F.format_string("%d.%06d", "ring", (F.pmod(F.xxhash64("key"), own_slots) + 1).cast("int")))
         .withColumn("other", F.explode(blocks))
     )
@@ -168,16 +171,16 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     candidates = rows.where("shingles IS NOT NULL").dropDuplicates(["key"]).select("key", "n", "shingles", "rare")
     candidates = cut_lineage(candidates.join(sets.select("key", "copies"), "key"), "candidates")
     # Every set of a region is tied to the region's first set.
-    regions = candidates.select("key", F.explode("rare").alias("region"))
-    firsts = regions.groupBy("region").agg(F.min("key").alias("first"), F.count("key").alias("sets")).where("sets > 1")
-    groups = connected_components(regions.join(firsts, "region").select(F.col("key").alias("a"), F.col("first").alias("b")))
+    regions = cut_lineage(candidates.select("key", F.explode("rare").alias("region")), "regions")
+    firsts = cut_lineage(regions.groupBy("region").agg(F.min("key").alias("first"), F.count("key").alias("sets")).where("sets > 1"), "shared-regions")
+    groups = connected_components(join_groups(regions, firsts, "region", "sets").select(F.col("key").alias("a"), F.col("first").alias("b")))
     members = cut_lineage(groups.select(F.col("node").alias("key"), "root").join(candidates.drop("rare"), "key").select("root", "key", "n", "copies", "shingles"), "members")
     compared = cut_lineage(_blocks(members).groupBy("task").applyInPandas(_compare, "a binary, b binary, links bigint"), "compared")
     roots = connected_components(compared)
     linked = sets.join(roots.select(F.col("node").alias("key"), "root"), "key", "left").withColumn("root", F.coalesce("root", "key"))
     links = compared.groupBy(F.col("a").alias("key")).agg(F.sum("links").alias("links"))
     smallest = linked.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    named = linked.join(smallest, "root").join(links, "key", "left").select("key", "component_id", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
-    some = rows.where("n > 0").join(named, "key").select("id", "n", "component_id", "n_links")
+    named = linked.join(smallest, "root").join(links, "key", "left").select("key", "copies", "component_id", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
+    some = join_groups(rows.where("n > 0").select("key", "id", "n"), cut_lineage(named, "components"), "key", "copies").select("id", "n", "component_id", "n_links")
     none = rows.where("n = 0").select("id", "n", F.col("id").alias("component_id"), F.lit(0).cast("bigint").alias("n_links"))
     return some.unionByName(none).withColumnsRenamed({"id": id_column, "n": "n_shingles"})

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from clinicstats.llm import jaccard_join, language_id, passage_dedup, secret_scan, source_mix, url_filter, vector_search, winnowing
+from clinicstats.llm import components, jaccard_join, language_id, passage_dedup, ranges, secret_scan, source_mix, url_filter, vector_search, winnowing
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -53,9 +53,21 @@ def test_near_duplicates_match_brute_force(docs, rows):
 def test_large_groups_are_compared_in_blocks(docs, rows, monkeypatch):
     whole = sorted(map(tuple, jaccard_join.near_duplicates(docs, cell_bits=16).collect()))
     monkeypatch.setattr(jaccard_join, "BLOCK_SETS", 1)
+    monkeypatch.setattr(jaccard_join, "SHARE_SETS", 2)
+    monkeypatch.setattr(ranges, "LARGE_GROUPS", 3)  # some groups are spread, others aren't
     assert sorted(map(tuple, jaccard_join.near_duplicates(docs, cell_bits=4).collect())) == whole
 
 
+def test_components_of_hubs_chains_and_pairs(spark, monkeypatch):
+    monkeypatch.setattr(ranges, "LARGE_GROUPS", 3)
+    hub = [(1000, i) for i in range(1001, 1400)]
+    chain = [(i, i + 1) for i in range(20)]
+    links = spark.createDataFrame([*hub, *chain, (20, 1399), (5000, 4000), (4000, 5000), (7, 7), (9000, 9000)], "a long, b long")
+    got = {r.node: r.root for r in components.connected_components(links).collect()}
+    assert got == {**dict.fromkeys([*range(21), *range(1000, 1400)], 0), 4000: 4000, 5000: 4000}
+    assert components.connected_components(links.limit(0)).count() == 0
+
+
 def test_passages_match_brute_force(docs, rows):
     words = [WORD.findall(text or "") for _, text, _ in rows]
     first: dict = {}
