@@ -55,10 +55,9 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Places of secrets in every document, counted by kind."""
-    docs = read_table(spark, data_dir, "documents").select("doc_id", "source", "text")
-    found = secret_scan.find_secrets(docs)
+    found = secret_scan.find_secrets(read_table(spark, data_dir, "documents"), columns=["doc_id"])
     counts = [F.size(F.filter("secrets", lambda s, n=n: s["kind"] == n)).cast("bigint").alias(f"n_{secret_scan.KINDS[n][0]}") for n in range(3)]
-    named = F.filter("secrets", lambda s: s["kind"] < 3)
+    named = F.filter("secrets", lambda s: s["kind"] != secret_scan.OPAQUE)
     copied = F.size(F.filter("secrets", lambda s: s["copied"])).alias("n_copied")
     return found.select("doc_id", *counts, F.sha2(secret_scan.span_text(named), 256).alias("base_sha256"), secret_scan.span_text(F.col("secrets")).alias("spans"), copied)
 

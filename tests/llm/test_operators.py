@@ -145,6 +145,43 @@ def test_a_secret_in_many_texts_of_one_owner_is_live(spark):
     assert [tuple(r) for r in found.collect()] == [([False, False], "key [secret] or [secret]")] * 25
 
 
+def test_a_value_of_one_owner_that_few_others_copied_is_live(spark):
+    # Made-up credential: 100 repositories of one owner, one each of five others.
+    value = "Zx9" + "q7Lm2Kp0Rt5Vw8Yb3Nc6Hd1"
+    texts = [(i, value, "a" if i < 100 else f"o{i}") for i in range(105)]
+    found = secret_scan.find_secrets(spark.createDataFrame(texts, "doc_id long, text string, source string"))
+    assert found.where("size(secrets) = 1").count() == 105
+    spread = secret_scan.find_secrets(spark.createDataFrame(texts[95:], "doc_id long, text string, source string"))
+    assert spread.where("size(secrets) = 0").count() == 10
+    assert secret_scan.find_secrets(spark.createDataFrame(texts[95:], "doc_id long, text string, source string"), live_share=1.0).where("size(secrets) = 1").count() == 10
+
+
+def test_secrets_match_plain_patterns(spark):
+    # Made-up texts, dense with almost-secrets.
+    draw = random.Random(11)
+    pieces = ["password", "Token", "api_key", "apikey", "secret", "passwd", '"', "'", " ", "  ", ":", "=", "AKIA", "AKIA" + "Q7" * 8, "ab12" * 6, "ab12" * 5, "hunter22", "x", "-", "é", "\U0001f600", "\n", "Zx9q7Lm2Kp0Rt5Vw8Yb3Nc6Hd1", "F", "0"]
+    texts = ["".join(draw.choices(pieces, k=draw.randint(0, 60))) for _ in range(400)]
+    texts += ["", None, "token=abcdef " * 20_000, "x" * 300_000, texts[5], texts[5]]
+    plain = {
+        "assign": (r"""(?i:(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+))""", 2, 6),
+        "access": (r"AKIA[A-Z0-9]+", 0, 20),
+        "hex": (r"[0-9a-f]+", 0, 24),
+    }
+
+    def expected(text):
+        named = [(m.start(), n, m.end()) for n, (p, group, least) in enumerate(plain.values()) for m in re.finditer(p, text, re.A) if len(m[group]) >= least]
+        runs = [m for m in re.finditer(r"[A-Za-z0-9+/_-]+", text) if len(m[0]) >= 24 and all(re.search(c, m[0]) for c in ("[a-z]", "[A-Z]", "[0-9]"))]
+        apart = [(m.start(), 3, m.end()) for m in runs if not any(a < m.end() and m.start() < b for a, _, b in named)]
+        return sorted(named + apart)
+
+    docs = spark.createDataFrame([(i, t, "one", "kept") for i, t in enumerate(texts)], "doc_id long, text string, source string, row string").repartition(5)
+    got = {r.doc_id: [(s.start, s.kind, s.end) for s in r.secrets] for r in secret_scan.find_secrets(docs, columns=["doc_id", "row"]).where("row = 'kept'").collect()}
+    assert got == {i: expected(t or "") for i, t in enumerate(texts)}
+    assert sum(map(len, got.values())) > 20_500
+    assert secret_scan.find_secrets(docs.limit(0)).columns == ["doc_id", "text", "source", "row", "secrets"]
+    assert secret_scan.find_secrets(docs.limit(0)).count() == 0
+
+
 def test_urls(spark):
     urls = ["http://a.org/x", "https://Sub.Example.org/es/1?x", "http://example.org/en/12", "http://com/de/", "x.com/fr/", None, "a://b://c/d", "http://notorg/", "http://org"]
     train = spark.createDataFrame([(f"http://s{i}.{t}/{'9' * 12 if t == 'bad' else 'page'}", t == "bad") for i in range(60) for t in ("bad", "good")], "url string, blocked boolean")
