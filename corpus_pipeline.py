@@ -49,8 +49,8 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir:
 
 def blot_out_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """All documents, with a placeholder for every secret; ``n_chars`` follows the text."""
-    found = secret_scan.find_secrets(docs.select(_whole(docs), "text", "source"))
-    found = found.withColumn("text", secret_scan.redact(F.col("text"), F.col("secrets")))
+    found = secret_scan.find_secrets(docs.select(_whole(docs), "text", "source", "doc_id"), columns=["doc"])
+    found = found.withColumn("text", secret_scan.redact(F.col("doc.text"), F.col("secrets")))
     changed = {"text": F.col("text"), "n_chars": F.when(F.size("secrets") > 0, F.length("text").cast("bigint")).otherwise(F.col("doc.n_chars"))}
     return found.select(*[changed.get(c, F.col(f"doc.`{c}`")).alias(c) for c in docs.columns])
 
