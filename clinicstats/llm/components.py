@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clinicstats.sources.tables import cut_lineage
@@ -11,21 +11,22 @@ from clinicstats.sources.tables import cut_lineage
 def connected_components(links: DataFrame) -> DataFrame:
     """Rows (node, root) for every node of ``links`` (a, b); the root is the smallest node reachable.
 
-    Alternates two steps until nothing changes: every node links its larger neighbours to
-    its smallest one, then its smaller neighbours and itself.  Each round is stored.
+    Alternates two steps until no link moves: every node links its larger neighbours to
+    its smallest one, then its smaller neighbours and itself.  Each step shuffles the links
+    once, and their number never grows.  Each round is stored.
     """
     links = cut_lineage(links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links")
-    state = None
-    while True:
-        both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        least = both.groupBy("a").agg(F.min("b").alias("least")).select("a", F.least("a", "least").alias("least"))
-        larger = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
-        least = larger.groupBy("a").agg(F.min("b").alias("least"))
-        joined = larger.join(least, "a")
-        smaller = joined.where("b != least").select(F.col("b").alias("a"), F.col("least").alias("b"))
-        links = cut_lineage(smaller.unionByName(least.select("a", F.col("least").alias("b"))).distinct(), "links")
-        now = links.agg(F.count("a"), F.sum(F.xxhash64("a", "b").cast("decimal(20,0)"))).first()
-        if now == state:
-            break
-        state = now
-    return links.select(F.col("a").alias("node"), F.col("b").alias("root")).unionByName(links.select(F.col("b").alias("node"), F.col("b").alias("root")).distinct())
+    of_node = Window.partitionBy("a")
+    moved = True
+    while moved:
+        both = links.select("a", "b").unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        larger = both.withColumn("least", F.least("a", F.min("b").over(of_node))).where("b > a")
+        larger = larger.select(F.col("b").alias("a"), F.col("least").alias("b"), (F.col("least") != F.col("a")).alias("moved"))
+        # One partitioning serves both the distinct links and each node's smallest neighbour.
+        larger = larger.repartition("a").groupBy("a", "b").agg(F.max("moved").alias("moved"))
+        smaller = larger.withColumn("least", F.min("b").over(of_node)).withColumn("other", F.col("b") != F.col("least"))
+        # The link to the smallest neighbour stays the node's own; the others become their neighbour's.
+        smaller = smaller.select(F.when(F.col("other"), F.col("b")).otherwise(F.col("a")).alias("a"), F.col("least").alias("b"), (F.col("moved") | F.col("other")).alias("moved"))
+        links = cut_lineage(smaller, "links")
+        moved = links.agg(F.max("moved")).first()[0]
+    return links.select(F.col("a").alias("node"), F.col("b").alias("root")).unionByName(links.select(F.col("b").alias("node"), F.col("b").alias("root"))).distinct()
