@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clinicstats.llm import collocations, exact_dedup, jaccard_join, language_id, passage_dedup, secret_scan, sentencepiece_codec, source_mix, token_counts, url_filter, vector_search, winnowing
@@ -56,10 +56,13 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Places of secrets in every document, counted by kind."""
     found = secret_scan.find_secrets(read_table(spark, data_dir, "documents"), columns=["doc_id"])
-    counts = [F.size(F.filter("secrets", lambda s, n=n: s["kind"] == n)).cast("bigint").alias(f"n_{secret_scan.KINDS[n][0]}") for n in range(3)]
+
+    def count(kind: int) -> Column:
+        return F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{secret_scan.KINDS[kind][0]}")
+
     named = F.filter("secrets", lambda s: s["kind"] != secret_scan.OPAQUE)
     copied = F.size(F.filter("secrets", lambda s: s["copied"])).alias("n_copied")
-    return found.select("doc_id", *counts, F.sha2(secret_scan.span_text(named), 256).alias("base_sha256"), secret_scan.span_text(F.col("secrets")).alias("spans"), copied)
+    return found.select("doc_id", *map(count, range(3)), F.sha2(secret_scan.span_text(named), 256).alias("base_sha256"), secret_scan.span_text(F.col("secrets")).alias("spans"), copied)
 
 
 def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

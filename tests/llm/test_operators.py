@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from clinicstats.llm import components, jaccard_join, language_id, passage_dedup, ranges, secret_scan, source_mix, url_filter, vector_search, winnowing
+from clinicstats.llm import components, jaccard_join, jobs, language_id, passage_dedup, ranges, secret_scan, source_mix, url_filter, vector_search, winnowing
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -137,6 +137,14 @@ def test_secrets_are_found_judged_and_blotted_out(spark):
     assert got[2] == ("", f"key {example} here") and got[9][0] == "access:0:20" and got[10] == ("", None) and got[11] == ("", "")
 
 
+def test_secrets_are_counted_by_kind(spark, scratch):
+    # Made-up credentials.
+    texts = [(0, "token=abcdefgh secret: hunter22", "a"), (1, "AKIA" + "B" * 16, "a"), (2, "0123456789ab" * 2, "b"), (3, None, None)]
+    spark.createDataFrame(texts, "doc_id long, text string, source string").write.parquet(f"{scratch}/documents.parquet")
+    got = {r.doc_id: (r.n_assign, r.n_access, r.n_hex) for r in jobs.document_secrets(spark, scratch).collect()}
+    assert got == {0: (2, 0, 0), 1: (0, 1, 0), 2: (0, 0, 1), 3: (0, 0, 0)}
+
+
 def test_a_secret_in_many_texts_of_one_owner_is_live(spark):
     # Made-up credentials.
     opaque, named = "Zx9" + "q7Lm2Kp0Rt5Vw8Yb3Nc6Hd1", "AKIA" + "B" * 16
