@@ -1,7 +1,8 @@
 """Exact near-duplicate join on word shingles in the Jaccard metric.
 
 1. Equal shingle sets become one.  A set with a partner shares three quarters of its
-   shingles or more with others; the rest of the sets drop out.
+   shingles or more with it, so some of its first ones, in any order, recur in other
+   sets; sets of which too few do drop out.
 2. Pivots and regions: the distance from a set to a single shingle is smallest if the set
    holds it, so a set lies in the regions of its shingles.  By the triangle inequality a
    partner lies in the region of one of its rarest quarter of them: only those are used.
@@ -18,6 +19,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,6 +36,11 @@ BLOCK_SETS = 256
 SHARE_SETS = 16 * BLOCK_SETS  # sets of a large group that meet their pivot in one task
 RINGS = 8  # of distance 1 / 8; linked sets are two rings apart at most
 COLUMNS = 8192  # shingles compared at a time
+FIRST_SHARE = 7  # one in so many shingles is looked at beyond those that a partner may lack
+MAP_BITS = 27  # 16 MB: a hundred million sets with possible partners
+TEXT_BYTES = 1 << 20  # text whose shingles are in memory at a time
+SHINGLES, SIZES = 0, 1  # kinds of packets
+_ITEM = np.dtype([("shingle", "<u4"), ("low", "<u4"), ("high", "<u2")])
 
 
 def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
@@ -54,36 +61,162 @@ def _needed(size: int) -> int:
     return -(-PERCENT * size // 100)
 
 
-def _sets(docs: DataFrame, cell_bits: int) -> DataFrame:
-    """Stored rows (id, n, key, shingles, rare): shingles only where a set may have partners."""
-    sketch = recurrence_sketch(docs, lambda batch: shingle_sets(batch.column("text")), 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), cell_bits)
-    shared = docs.sparkSession.sparkContext.broadcast(sketch)
+def _shared(size: int) -> int:
+    """Shingles that must recur among the first ones of a set of this size; see ``_first``."""
+    return 1 + size // FIRST_SHARE
+
+
+def _first(shingles: np.ndarray) -> np.ndarray:
+    """The smallest hashes of a set, of which it shares some with every partner.
+
+    Of all shingles a partner may lack those beyond ``_needed``, so with ``_shared`` more
+    than these both sets hold the same ``_shared`` smallest common ones, by the smaller set.
+    """
+    size = len(shingles)
+    return shingles[: size - _needed(size) + _shared(size)]
+
+
+def _tag(shingles: np.ndarray) -> tuple[np.uint64, np.uint64]:
+    """Two hashes of a whole set."""
+    return mixed(shingles).sum(), mixed(shingles * np.uint64(3) + np.uint64(len(shingles))).sum()
+
+
+def _places(tags: np.ndarray) -> np.ndarray:
+    """Bit of each set in the map of sets with possible partners."""
+    return (tags & np.uint64((1 << MAP_BITS) - 1)).astype(np.int64)
+
+
+def _partner_map(docs: DataFrame, segments: int) -> np.ndarray:
+    """One bit for each set that shares enough of its first shingles with other sets.
+
+    Tasks send (shingle, set) to the segment that counts the shingle's different sets.  The
+    segments name each set once for every shingle that recurs, and these are counted by set.
+    Only the map of sets comes to the driver: a corpus has few of them beside its shingles,
+    and sets that share a bit by chance are merely looked at again.
+    """
+    segments = min(1 << (segments - 1).bit_length(), 1 << 14)
+    # A shingle is told by 32 bits and its segment, a set by 48 bits.
+    sent, low_tag = np.uint64((segments << 32) - 1), np.uint64((1 << 48) - 1)
+
+    def packets(to: np.ndarray, items: np.ndarray, kind: int) -> pa.RecordBatch:
+        order = np.argsort(to.astype(np.uint16), kind="stable")
+        names, first = np.unique(to[order], return_index=True)
+        items = items[order]
+        packed = [items[a:b].tobytes() for a, b in zip(first, np.append(first[1:], len(items)))]
+        return pa.RecordBatch.from_arrays([pa.array(names, pa.int32()), pa.array([kind] * len(names), pa.int32()), pa.array(packed, pa.binary())], names=["segment", "kind", "packed"])
+
+    def by_set(tags: np.ndarray) -> np.ndarray:
+        return (_places(tags) * segments) >> MAP_BITS
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches, most=TEXT_BYTES):
+            sets = [s for s in shingle_sets(batch.column("text")) if len(s)]
+            if not sets:
+                continue
+            tags = np.array([_tag(s)[0] for s in sets], np.uint64) & low_tag
+            firsts = [np.unique(mixed(_first(s)) & sent) for s in sets]
+            values, owners = np.concatenate(firsts), np.repeat(tags, [len(f) for f in firsts])
+            items = np.empty(len(values), _ITEM)
+            items["shingle"] = values.astype(np.uint32)
+            items["low"], items["high"] = owners.astype(np.uint32), (owners >> np.uint64(32)).astype(np.uint16)
+            yield packets((values >> np.uint64(32)).astype(np.int64), items, SHINGLES)
+            # What a set has to share follows from its size; shingles that look alike here count once.
+            least = [_shared(_needed(len(s))) - len(_first(s)) + len(f) for s, f in zip(sets, firsts)]
+            yield packets(by_set(tags), np.stack([tags.astype(np.int64), least], 1), SIZES)
+
+    def recurring(part: pd.DataFrame) -> pd.DataFrame:
+        if part["kind"].iloc[0] == SIZES:
+            return part
+        items = np.frombuffer(b"".join(part["packed"]), _ITEM)
+        tags = items["low"].astype(np.uint64) | items["high"].astype(np.uint64) << np.uint64(32)
+        order = np.lexsort((tags, items["shingle"]))
+        tags, shingles = tags[order], items["shingle"][order]
+        same = shingles[1:] == shingles[:-1]
+        fresh = np.append(True, ~same | (tags[1:] != tags[:-1]))  # copies of a set count once
+        tags, shingles = tags[fresh], shingles[fresh]
+        same = shingles[1:] == shingles[:-1]
+        tags = tags[np.append(False, same) | np.append(same, False)]
+        return packets(by_set(tags), tags, SHINGLES).to_pandas()
+
+    def mark(part: pd.DataFrame) -> pd.DataFrame:
+        sizes = np.frombuffer(b"".join(part.loc[part["kind"] == SIZES, "packed"]), np.int64).reshape(-1, 2)
+        sets, first = np.unique(sizes[:, 0], return_index=True)
+        shared = np.frombuffer(b"".join(part.loc[part["kind"] == SHINGLES, "packed"]), np.int64)
+        times = np.bincount(np.searchsorted(sets, shared), minlength=len(sets))
+        found = _places(sets[times >= sizes[first, 1]].astype(np.uint64)).astype(np.uint32)
+        return pd.DataFrame({"segment": part["segment"].iloc[:1], "kind": SIZES, "packed": [found.tobytes()]})
+
+    schema = "segment int, kind int, packed binary"
+    counted = docs.mapInArrow(deal, schema).groupBy("segment", "kind").applyInPandas(recurring, schema)
+    out = np.zeros(1 << (MAP_BITS - 3), np.uint8)
+    for row in counted.groupBy("segment").applyInPandas(mark, schema).toLocalIterator():
+        places = np.frombuffer(row.packed, np.uint32)
+        np.bitwise_or.at(out, places >> 3, np.left_shift(1, places & 7).astype(np.uint8))
+    return out
+
+
+def _sets(docs: DataFrame, segments: int) -> DataFrame:
+    """Stored rows (id, n, key, shingles): shingles only where a set may have partners."""
+    shared = docs.sparkSession.sparkContext.broadcast(_partner_map(docs, segments))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
-            sizes, keys, kept, rare = [], [], [], []
+        for batch in text_slices(batches, most=TEXT_BYTES):
+            sizes, keys, kept = [], [], []
             for shingles in shingle_sets(batch.column("text")):
-                size = len(shingles)
-                sizes.append(size)
-                keys.append(np.array([mixed(shingles).sum(), mixed(shingles * np.uint64(3) + np.uint64(size)).sum()], ">u8").tobytes() if size else None)
+                tags = np.array(_tag(shingles), np.uint64)
+                place = int(_places(tags[:1])[0])
+                sizes.append(len(shingles))
+                keys.append(tags.astype(">u8").tobytes() if len(shingles) else None)
+                kept.append(shingles.view(np.int64) if len(shingles) and shared.value[place >> 3] >> (place & 7) & 1 else None)
+            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()), pa.array(kept, pa.list_(pa.int64()))], names=["id", "n", "key", "shingles"])
+
+    kind = docs.schema["id"].dataType.simpleString()
+    sets = cut_lineage(docs.mapInArrow(run, f"id {kind}, n bigint, key binary, shingles array<bigint>"), "shingle-sets")
+    shared.destroy()
+    return sets
+
+
+def _hashes(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+    column = batch.column("shingles")
+    values, ends = column.flatten().to_numpy().view(np.uint64), np.cumsum(pc.list_value_length(column).to_numpy())
+    return iter(np.split(values, ends[:-1]))
+
+
+def _row_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield from (batch.slice(start, BLOCK_SETS) for start in range(0, batch.num_rows, BLOCK_SETS))
+
+
+def _with_regions(sets: DataFrame, segments: int, cell_bits: int) -> DataFrame:
+    """Stored rows (key, n, copies, shingles, rare), one for equal ``sets`` (key, n, shingles) that may have partners.
+
+    Shingles are ordered by how many sets share them, as far as the sketch can tell.  Any
+    order that is the same for all sets finds all partners; this one keeps regions small.
+    """
+    sketch = recurrence_sketch(sets.select("shingles"), _hashes, segments, cell_bits, _row_slices)
+    shared = sets.sparkSession.sparkContext.broadcast(sketch)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _row_slices(batches):
+            chosen, kept, rare = [], [], []
+            for row, (size, shingles) in enumerate(zip(batch.column("n").to_pylist(), _hashes(batch))):
                 often = recurrence(shared.value, shingles)
                 common = shingles[often > 0]
-                if not size or len(common) < _needed(size):
-                    kept.append(None)
-                    rare.append(None)
+                if len(common) < _needed(size):
                     continue
                 order = np.argsort(often[often > 0], kind="stable")
-                # The rarest come first; those that nobody shares need no region.
-                regions = common[order][: size - _needed(size) + 1 - (size - len(common))]
+                chosen.append(row)
                 kept.append(common.view(np.int64))
-                rare.append(regions.view(np.int64))
+                # The rarest come first; those that nobody shares need no region.
+                rare.append(common[order][: size - _needed(size) + 1 - (size - len(common))].view(np.int64))
+            left = batch.select(["key", "n", "copies"]).take(pa.array(chosen, pa.int64()))
             lists = pa.list_(pa.int64())
-            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()), pa.array(kept, lists), pa.array(rare, lists)], names=["id", "n", "key", "shingles", "rare"])
+            yield pa.RecordBatch.from_arrays([*left.columns, pa.array(kept, lists), pa.array(rare, lists)], names=["key", "n", "copies", "shingles", "rare"])
 
-    kind = docs.schema["id"].dataType.simpleString()
-    sets = cut_lineage(docs.mapInArrow(run, f"id {kind}, n bigint, key binary, shingles array<bigint>, rare array<bigint>"), "shingle-sets")
+    different = sets.groupBy("key").agg(F.first("n").alias("n"), F.count("n").alias("copies"), F.first("shingles").alias("shingles"))
+    found = cut_lineage(different.mapInArrow(run, "key binary, n bigint, copies bigint, shingles array<bigint>, rare array<bigint>"), "candidates")
     shared.destroy()
-    return sets
+    return found
 
 
 def _blocks(members: DataFrame) -> DataFrame:
@@ -166,10 +299,10 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     or null, has no shingles and no links.  Repeated rows stay repeated and are linked with
     each other; null ids never name a component if another id can.  Other columns are ignored.
     """
-    rows = _sets(docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")), cell_bits)
+    segments = 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows = _sets(docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")), segments)
     sets = rows.where("n > 0").groupBy("key").agg(F.min("id").alias("first_id"), F.count("n").alias("copies"))
-    candidates = rows.where("shingles IS NOT NULL").dropDuplicates(["key"]).select("key", "n", "shingles", "rare")
-    candidates = cut_lineage(candidates.join(sets.select("key", "copies"), "key"), "candidates")
+    candidates = _with_regions(rows.where("shingles IS NOT NULL"), segments, cell_bits)
     # Every set of a region is tied to the region's first set.
     regions = cut_lineage(candidates.select("key", F.explode("rare").alias("region")), "regions")
     firsts = cut_lineage(regions.groupBy("region").agg(F.min("key").alias("first"), F.count("key").alias("sets")).where("sets > 1"), "shared-regions")

@@ -58,10 +58,13 @@ def run_hashes(words: np.ndarray, length: int) -> np.ndarray:
     return mixed(out)
 
 
-def recurrence_sketch(docs: DataFrame, hashes: Callable[[pa.RecordBatch], Iterator[np.ndarray]], segments: int, cell_bits: int = CELL_BITS) -> np.ndarray:
+def recurrence_sketch(
+    docs: DataFrame, hashes: Callable[[pa.RecordBatch], Iterator[np.ndarray]], segments: int, cell_bits: int = CELL_BITS, slices: Callable = text_slices
+) -> np.ndarray:
     """How often hashes recur over documents: one byte for each of ``2 ** cell_bits`` cells.
 
-    ``hashes`` gives the distinct hashes of each document of a batch of ``docs``.  A
+    ``hashes`` gives the distinct hashes of each document of a batch of ``docs``, which
+    ``slices`` cuts into pieces that fit in memory.  A
     cell is 0 unless one of its hashes is in two documents or more, then it is about eight
     times the binary logarithm of the most documents that share one.  Tasks send packed
     hashes to the segment that counts them; only the sketch comes to the driver.
@@ -70,7 +73,7 @@ def recurrence_sketch(docs: DataFrame, hashes: Callable[[pa.RecordBatch], Iterat
     cells = 1 << (cell_bits - segment_bits)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
+        for batch in slices(batches):
             found = list(hashes(batch))
             values = np.concatenate(found) if found else np.empty(0, np.uint64)
             if not len(values):

@@ -58,6 +58,19 @@ def test_large_groups_are_compared_in_blocks(docs, rows, monkeypatch):
     assert sorted(map(tuple, jaccard_join.near_duplicates(docs, cell_bits=4).collect())) == whole
 
 
+def test_only_sets_with_possible_partners_are_kept_however_many_shingles_recur(spark):
+    # Made-up texts: each shares a passage with the one before and after it, but only the added ones are near copies.
+    passages = [" ".join(f"p{i}x{k}" for k in range(10)) for i in range(3000)]
+    texts = [" ".join([passages[i], *(f"t{i}y{k}" for k in range(60)), passages[(i + 1) % 3000]]) for i in range(3000)]
+    texts += [texts[7] + " end", texts[9], texts[9]]
+    docs = spark.createDataFrame(list(enumerate(texts)), "id long, text string")
+    kept = {r.id for r in jaccard_join._sets(docs, 4).where("shingles IS NOT NULL").collect()}
+    assert {7, 3000} <= kept and len(kept) < 300
+    # A sketch of 16 cells tells no shingles apart: links stay the same.
+    got = {r.id: (r.component_id, r.n_links) for r in jaccard_join.near_duplicates(docs, "id", cell_bits=4).where("n_links > 0").collect()}
+    assert got == {7: (7, 1), 3000: (7, 1), 9: (9, 2), 3001: (9, 2), 3002: (9, 2)}
+
+
 def test_components_of_hubs_chains_and_pairs(spark, monkeypatch):
     monkeypatch.setattr(ranges, "LARGE_GROUPS", 3)
     hub = [(1000, i) for i in range(1001, 1400)]
