@@ -32,8 +32,10 @@ from clinicstats.sources.tables import cut_lineage
 SHINGLE_WORDS = 5
 # Two sets are linked if 100 * common >= PERCENT * together.
 PERCENT = 75
-BLOCK_SETS = 256
-SHARE_SETS = 16 * BLOCK_SETS  # sets of a large group that meet their pivot in one task
+BLOCK_SETS = 4096  # of a large group; each two blocks meet in one task, so fewer blocks need fewer copies
+BLOCK_SHINGLES = 1 << 21  # 16 MB: blocks of long texts hold fewer sets
+TILE_SETS = 256  # sets whose shingles are compared at a time
+SHARE_SETS = 4096  # sets of a large group that meet their pivot in one task
 RINGS = 8  # of distance 1 / 8; linked sets are two rings apart at most
 COLUMNS = 8192  # shingles compared at a time
 FIRST_SHARE = 7  # one in so many shingles is looked at beyond those that a partner may lack
@@ -149,7 +151,7 @@ def _partner_map(docs: DataFrame, segments: int) -> np.ndarray:
     schema = "segment int, kind int, packed binary"
     counted = docs.mapInArrow(deal, schema).groupBy("segment", "kind").applyInPandas(recurring, schema)
     out = np.zeros(1 << (MAP_BITS - 3), np.uint8)
-    for row in counted.groupBy("segment").applyInPandas(mark, schema).toLocalIterator():
+    for row in cut_lineage(counted.groupBy("segment").applyInPandas(mark, schema), "possible-partners").toLocalIterator():
         places = np.frombuffer(row.packed, np.uint32)
         np.bitwise_or.at(out, places >> 3, np.left_shift(1, places & 7).astype(np.uint8))
     return out
@@ -184,7 +186,7 @@ def _hashes(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
 
 def _row_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        yield from (batch.slice(start, BLOCK_SETS) for start in range(0, batch.num_rows, BLOCK_SETS))
+        yield from (batch.slice(start, TILE_SETS) for start in range(0, batch.num_rows, TILE_SETS))
 
 
 def _with_regions(sets: DataFrame, segments: int, cell_bits: int) -> DataFrame:
@@ -224,18 +226,19 @@ def _blocks(members: DataFrame) -> DataFrame:
 
     Adds ``task``, ``own`` and ``other``: the set's block and the one it meets.
     """
-    counts = cut_lineage(members.groupBy("root").agg(F.count("key").alias("sets")), "group-sizes")
-    packs = F.lit(-(-members.count() // (8 * BLOCK_SETS)) or 1)
+    blocks_needed = F.ceil(F.greatest(F.count("key") / BLOCK_SETS, F.sum("n") / BLOCK_SHINGLES)).cast("int")
+    counts = cut_lineage(members.groupBy("root").agg(F.count("key").alias("sets"), blocks_needed.alias("blocks")), "group-sizes")
+    packs = F.lit(-(-members.count() // (8 * TILE_SETS)) or 1)
     placed = join_groups(members, counts, "root", "sets")
-    small = placed.where(F.col("sets") <= BLOCK_SETS).select(*members.columns, F.pmod(F.xxhash64("root"), packs).cast("string").alias("task"), F.lit("").alias("own"), F.lit("").alias("other"))
+    small = placed.where("blocks = 1").select(*members.columns, F.pmod(F.xxhash64("root"), packs).cast("string").alias("task"), F.lit("").alias("own"), F.lit("").alias("other"))
     shares = F.ceil(F.col("sets") / SHARE_SETS)
-    large = placed.where(F.col("sets") > BLOCK_SETS).withColumn("share", F.pmod(F.xxhash64("key"), shares))
+    large = placed.where("blocks > 1").withColumn("share", F.pmod(F.xxhash64("key"), shares))
     # A group's root is one of its sets and serves as the pivot; every share of the group gets a copy.
     pivots = large.where("key = root").select("root", F.col("shingles").alias("pivot"), F.col("n").alias("pivot_n"), F.explode(F.sequence(F.lit(0).cast("bigint"), shares - 1)).alias("share"))
     common = F.size(F.array_intersect("shingles", "pivot"))
     ringed = large.join(pivots, ["root", "share"]).withColumn("ring", F.floor(RINGS * (1 - common / (F.col("n") + F.col("pivot_n") - common))).cast("int"))
     ringed = cut_lineage(ringed.select(*members.columns, "ring"), "rings")
-    slots = ringed.groupBy("root", "ring").agg(F.count("key").alias("sets")).withColumn("slots", F.ceil(F.col("sets") / BLOCK_SETS).cast("int"))
+    slots = ringed.groupBy("root", "ring").agg(F.count("key").alias("sets"), blocks_needed.alias("slots"))
     rings = cut_lineage(slots.groupBy("root").agg(F.collect_list(F.struct("ring", "slots")).alias("rings"), F.sum("sets").alias("sets")), "ring-sizes")
     reach = -(-RINGS * (100 - PERCENT) // 100)
     near = F.filter("rings", lambda r: F.abs(r["ring"] - F.col("ring")) <= reach)
@@ -250,44 +253,56 @@ def _blocks(members: DataFrame) -> DataFrame:
     return small.unionByName(met.select(*members.columns, task.alias("task"), "own", "other"))
 
 
-def _common(sets: list[np.ndarray]) -> np.ndarray:
-    """Number of shingles that each two sets share."""
-    owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
-    values, column, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+def _common(sets: list[np.ndarray], others: list[np.ndarray]) -> np.ndarray:
+    """Number of shingles that each of ``sets`` shares with each of ``others``."""
+    both = [*sets, *others]
+    owner = np.repeat(np.arange(len(both)), [len(s) for s in both])
+    _, column, times = np.unique(np.concatenate(both), return_inverse=True, return_counts=True)
     again = times[column] > 1
     number = np.cumsum(times > 1) - 1
     owner, column = owner[again], number[column[again]]
     order = np.argsort(column, kind="stable")
     owner, column = owner[order], column[order]
-    out = np.zeros((len(sets), len(sets)), np.float64)
+    out = np.zeros((len(sets), len(others)), np.float64)
     for start in range(0, int(number[-1]) + 1, COLUMNS):
         a, b = np.searchsorted(column, [start, start + COLUMNS])
-        held = np.zeros((len(sets), COLUMNS), np.float32)
+        held = np.zeros((len(both), min(COLUMNS, int(number[-1]) + 1 - start)), np.float32)
         held[owner[a:b], column[a:b] - start] = 1
-        out += held @ held.T
+        out += held[: len(sets)] @ held[len(sets) :].T
     return out
 
 
+def _linked(sets: list[np.ndarray], sizes: np.ndarray, block: np.ndarray, meet: bool) -> np.ndarray:
+    """Whether each two sets are linked.  Where two blocks ``meet``, sets of one block aren't compared."""
+    linked = np.zeros((len(sets), len(sets)), bool)
+    edges = np.flatnonzero(np.append(True, block[1:] != block[:-1])).tolist() + [len(sets)]
+    tiles = [slice(x, min(x + TILE_SETS, end)) for start, end in zip(edges, edges[1:]) for x in range(start, end, TILE_SETS)]
+    for number, a in enumerate(tiles):
+        for b in tiles[number:]:
+            if not meet or block[a.start] != block[b.start]:
+                common = _common(sets[a], sets[b])
+                linked[a, b] = 100 * common >= PERCENT * (sizes[a, None] + sizes[b] - common)
+                linked[b, a] = linked[a, b].T
+    np.fill_diagonal(linked, False)
+    return linked
+
+
 def _compare(part: pd.DataFrame) -> pd.DataFrame:
     """Links inside one task: each set with the first set it is connected to, and its number of linked documents."""
     out = []
     for _, group in part.groupby("root", sort=False):
-        sizes, copies = group["n"].to_numpy(float), group["copies"].to_numpy(np.int64)
-        common = _common(list(group["shingles"])) if len(group) > 1 else np.zeros((1, 1))
-        linked = 100 * common >= PERCENT * (sizes[:, None] + sizes - common)
-        np.fill_diagonal(linked, False)
-        own = group["own"].to_numpy()
-        if (own != group["other"].to_numpy()).any():
-            linked &= own[:, None] != own  # two blocks meet; inside a block sets meet elsewhere
-        label = np.arange(len(group))
+        group = group.sort_values("own", kind="stable")
+        own, copies, keys = group["own"].to_numpy(), group["copies"].to_numpy(np.int64), group["key"].to_numpy()
+        linked = _linked(list(group["shingles"]), group["n"].to_numpy(float), own, (own != group["other"].to_numpy()).any())
+        tiles = [linked[x : x + TILE_SETS] for x in range(0, len(linked), TILE_SETS)]
+        label = np.arange(len(group), dtype=np.int32)
         while True:  # smallest label over links, until none changes
-            new = np.minimum(label, np.where(linked, label, len(label)).min(axis=1))
+            new = np.minimum(label, np.concatenate([np.where(t, label, np.int32(len(label))).min(axis=1) for t in tiles]))
             new = new[new]
             if (new == label).all():
                 break
             label = new
-        keys = group["key"].to_numpy()
-        out.append(pd.DataFrame({"a": keys, "b": keys[label], "links": linked @ copies}))
+        out.append(pd.DataFrame({"a": keys, "b": keys[label], "links": np.concatenate([t @ copies for t in tiles])}))
     return pd.concat(out)
 
 

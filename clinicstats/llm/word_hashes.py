@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from clinicstats.llm.text_batches import mixed, text_slices
+from clinicstats.sources.tables import cut_lineage
 
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 SPACES = np.zeros(256, bool)
@@ -102,7 +103,8 @@ def recurrence_sketch(
 
     schema = "segment int, packed binary"
     whole = np.zeros((1 << segment_bits, cells), np.uint8)
-    for row in docs.mapInArrow(deal, schema).groupBy("segment").applyInPandas(count, schema).toLocalIterator():
+    counted = docs.mapInArrow(deal, schema).groupBy("segment").applyInPandas(count, schema)
+    for row in cut_lineage(counted, "sketch").toLocalIterator():
         whole[row.segment] = np.frombuffer(row.packed, np.uint8)
     return whole
 

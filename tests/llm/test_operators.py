@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clinicstats.llm import components, jaccard_join, jobs, language_id, passage_dedup, ranges, secret_scan, source_mix, url_filter, vector_search, winnowing
+from clinicstats.sources.tables import cut_lineage
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -71,6 +72,25 @@ def test_only_sets_with_possible_partners_are_kept_however_many_shingles_recur(s
     assert got == {7: (7, 1), 3000: (7, 1), 9: (9, 2), 3001: (9, 2), 3002: (9, 2)}
 
 
+def test_large_groups_are_copied_to_few_tasks(spark):
+    # Made-up sets: one group of 1200 near copies.
+    rows = [(b"0000", b"%04d" % i, 40, 1, [*range(39), 100 + i]) for i in range(1200)]
+    members = spark.createDataFrame(rows, "root binary, key binary, n long, copies long, shingles array<long>")
+    blocks = jaccard_join._blocks(members)
+    assert blocks.count() == 1200
+    links = blocks.groupBy("task").applyInPandas(jaccard_join._compare, "a binary, b binary, links bigint").collect()
+    assert {(r.b, r.links) for r in links} == {(b"0000", 1199)} and len(links) == 1200
+
+
+def test_stored_steps_leave_no_shuffle_files(spark):
+    tracker = spark._jvm.org.apache.spark.SparkEnv.get().mapOutputTracker()
+    held = lambda: tracker.shuffleStatuses().size()
+    before, setting = held(), spark.conf.get("spark.sql.classic.shuffleDependency.fileCleanup.enabled")
+    stored = [cut_lineage(spark.range(1000).repartition(4, "id"), "test") for _ in range(3)]
+    assert held() <= before and {s.count() for s in stored} == {1000}
+    assert spark.conf.get("spark.sql.classic.shuffleDependency.fileCleanup.enabled") == setting
+
+
 def test_components_of_hubs_chains_and_pairs(spark, monkeypatch):
     monkeypatch.setattr(ranges, "LARGE_GROUPS", 3)
     hub = [(1000, i) for i in range(1001, 1400)]
