@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import glob
 import os
+from datetime import datetime
 
 from pyspark.sql import functions as F
 
 from clinicstats.operators import reports
-from clinicstats.sources.tables import read_table
+from clinicstats.sources.tables import REGISTRATION_SCHEMA, read_table, shared_dir
 from clinicstats.streaming import jobs as streams
 from clinicstats.streaming.landing import replay, run_available
 
@@ -73,3 +75,17 @@ def test_first_arrivals_never_emit_a_record_twice(spark, data_root, scratch):
     assert emitted.count() == emitted.select("record_id").distinct().count() == reg.select("record_id").distinct().count()
     earliest = reg.groupBy("record_id").agg(F.min("loaded_at").alias("loaded_at"))
     assert emitted.join(earliest, ["record_id", "loaded_at"], "left_anti").count() == 0
+
+
+def test_first_arrivals_keep_their_ids_on_disk(spark, scratch):
+    from clinicstats import jobs
+
+    rows = [(i % 3, *[None] * 9, datetime(2024, 1 + i // 3, 1)) for i in range(6)]
+    spark.createDataFrame(rows, REGISTRATION_SCHEMA).write.parquet(f"{scratch}/registrations.parquet")
+    runs = lambda: set(glob.glob(f"{shared_dir(spark).removeprefix('file:')}/clinicstats/stream_first_arrivals-*"))
+    before = runs()
+    got = jobs.stream_first_arrivals(spark, scratch).select("record_id", "loaded_at").collect()
+    assert sorted(map(tuple, got)) == [(i, datetime(2024, 1, 1)) for i in range(3)]
+    (run,) = runs() - before
+    state = glob.glob(f"{run}/checkpoint/state/**/*.*", recursive=True)
+    assert any(f.endswith(".changelog") for f in state) and not any(f.endswith(".delta") for f in state)
