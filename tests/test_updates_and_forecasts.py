@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import os
 from decimal import Decimal
 
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from clinicstats.operators import models, timeseries
 from clinicstats.operators.history import current_registrations
 from clinicstats.operators.upload_audit import upload_quality_report
-from clinicstats.plans import published_table
+from clinicstats.plans import current_tables, published_table
 from clinicstats.plans.current_tables import deidentify, incremental_current, merge_batch, read_current_target, session_pseudonym_key
 from clinicstats.plans.published_table import read_manifest
 from clinicstats.sources.tables import REGISTRATION_SCHEMA
@@ -59,6 +60,22 @@ def test_merge_into_an_unreadable_table_fails_and_keeps_it(spark, scratch):
     assert sorted(os.listdir(block)) == before and read_manifest(spark, target) == manifest
 
 
+def test_a_merge_writes_its_batch_and_not_the_blocks_it_touches(spark, scratch, monkeypatch):
+    monkeypatch.setattr(current_tables, "MOST_ADDED", 2)
+    target = os.path.join(scratch, "current")
+    day = dt.datetime(2025, 3, 1, 12, 0)
+    written = lambda: spark.read.parquet(*glob.glob(f"{target}/data/*/_block=*")).count()
+    merge_batch(spark, target, spark.createDataFrame([_row(i, day) for i in range(100)], REGISTRATION_SCHEMA))
+    sizes = []
+    for i in range(1, 5):
+        # One later version, one that is older than the stored row.
+        rows = [_row(7, day + dt.timedelta(days=i), f"{i}.00"), _row(8, day - dt.timedelta(days=i), "99.00")]
+        merge_batch(spark, target, spark.createDataFrame(rows, REGISTRATION_SCHEMA))
+        sizes.append(written())
+        assert _fees(read_current_target(spark, target)) == sorted((k, f"{i}.00" if k == 7 else "10.00") for k in range(100))
+    assert sizes == [101, 102, 202, 203]  # the third one writes the block whole
+
+
 def test_readers_see_a_merge_whole_or_not_at_all(spark, scratch, monkeypatch):
     target = os.path.join(scratch, "current")
     first = dt.datetime(2025, 3, 1, 12, 0)
