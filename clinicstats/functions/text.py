@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 # Characters treated as white space when trimming: ASCII space, tab, line
 # feed, vertical tab, form feed, carriage return and the ideographic space
 # U+3000 that full-width input methods produce.
+WHITE_SPACE = " \t\n\x0b\f\r\u3000"
+# The same as a class of a Java regular expression.
 WHITE_SPACE_CLASS = "[ \\t\\n\\x0B\\f\\r\\u3000]"
 
 # Patient id used by the desks for patients not yet identified.
@@ -17,7 +19,7 @@ PLACEHOLDER_PATIENT = "P0000000000"
 def trim_ws(c: Column | str) -> Column:
     """Remove leading and trailing white space, U+3000 included."""
     col = F.col(c) if isinstance(c, str) else c
-    return F.regexp_replace(col, f"^{WHITE_SPACE_CLASS}+|{WHITE_SPACE_CLASS}+$", "")
+    return F.trim(col, F.lit(WHITE_SPACE))
 
 
 def blank_to_null(c: Column) -> Column:

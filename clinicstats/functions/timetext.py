@@ -8,9 +8,8 @@ between date and time, optionally followed by a zone offset (``Z``,
 offset is ignored: the hour and date are the ones written, and no session
 time zone shifts them.
 
-Everything here is plain column arithmetic on fixed character positions, so
-it runs inside whole-stage code generation and never fails on bad text,
-whatever the ANSI setting.
+Everything here is built-in column functions, so it runs inside whole-stage
+code generation and never fails on bad text, whatever the ANSI setting.
 """
 
 from __future__ import annotations
@@ -18,10 +17,15 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from clinicstats.functions.text import trim_ws
+from clinicstats.functions.text import WHITE_SPACE_CLASS, trim_ws
 
-# Shape of a usable time text after trimming (Java regular expression).
-TIME_SHAPE = "^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(Z|[+-][0-9]{2}(:?[0-9]{2})?)?$"
+# Date and time, and offset, of a usable time text (Java regular expressions).
+_DATE_TIME = "[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}"
+_OFFSET = "(Z|[+-][0-9]{2}(:?[0-9]{2})?)?"
+# Shape of a usable time text after trimming.
+TIME_SHAPE = f"^{_DATE_TIME}{_OFFSET}$"
+# The same before trimming; the first group holds date and time.
+_UNTRIMMED_SHAPE = f"^{WHITE_SPACE_CLASS}*({_DATE_TIME}){_OFFSET}{WHITE_SPACE_CLASS}*$"
 
 # The six classes of time_text_class, in report order.
 TIME_CLASSES = ("null", "empty", "valid_plain", "valid_with_offset", "impossible_date", "other_format")
@@ -31,48 +35,38 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _parts(text: Column) -> dict[str, Column]:
-    # The trimmed text and the shape test are the only string work; every
-    # later expression reuses them in unconditional positions, so Spark's
-    # common-subexpression elimination evaluates each once per row.
-    t = trim_ws(text)
-    shaped = F.coalesce(t.rlike(TIME_SHAPE), F.lit(False))
-
-    def num(pos: int, length: int) -> Column:
-        return F.substring(t, pos, length).try_cast("int")
-
-    second = num(18, 2)
-    stamp = F.when(
-        shaped & (second <= 59),
-        F.try_make_timestamp_ntz(num(1, 4), num(6, 2), num(9, 2), num(12, 2), num(15, 2), second),
-    )
-    return {"trimmed": t, "shaped": shaped, "stamp": stamp, "valid": stamp.isNotNull()}
+def _date_time(text: Column) -> Column:
+    """Date and time as written in a text of the right shape; empty text for other shapes."""
+    return F.regexp_extract(text, _UNTRIMMED_SHAPE, 1)
 
 
 def time_valid(text: Column | str) -> Column:
     """True when the time text is valid; False for NULL or bad text."""
-    return _parts(_col(text))["valid"]
+    return registration_timestamp(text).isNotNull()
 
 
 def registration_timestamp(text: Column | str) -> Column:
-    """The wall-clock timestamp written in the text, offset ignored; NULL if invalid."""
-    return _parts(_col(text))["stamp"]
+    """The wall-clock timestamp written in the text, offset ignored; NULL if invalid.
+
+    The text stands in the expression once, so it is matched once per row
+    also in filters, where Spark evaluates repeated expressions again.
+    """
+    return _date_time(_col(text)).try_cast("timestamp_ntz")
 
 
 def registration_hour(text: Column | str) -> Column:
     """Hour of day 0-23 as written; NULL for NULL or invalid text."""
-    return F.hour(_parts(_col(text))["stamp"]).cast("int")
+    return F.hour(registration_timestamp(text)).cast("int")
 
 
 def registration_month(text: Column | str) -> Column:
     """Month label yyyy-MM as written; NULL for NULL or invalid text."""
-    p = _parts(_col(text))
-    return F.when(p["stamp"].isNotNull(), F.substring(p["trimmed"], 1, 7))
+    return F.when(time_valid(text), F.substring(_date_time(_col(text)), 1, 7))
 
 
 def registration_date(text: Column | str) -> Column:
     """Calendar date as written; NULL for NULL or invalid text."""
-    return F.to_date(_parts(_col(text))["stamp"])
+    return F.to_date(registration_timestamp(text))
 
 
 def time_text_class(text: Column | str) -> Column:
@@ -82,16 +76,16 @@ def time_text_class(text: Column | str) -> Column:
     unconditionally, so the text is parsed once per row.
     """
     c = _col(text)
-    p = _parts(c)
+    trimmed = trim_ws(c)
 
     def flag(b: Column) -> Column:
         return F.coalesce(b, F.lit(False)).cast("int")
 
     is_null = flag(c.isNull())
-    empty = flag(c.isNotNull() & (p["trimmed"] == ""))
-    valid = flag(p["valid"])
-    plain = flag(F.length(p["trimmed"]) == 19)
-    impossible = flag(p["shaped"]) * (1 - valid)
+    empty = flag(c.isNotNull() & (trimmed == ""))
+    valid = flag(time_valid(c))
+    plain = flag(F.length(trimmed) == 19)
+    impossible = flag(trimmed.rlike(TIME_SHAPE)) * (1 - valid)
     index = (
         is_null * 1
         + empty * 2

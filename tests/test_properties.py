@@ -15,6 +15,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from clinicstats.functions import registration_date
 from clinicstats.operators import cleaning, departments, history, models, patients, reports
 from clinicstats.plans.published_table import read_manifest
 from clinicstats.plans import current_tables, exports, report_suite
@@ -414,3 +415,9 @@ def test_results_do_not_depend_on_session_time_zone(spark, data_root, job):
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
     assert sorted(map(tuple, utc), key=repr) == sorted(map(tuple, ny), key=repr)
+
+
+def test_time_filters_match_each_text_once(spark):
+    texts = spark.range(1).select(F.col("id").cast("string").alias("text"))
+    filtered = texts.where(registration_date("text").isNotNull())
+    assert filtered._jdf.queryExecution().optimizedPlan().toString().count("regexp") == 1
