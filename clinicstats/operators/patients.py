@@ -246,7 +246,9 @@ def patient_identity_clusters(clean: DataFrame) -> DataFrame:
     """Connected components of patient ids linked by a shared (name, gender, birth year).
 
     The links form a bipartite graph between patient ids and signatures;
-    it is never expanded into patient pairs.  Each round (1) gives every
+    it is never expanded into patient pairs.  Signatures of a single patient
+    link nothing and are left out, and the others go by their smallest
+    patient id, so the rounds see only patients that have links.  Each round (1) gives every
     signature the smallest label of its patients and every patient the
     smallest label of its signatures -- two joins and two MIN aggregations,
     where partial aggregation absorbs a signature shared by very many ids --
@@ -264,8 +266,11 @@ def patient_identity_clusters(clean: DataFrame) -> DataFrame:
         F.col("patient_name").isNotNull() & F.col("gender").isNotNull() & birth_year.isNotNull(),
         F.struct(F.col("patient_name").alias("n"), F.col("gender").alias("g"), birth_year.alias("y")),
     )
-    edges = cut_lineage(rows.select("patient_id", sig.alias("sig")).where(F.col("sig").isNotNull()).distinct(), "edges")
-    labels = cut_lineage(rows.select("patient_id").distinct().withColumn("label", F.col("patient_id")), "labels")
+    pairs = cut_lineage(rows.select("patient_id", sig.alias("sig")).distinct(), "signatures")
+    holders = pairs.where("sig IS NOT NULL").groupBy("sig").agg(F.min("patient_id").alias("_first"), F.max("patient_id").alias("_last"))
+    shared = pairs.join(holders.where("_first < _last"), "sig")
+    edges = cut_lineage(shared.select("patient_id", F.col("_first").alias("sig")).distinct(), "edges")
+    labels = cut_lineage(edges.select("patient_id").distinct().withColumn("label", F.col("patient_id")), "labels")
     while True:
         linked = edges.join(labels, "patient_id")
         sig_min = linked.groupBy("sig").agg(F.min("label").alias("_m"))
@@ -297,9 +302,11 @@ def patient_identity_clusters(clean: DataFrame) -> DataFrame:
         labels = new
         if changed.isEmpty():
             break
-    size = Window.partitionBy("label")
-    return labels.select(
-        "patient_id", F.col("label").alias("cluster_id"), F.count(F.lit(1)).over(size).alias("cluster_size")
+    clusters = labels.join(labels.groupBy("label").agg(_n().alias("_size")), "label")
+    return pairs.select("patient_id").distinct().join(clusters, "patient_id", "left").select(
+        "patient_id",
+        F.coalesce("label", "patient_id").alias("cluster_id"),
+        F.coalesce("_size", F.lit(1)).cast("bigint").alias("cluster_size"),
     )
 
 

@@ -8,6 +8,7 @@ brute-force computation or a re-run with different partitioning.
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import math
 import os
 from decimal import Decimal
@@ -20,7 +21,7 @@ from clinicstats.operators import cleaning, departments, history, models, patien
 from clinicstats.plans.published_table import read_manifest
 from clinicstats.plans import current_tables, exports, report_suite
 from clinicstats.sources import csv_io, synth
-from clinicstats.sources.tables import REGISTRATION_SCHEMA, read_table
+from clinicstats.sources.tables import REGISTRATION_SCHEMA, read_table, shared_dir
 
 
 def _clean(spark, table_dir):
@@ -421,3 +422,20 @@ def test_time_filters_match_each_text_once(spark):
     texts = spark.range(1).select(F.col("id").cast("string").alias("text"))
     filtered = texts.where(registration_date("text").isNotNull())
     assert filtered._jdf.queryExecution().optimizedPlan().toString().count("regexp") == 1
+
+
+def _patients(spark, path):
+    t = dt.datetime(2025, 5, 1, 9, 0)
+    rows = [(1, "PA", "王一", "男", 40, t), (2, "PB", "王一", "男", 40, t), (3, "PC", "李二", "女", 30, t), (4, "PC", None, "女", 30, t)]
+    columns = "record_id bigint, patient_id string, patient_name string, gender string, age int, registration_time timestamp_ntz"
+    made_up = spark.createDataFrame(rows, columns).select("*", F.lit("内科").alias("department"), F.lit(5).alias("registration_fee"))
+    made_up.write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def test_cluster_rounds_see_only_patients_with_links(spark, scratch):
+    stages = lambda: set(glob.glob(f"{shared_dir(spark).removeprefix('file:')}/clinicstats/stage-labels-*"))
+    before = stages()
+    got = patients.patient_identity_clusters(_patients(spark, f"{scratch}/clean")).collect()
+    assert sorted(map(tuple, got)) == [("PA", "PA", 2), ("PB", "PA", 2), ("PC", "PC", 1)]
+    assert {spark.read.parquet(path).count() for path in stages() - before} == {2}
