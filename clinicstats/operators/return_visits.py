@@ -33,10 +33,13 @@ def visits_with_history(clean: DataFrame) -> DataFrame:
     what came before and after.  A patient has few rows there however many
     visits there are.  Visits of the same day know nothing of each other, and
     ``returned`` says whether another day's visit followed within 30 days;
-    it is NULL while that is still open.
+    it is NULL while that is still open.  The visits are stored first, as
+    three steps read them.
     """
-    day = F.to_date("registration_time")
-    visits = timed_patient_rows(clean).withColumn("day", day)
+    visits = timed_patient_rows(clean).select(
+        "record_id", "patient_id", F.to_date("registration_time").alias("day"), "department", "age", "registration_fee"
+    )
+    visits = cut_lineage(visits, "patient-visits")
     days = visits.groupBy("patient_id", "day").agg(F.count(F.lit(1)).alias("visits"))
     w = Window.partitionBy("patient_id").orderBy("day")
     before = w.rowsBetween(Window.unboundedPreceding, -1)

@@ -17,7 +17,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clinicstats.functions import registration_date
-from clinicstats.operators import cleaning, departments, history, models, patients, reports
+from clinicstats.operators import cleaning, departments, history, models, patients, reports, return_visits
 from clinicstats.plans.published_table import read_manifest
 from clinicstats.plans import current_tables, exports, report_suite
 from clinicstats.sources import csv_io, synth
@@ -439,3 +439,8 @@ def test_cluster_rounds_see_only_patients_with_links(spark, scratch):
     got = patients.patient_identity_clusters(_patients(spark, f"{scratch}/clean")).collect()
     assert sorted(map(tuple, got)) == [("PA", "PA", 2), ("PB", "PA", 2), ("PC", "PC", 1)]
     assert {spark.read.parquet(path).count() for path in stages() - before} == {2}
+
+
+def test_visit_histories_read_their_input_once(spark, scratch):
+    visits = return_visits.visits_with_history(_patients(spark, f"{scratch}/clean"))
+    assert visits.count() == 4 and not any(scratch in path for path in visits.inputFiles())
