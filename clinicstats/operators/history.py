@@ -29,11 +29,11 @@ def current_registrations(df: DataFrame) -> DataFrame:
     """The latest-loaded version of each record_id, all columns unchanged.
 
     Rows equal in (record_id, loaded_at) are copies, so the pick is unique.
-    Planned as one shuffle on record_id and a per-key top-1
-    (WindowGroupLimit), not a global sort.
+    Rows are dealt by record first: otherwise every task would sort all that
+    it reads to drop a few old versions before the shuffle.
     """
     w = Window.partitionBy("record_id").orderBy(F.col("loaded_at").desc())
-    return df.withColumn("_version", F.row_number().over(w)).where(F.col("_version") == 1).drop("_version")
+    return df.repartition("record_id").withColumn("_version", F.row_number().over(w)).where(F.col("_version") == 1).drop("_version")
 
 
 DROP_EXACT_REPEATS_SQL = "SELECT DISTINCT * FROM registrations"

@@ -19,8 +19,12 @@ def _with_date_between(rows: DataFrame) -> DataFrame:
     """Adds ``between``: the date of the nearest records before and after that have one, if both agree.
 
     ``rows`` are stored with ``part``, their range of record ids.  Records are ordered inside
-    a range; one row for each range tells what lies before and after it.
+    a range; one row for each range tells what lies before and after it.  Only records without
+    a date are looked up, among themselves and the dates right beside them.
     """
+    undated = F.col("date").isNull()
+    others = [c for c in rows.columns if c not in ("part", "record_id", "date")]
+    line = rows.select("part", "record_id", "date", F.when(undated, F.struct(*others)).alias("others"))
     dated = F.when(F.col("date").isNotNull(), F.col("record_id"))
     ranges = rows.groupBy("part").agg(F.min_by("date", dated).alias("first"), F.max_by("date", dated).alias("last"))
     order = Window.orderBy("part")
@@ -32,10 +36,14 @@ def _with_date_between(rows: DataFrame) -> DataFrame:
     )
     inside = Window.partitionBy("part").orderBy("record_id")
     backwards = Window.partitionBy("part").orderBy(F.desc("record_id"))
-    near = rows.withColumn("before", F.last("date", ignorenulls=True).over(inside.rowsBetween(*before)))
-    near = near.withColumn("after", F.last("date", ignorenulls=True).over(backwards.rowsBetween(*before))).join(around, "part")
+    beside = undated | F.lag("date").over(inside).isNull() | F.lead("date").over(inside).isNull()
+    near = line.withColumn("beside", beside).where("beside")
+    near = near.withColumn("before", F.last("date", ignorenulls=True).over(inside.rowsBetween(*before)))
+    near = near.withColumn("after", F.last("date", ignorenulls=True).over(backwards.rowsBetween(*before)))
+    near = near.where(undated).join(around, "part")
     before, after = F.coalesce("before", "part_before"), F.coalesce("after", "part_after")
-    return near.withColumn("between", F.when(before == after, before)).drop("part", "before", "after", "part_before", "part_after")
+    found = near.select("record_id", "date", "others.*", F.when(before == after, before).alias("between"))
+    return found.unionByName(rows.where(~undated).drop("part"), allowMissingColumns=True)
 
 
 def repair_registrations(clean: DataFrame, doctors: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ import datetime as dt
 import glob
 from decimal import Decimal
 
+from clinicstats.operators import history, repair
 from clinicstats.plans.current_tables import merge_batch, read_current_target
 from clinicstats.sources.tables import REGISTRATION_SCHEMA
 
@@ -18,6 +19,12 @@ def _rows(spark, rows):
     return spark.createDataFrame(whole, REGISTRATION_SCHEMA)
 
 
+def _plan(table, capsys) -> str:
+    capsys.readouterr()
+    table.explain()
+    return capsys.readouterr().out
+
+
 def test_a_merge_writes_one_file_for_each_block(spark, scratch):
     setting = "spark.sql.adaptive.coalescePartitions.enabled"  # small shuffles keep their tasks, as large ones do
     spark.conf.set(setting, "false")
@@ -29,3 +36,20 @@ def test_a_merge_writes_one_file_for_each_block(spark, scratch):
     assert len(glob.glob(f"{scratch}/data/*/_block=*/*.parquet")) == 3 + 2
     later = {r.record_id for r in read_current_target(spark, scratch).where("registration_fee = 20").collect()}
     assert later == {i for i in range(60) if i % 3 == 2}
+
+
+def test_current_versions_are_found_without_sorting_what_is_read(spark, capsys):
+    versions = _rows(spark, [(1, NOON, 10), (1, NOON + dt.timedelta(days=1), 20), (2, NOON, 30)])
+    current = history.current_registrations(versions)
+    assert "Sort" not in _plan(current, capsys).split("Exchange")[-1]
+    assert sorted((r.record_id, int(r.registration_fee)) for r in current.collect()) == [(1, 20), (2, 30)]
+
+
+def test_dates_between_records_across_ranges(spark):
+    first, second = dt.date(2025, 3, 1), dt.date(2025, 3, 2)
+    dates = [None, first, None, None, None, first, first, None, second, None]
+    rows = [(i, i // 3, d, f"doctor {i}") for i, d in enumerate(dates)]
+    table = repair._with_date_between(spark.createDataFrame(rows, "record_id bigint, part int, date date, doctor string"))
+    found = sorted((r.record_id, r.date, r.between, r.doctor) for r in table.collect() if r.date is None)
+    assert found == [(i, None, first if i in (2, 3, 4) else None, f"doctor {i}") for i in (0, 2, 3, 4, 7, 9)]
+    assert sorted((r.record_id, r.date, r.doctor) for r in table.where("date IS NOT NULL").collect()) == [(i, d, x) for i, _, d, x in rows if d]
