@@ -8,7 +8,7 @@ to a shuffle join otherwise -- nothing here forces a broadcast.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clinicstats.functions import duckdb_sql as D
@@ -110,19 +110,24 @@ def with_rule_flags(df: DataFrame, departments: DataFrame, doctors: DataFrame) -
 def registration_quality_check(df: DataFrame, departments: DataFrame, doctors: DataFrame) -> DataFrame:
     """Rows breaking each of the ten quality rules, all ten always present.
 
-    Row rules are evaluated on every row; the rows are then collapsed to
-    their versions (record_id, loaded_at) -- exact copies share both and so
-    also share every rule outcome -- with the copy count, so the shuffle
-    carries a key and eight booleans rather than whole rows.  Repeats are
+    Row rules are evaluated on every row, and a row's outcomes are packed into
+    the bits of one number, so the shuffle carries three numbers a row.  A
+    version is a (record_id, loaded_at); exact copies share both and so also
+    every rule outcome.  Versions are counted where they begin in the order of
+    a record's rows, which needs no table of all keys in memory.  Repeats are
     rows minus versions; superseded versions are versions minus records.
     """
     flagged = with_rule_flags(df, departments, doctors)
-    versions = flagged.groupBy("record_id", "loaded_at", *ROW_RULES).agg(F.count(F.lit(1)).alias("_copies"))
-    totals = versions.agg(
-        F.sum("_copies").alias("_rows"),
-        F.count(F.lit(1)).alias("_versions"),
-        F.count_distinct("record_id").alias("_records"),
-        *[F.sum(F.when(F.col(r), F.col("_copies")).otherwise(0)).alias(r) for r in ROW_RULES],
+    broken = sum(F.col(r).cast("int") * (1 << i) for i, r in enumerate(ROW_RULES))
+    of_record = Window.partitionBy("record_id").orderBy("loaded_at", "_broken")
+    version = F.struct("loaded_at", "_broken")
+    rows = flagged.select("record_id", "loaded_at", broken.alias("_broken"))
+    rows = rows.select("*", F.lag(version).over(of_record).alias("_before"))
+    totals = rows.agg(
+        F.count(F.lit(1)).alias("_rows"),
+        F.count_if(~F.col("_before").eqNullSafe(version)).alias("_versions"),
+        F.count_if(F.col("_before").isNull() & F.col("record_id").isNotNull()).alias("_records"),
+        *[F.count_if(F.col("_broken").bitwiseAND(1 << i) != 0).alias(r) for i, r in enumerate(ROW_RULES)],
     )
     cells = [F.struct(F.lit(r).alias("rule"), F.col(r).cast("bigint").alias("violations")) for r in ROW_RULES]
     cells.append(

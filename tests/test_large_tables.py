@@ -6,7 +6,7 @@ import datetime as dt
 import glob
 from decimal import Decimal
 
-from clinicstats.operators import history, repair
+from clinicstats.operators import cleaning, history, repair
 from clinicstats.plans.current_tables import merge_batch, read_current_target
 from clinicstats.sources.tables import REGISTRATION_SCHEMA
 
@@ -53,3 +53,13 @@ def test_dates_between_records_across_ranges(spark):
     found = sorted((r.record_id, r.date, r.between, r.doctor) for r in table.collect() if r.date is None)
     assert found == [(i, None, first if i in (2, 3, 4) else None, f"doctor {i}") for i in (0, 2, 3, 4, 7, 9)]
     assert sorted((r.record_id, r.date, r.doctor) for r in table.where("date IS NOT NULL").collect()) == [(i, d, x) for i, _, d, x in rows if d]
+
+
+def test_quality_check_holds_no_table_of_all_versions(spark, capsys):
+    rows = _rows(spark, [(1, NOON, 10), (1, NOON, 10), (1, NOON + dt.timedelta(days=1), 999), (2, NOON, 10)])
+    departments = spark.createDataFrame([("内科", 5, 50)], "department string, fee_min int, fee_max int")
+    doctors = spark.createDataFrame([("内科", "张敏")], "department string, doctor string")
+    check = cleaning.registration_quality_check(rows, departments, doctors)
+    assert "keys=[record_id" not in _plan(check, capsys)
+    broken = {r.rule: r.violations for r in check.collect() if r.violations}
+    assert broken == {"fee_out_of_range": 1, "doctor_not_in_department": 4, "duplicate_row": 1, "superseded_version": 1}
