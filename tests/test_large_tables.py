@@ -6,9 +6,12 @@ import datetime as dt
 import glob
 from decimal import Decimal
 
+from pyspark.sql import DataFrameWriter
+
 from clinicstats.operators import cleaning, history, repair
 from clinicstats.plans.current_tables import merge_batch, read_current_target
 from clinicstats.sources.tables import REGISTRATION_SCHEMA
+from clinicstats.streaming import landing
 
 NOON = dt.datetime(2025, 3, 1, 12, 0)
 
@@ -63,3 +66,18 @@ def test_quality_check_holds_no_table_of_all_versions(spark, capsys):
     assert "keys=[record_id" not in _plan(check, capsys)
     broken = {r.rule: r.violations for r in check.collect() if r.violations}
     assert broken == {"fee_out_of_range": 1, "doctor_not_in_department": 4, "duplicate_row": 1, "superseded_version": 1}
+
+
+def test_months_are_staged_without_a_sort(spark, scratch, monkeypatch):
+    open_files, write = [], DataFrameWriter.parquet
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+
+    def noted(self, *args, **options):
+        open_files.append(int(spark.conf.get(setting, "0")))
+        write(self, *args, **options)
+
+    before = spark.conf.get(setting, None)
+    monkeypatch.setattr(DataFrameWriter, "parquet", noted)
+    rows = _rows(spark, [(i, dt.datetime(2025, 1 + i % 5, 1), 10) for i in range(50)])
+    assert landing.stage_slices(rows, "loaded_at", scratch) == [f"2025-0{m}" for m in range(1, 6)]
+    assert open_files == [landing.MOST_OPEN_MONTHS] and spark.conf.get(setting, None) == before
