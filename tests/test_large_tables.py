@@ -81,3 +81,10 @@ def test_months_are_staged_without_a_sort(spark, scratch, monkeypatch):
     rows = _rows(spark, [(i, dt.datetime(2025, 1 + i % 5, 1), 10) for i in range(50)])
     assert landing.stage_slices(rows, "loaded_at", scratch) == [f"2025-0{m}" for m in range(1, 6)]
     assert open_files == [landing.MOST_OPEN_MONTHS] and spark.conf.get(setting, None) == before
+
+
+def test_more_months_than_open_files_are_staged_whole(spark, scratch, monkeypatch):
+    monkeypatch.setattr(landing, "MOST_OPEN_MONTHS", 2)
+    rows = _rows(spark, [(i, dt.datetime(2025, 1 + i % 12, 1), 10) for i in range(60)]).coalesce(1)
+    assert len(landing.stage_slices(rows, "loaded_at", scratch)) == 12
+    assert sorted((r.record_id, r._slice) for r in spark.read.parquet(scratch).collect()) == [(i, f"2025-{1 + i % 12:02}") for i in range(60)]
