@@ -154,14 +154,18 @@ def forecast_hourly_load(clean: DataFrame, weeks: int = 8, horizon_days: int = 7
 
 
 def _robust_stats(rows: DataFrame, keys: list[str], prefix: str) -> DataFrame:
-    """Median and median absolute deviation of the fee per group (exact, one counter per distinct fee)."""
-    med = rows.groupBy(*keys).agg(
-        F.percentile("registration_fee", 0.5).alias(f"{prefix}_median"), _n().alias(f"{prefix}_n")
+    """Median and median absolute deviation of the fee per group, exact.
+
+    Equal fees of a group are counted first, so the medians see each distinct fee once.
+    """
+    fees = rows.groupBy(*keys, "registration_fee").agg(_n().alias("_times"))
+    med = fees.groupBy(*keys).agg(
+        F.percentile("registration_fee", 0.5, F.col("_times")).alias(f"{prefix}_median"), F.sum("_times").alias(f"{prefix}_n")
     )
-    dev = join_null_safe(rows, med, keys).select(
-        *keys, F.abs(F.col("registration_fee") - F.col(f"{prefix}_median")).alias("_dev")
+    dev = join_null_safe(fees, med, keys).select(
+        *keys, F.abs(F.col("registration_fee") - F.col(f"{prefix}_median")).alias("_dev"), "_times"
     )
-    mad = dev.groupBy(*keys).agg(F.percentile("_dev", 0.5).alias(f"{prefix}_mad"))
+    mad = dev.groupBy(*keys).agg(F.percentile("_dev", 0.5, F.col("_times")).alias(f"{prefix}_mad"))
     return join_null_safe(med, mad, keys)
 
 

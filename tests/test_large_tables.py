@@ -8,7 +8,7 @@ from decimal import Decimal
 
 from pyspark.sql import DataFrameWriter
 
-from clinicstats.operators import cleaning, history, repair
+from clinicstats.operators import cleaning, history, models, repair
 from clinicstats.plans.current_tables import merge_batch, read_current_target
 from clinicstats.sources.tables import REGISTRATION_SCHEMA
 from clinicstats.streaming import landing
@@ -88,3 +88,10 @@ def test_more_months_than_open_files_are_staged_whole(spark, scratch, monkeypatc
     rows = _rows(spark, [(i, dt.datetime(2025, 1 + i % 12, 1), 10) for i in range(60)]).coalesce(1)
     assert len(landing.stage_slices(rows, "loaded_at", scratch)) == 12
     assert sorted((r.record_id, r._slice) for r in spark.read.parquet(scratch).collect()) == [(i, f"2025-{1 + i % 12:02}") for i in range(60)]
+
+
+def test_medians_see_each_distinct_fee_once(spark, capsys):
+    fees = spark.createDataFrame([("内科", f) for f in (10, 10, 10, 20, 50, 90)] + [(None, 7)], "department string, registration_fee int")
+    stats = models._robust_stats(fees, ["department"], "d")
+    assert "registration_fee" in _plan(stats, capsys).split("keys=[department")[-1].split("]")[0]
+    assert sorted(tuple(r)[1:] for r in stats.select("department", "d_median", "d_n", "d_mad").collect()) == [(7.0, 1, 0.0), (15.0, 6, 5.0)]
