@@ -76,6 +76,30 @@ def test_a_merge_writes_its_batch_and_not_the_blocks_it_touches(spark, scratch,
     assert sizes == [101, 102, 202, 203]  # the third one writes the block whole
 
 
+def test_a_merge_reads_stored_rows_only_where_its_own_are_not_later(spark, scratch, monkeypatch):
+    target = os.path.join(scratch, "current")
+    noon = dt.datetime(2025, 3, 1, 12, 0)
+    day = dt.timedelta(days=1)
+    read = []
+    whole = current_tables.read_blocks
+    monkeypatch.setattr(current_tables, "read_blocks", lambda *of: read.extend(of[4] if len(of) > 4 else []) or whole(*of))
+    merges = [
+        ([_row(1, noon), _row(12, noon), _row(25, None)], []),
+        ([_row(1, noon + day, "12.00"), _row(12, noon + day, "12.00"), _row(25, noon, "12.00")], []),  # all later
+        ([_row(1, noon + day, "12.00"), _row(13, noon + 2 * day)], [0]),  # a copy of a stored row
+        ([_row(12, noon, "99.00"), _row(26, noon + day)], [1]),  # an older version comes late
+        ([_row(27, None), _row(25, None, "99.00")], [2]),  # without an arrival time
+        ([_row(1, noon + 3 * day, "14.00"), _row(1, noon, "99.00")], [0]),
+    ]
+    feed = []
+    for rows, expected in merges:
+        read.clear()
+        merge_batch(spark, target, spark.createDataFrame(rows, REGISTRATION_SCHEMA), 10)
+        assert read == expected
+        feed += rows
+        assert _fees(read_current_target(spark, target)) == _fees(current_registrations(spark.createDataFrame(feed, REGISTRATION_SCHEMA)))
+
+
 def test_readers_see_a_merge_whole_or_not_at_all(spark, scratch, monkeypatch):
     target = os.path.join(scratch, "current")
     first = dt.datetime(2025, 3, 1, 12, 0)
