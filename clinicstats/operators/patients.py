care_episodes: sum up visits once, by week and department

Symptom: The query shuffled 873 MB for an input of 0.09 GB.
Evidence: Its plan had ten shuffles and two joins. The stored visits were read three times: twice for the same summaries per patient and hour, and once more to join departments back to their episodes.
Fix: Visits are summed up once per patient, week and department. Episodes, their visits and their departments all come from these rows, without a join. Buckets are as wide as the gap between episodes, so a patient with very many visits has fewer rows to put in order.
Effect: at 1 GB of input CPU 1485 -> 792 s, shuffle 9.19 -> 3.39 GB, spill 0.00 -> 0.00 GB, read 2.23 -> 1.16 GB, longest task 15 -> 19 s, peak JVM execution memory of a task 671 -> 604 MB; at 6 GB of input CPU 6763 -> 3784 s, shuffle 56.64 -> 20.70 GB, spill 0.00 -> 0.00 GB, read 14.36 -> 7.01 GB, longest task 17 -> 22 s, peak JVM execution memory of a task 671 -> 772 MB; with hot keys, at 1 GB of input CPU 1152 -> 755 s, shuffle 7.94 -> 3.02 GB, spill 0.00 -> 0.00 GB, read 2.16 -> 1.13 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 671 -> 604 MB.

@@ -90,33 +90,32 @@ def top_patients_by_visits(summary: DataFrame, k: int = 20) -> DataFrame:
     ).orderBy("rank")
 
 
-# --- time-ordered patient histories, split into hour buckets ------------------------
+# --- time-ordered patient histories, split into time buckets ------------------------
 #
 # Ordering a patient's whole history in one window puts all of that patient's
-# rows in one task.  The jobs below instead work per (patient, hour bucket):
+# rows in one task.  The jobs below instead work per (patient, time bucket):
 # rows are ordered only inside their bucket, and each bucket is summarised
 # (first and last visit, count).  A window over the summaries -- at most one
-# row per patient and hour, a calendar-sized number even for a patient with
-# a huge share of all rows -- stitches consecutive buckets together.  Bucket
-# order agrees with (time, record_id) order because buckets are time ranges.
+# row per patient and hour, or per week and department for episodes, a
+# calendar-sized number even for a patient with a huge share of all rows --
+# stitches consecutive buckets together.  Bucket order agrees with
+# (time, record_id) order because buckets are time ranges.
 
 
-def _bucketed(clean: DataFrame) -> DataFrame:
-    """Timed rows of real patients with ``_bucket``: whole wall-clock hours since 1970."""
+def _bucketed(clean: DataFrame, hours: int = 1) -> DataFrame:
+    """Timed rows of real patients with ``_bucket``: whole spans of ``hours`` wall-clock hours since 1970."""
     rows = timed_patient_rows(clean)
-    return rows.withColumn("_bucket", F.floor(wall_micros("registration_time") / F.lit(_MICROS_PER_HOUR)))
+    return rows.withColumn("_bucket", F.floor(wall_micros("registration_time") / F.lit(hours * _MICROS_PER_HOUR)))
 
 
-def _bucket_summaries(rows: DataFrame) -> DataFrame:
-    """Per (patient, bucket): first and last visit as (time, record_id, department), visit count."""
-    visit = F.struct("registration_time", "record_id", "department")
-    summary = rows.groupBy("patient_id", "_bucket").agg(
+def _bucket_summaries(rows: DataFrame, visit: Column, *split_by: str) -> DataFrame:
+    """Per (patient, bucket) and value of ``split_by``: first and last visit, visit count.
+
+    ``visit`` is a struct of what is kept of a visit, its time first.
+    """
+    return rows.groupBy("patient_id", "_bucket", *split_by).agg(
         F.min(visit).alias("_first"), F.max(visit).alias("_last"), F.count(F.lit(1)).alias("_visits")
     )
-    w = Window.partitionBy("patient_id").orderBy("_bucket")
-    return summary.select(
-        "*", F.lag("_last").over(w).alias("_prev_last"), F.lead("_first").over(w).alias("_next_first")
-    )
 
 
 def revisit_within_30_days(clean: DataFrame, hours: int = REVISIT_HOURS) -> DataFrame:
@@ -162,7 +161,8 @@ def department_transitions(clean: DataFrame) -> DataFrame:
         .select(F.col("_prev.d").alias("from_department"), "to_department")
     )
     across = (
-        _bucket_summaries(rows)
+        _bucket_summaries(rows, F.struct("registration_time", "record_id", "department"))
+        .withColumn("_prev_last", F.lag("_last").over(Window.partitionBy("patient_id").orderBy("_bucket")))
         .where(F.col("_prev_last").isNotNull())
         .select(
             F.col("_prev_last.department").alias("from_department"),
@@ -175,32 +175,27 @@ def department_transitions(clean: DataFrame) -> DataFrame:
 def care_episodes(clean: DataFrame, gap_hours: int = EPISODE_GAP_HOURS) -> DataFrame:
     """Group each patient's visits into episodes split by gaps of more than ``gap_hours``.
 
-    A gap that long cannot fall inside a one-hour bucket, so an episode is
-    a run of buckets: a bucket opens a new episode when it is the patient's
-    first or starts more than ``gap_hours`` after the previous bucket's last
-    visit.  Episodes are numbered by a running sum over the bucket summaries.
+    Buckets are as wide as the gap, so none holds a longer one and an episode
+    is a run of buckets: a bucket opens a new episode when it is the patient's
+    first or starts more than ``gap_hours`` after the patient's last visit
+    before it.  Buckets are summed up by department, so that an episode's
+    departments are counted from the same summaries as its visits.  Episodes
+    are numbered by a running sum over buckets, the same for all departments.
     """
-    rows = cut_lineage(_bucketed(clean).select("patient_id", "_bucket", "registration_time", "record_id", "department"), "visits")
-    summary = _bucket_summaries(rows)
-    gap = wall_micros(F.col("_first.registration_time")) - wall_micros(F.col("_prev_last.registration_time"))
+    rows = cut_lineage(_bucketed(clean, gap_hours).select("patient_id", "_bucket", "registration_time", "department"), "visits")
+    before = Window.partitionBy("patient_id").orderBy("_bucket", "_first").rowsBetween(Window.unboundedPreceding, -1)
+    summary = _bucket_summaries(rows, F.struct("registration_time"), "department").withColumn("_prev_last", F.max("_last").over(before))
+    gap = wall_micros("_first.registration_time") - wall_micros("_prev_last.registration_time")
     starts = summary.withColumn(
         "_start", F.when(F.col("_prev_last").isNull() | (gap > gap_hours * _MICROS_PER_HOUR), 1).otherwise(0)
     )
-    w = Window.partitionBy("patient_id").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    w = Window.partitionBy("patient_id").orderBy("_bucket").rangeBetween(Window.unboundedPreceding, Window.currentRow)
     numbered = starts.withColumn("episode_no", F.sum("_start").over(w).cast("int"))
-    episodes = numbered.groupBy("patient_id", "episode_no").agg(
-        F.min(F.col("_first.registration_time")).alias("start_time"),
-        F.max(F.col("_last.registration_time")).alias("end_time"),
+    return numbered.groupBy("patient_id", "episode_no").agg(
+        F.min("_first")["registration_time"].alias("start_time"),
+        F.max("_last")["registration_time"].alias("end_time"),
         F.sum("_visits").alias("visits"),
-    )
-    depts = (
-        rows.select("patient_id", "_bucket", "department")
-        .join(numbered.select("patient_id", "_bucket", "episode_no"), ["patient_id", "_bucket"])
-        .groupBy("patient_id", "episode_no")
-        .agg(F.count_distinct("department").alias("departments"))
-    )
-    return episodes.join(depts, ["patient_id", "episode_no"]).select(
-        "patient_id", "episode_no", "start_time", "end_time", F.col("visits").cast("bigint"), "departments"
+        F.count_distinct("department").alias("departments"),
     )
 
 

@@ -74,6 +74,37 @@ def test_episodes(clean, visits):
     assert got == expected
 
 
+def test_episodes_split_only_after_more_than_a_week(spark):
+    # Made-up visits: a gap of exactly a week, then one a microsecond longer, with several departments around both.
+    week = dt.timedelta(hours=168)
+    first = dt.datetime(2025, 1, 2, 23, 59, 59)
+    second = first + week
+    third = second + dt.timedelta(minutes=5) + week + dt.timedelta(microseconds=1)
+    times = [
+        (first, "内科"),
+        (first, "外科"),
+        (second, None),
+        (second + dt.timedelta(minutes=5), "内科"),
+        (third, "外科"),
+        (third, None),
+        (third + dt.timedelta(hours=100), "外科"),
+    ]
+    rows = [(i, p, d, t) for p in ("PA", "P0000000000", None) for i, (t, d) in enumerate(times)]
+    rows += [(8, "PB", None, first), (8, "PB", None, first), (9, "PC", "内科", None)]
+    clean = spark.createDataFrame(rows, "record_id bigint, patient_id string, department string, registration_time timestamp_ntz")
+    assert sorted(map(tuple, patients.care_episodes(clean).collect())) == [
+        ("PA", 1, first, second + dt.timedelta(minutes=5), 4, 2),
+        ("PA", 2, third, third + dt.timedelta(hours=100), 3, 1),
+        ("PB", 1, first, first, 2, 0),
+    ]
+
+
+def test_episodes_read_the_visits_once(clean, capsys):
+    patients.care_episodes(clean).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("FileScan") == 1 and plan.count("Exchange") == 2 and "Join" not in plan
+
+
 def test_revisits(clean, visits):
     expected = Counter()
     hits = Counter()
